@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast import FEATURES
@@ -88,32 +88,38 @@ def feature_stddev_stats(features: DataFrame, names: Sequence[str] = FEATURES) -
     return agg.select(F.inline(F.array(*[F.col(f"f{i}") for i in range(len(names))])))
 
 
-def _replace(features: DataFrame, scaled: dict[str, F.Column]) -> DataFrame:
+def _replace(features: DataFrame, scaled: dict[str, Column]) -> DataFrame:
     return features.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in features.columns])
 
 
+def _zero_like(name: str) -> Column:
+    return F.when(F.col(name).isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
+
+
+def mean_normalized_columns(stats: Sequence[FeatureStats]) -> dict[str, Column]:
+    """(x - mean) / (max - min) per feature; constant features give 0.0."""
+    return {
+        s.feature: _zero_like(s.feature) if s.n == 0 or s.constant
+        else (F.col(s.feature) - F.lit(s.mean)) / F.lit(s.range)
+        for s in stats
+    }
+
+
+def zscore_columns(stats: Sequence[FeatureStats]) -> dict[str, Column]:
+    """(x - mean) / stddev_pop per feature; constant features give 0.0."""
+    return {
+        s.feature: _zero_like(s.feature) if s.n == 0 or s.constant or not s.stddev
+        else (F.col(s.feature) - F.lit(s.mean)) / F.lit(s.stddev)
+        for s in stats
+    }
+
+
 def apply_mean_normalization(features: DataFrame, stats: Sequence[FeatureStats]) -> DataFrame:
-    """Replace each feature with (x - mean) / (max - min); constant features give 0.0."""
-    scaled = {}
-    for s in stats:
-        if s.n == 0 or s.constant:
-            scaled[s.feature] = F.when(F.col(s.feature).isNull(), F.lit(None).cast("double")).otherwise(
-                F.lit(0.0))
-        else:
-            scaled[s.feature] = (F.col(s.feature) - F.lit(s.mean)) / F.lit(s.range)
-    return _replace(features, scaled)
+    return _replace(features, mean_normalized_columns(stats))
 
 
 def apply_zscore(features: DataFrame, stats: Sequence[FeatureStats]) -> DataFrame:
-    """Replace each feature with (x - mean) / stddev_pop; constant features give 0.0."""
-    scaled = {}
-    for s in stats:
-        if s.n == 0 or s.constant or not s.stddev:
-            scaled[s.feature] = F.when(F.col(s.feature).isNull(), F.lit(None).cast("double")).otherwise(
-                F.lit(0.0))
-        else:
-            scaled[s.feature] = (F.col(s.feature) - F.lit(s.mean)) / F.lit(s.stddev)
-    return _replace(features, scaled)
+    return _replace(features, zscore_columns(stats))
 
 
 def mean_normalize(features: DataFrame) -> DataFrame:
