@@ -52,8 +52,11 @@ def _abs_error_partials(ids: np.ndarray, w: np.ndarray, b: np.ndarray, names: Se
             y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64)
             for lo in range(0, len(y), BLOCK_ROWS):
                 xb, yb = x[lo:lo + BLOCK_ROWS], y[lo:lo + BLOCK_ROWS]
-                p = xb @ w.T + b
-                total += np.abs(p - yb[:, None]).sum(axis=0)
+                p = xb @ w.T
+                p += b
+                p -= yb[:, None]
+                np.abs(p, out=p)
+                total += p.sum(axis=0)
             n += len(y)
         if n:
             yield pa.RecordBatch.from_arrays(
@@ -189,14 +192,16 @@ class GeneticResult:
 
 
 def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str], label: str) -> tuple[np.ndarray, np.ndarray]:
-    models = [(i, population[i, :-1].tolist(), float(population[i, -1])) for i in range(len(population))]
-    got = fitness_of_population(rows, models, names, label).collect()
+    """MAE and fitness of every row of ``population`` (genes: five weights, then the bias), one scan."""
+    ids = np.arange(len(population), dtype=np.int64)
+    run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label)
+    partials = rows.select(*names, label).mapInArrow(run, PARTIAL_SCHEMA)
+    got = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("s"), F.sum("n").alias("n")).collect()
+    if not got:
+        raise ValueError("genetic search needs at least one training row")
     mae = np.full(len(population), np.nan)
     for r in got:
-        if r["mae"] is not None:
-            mae[int(r["model_id"])] = r["mae"]
-    if np.isnan(mae).all():
-        raise ValueError("genetic search needs at least one training row")
+        mae[int(r["model_id"])] = r["s"] / r["n"]
     # Round to 12 significant digits so partition-dependent summation order cannot redirect the draws.
     mae = np.array([float(f"{m:.12g}") for m in mae])
     fit = 1.0 / np.power(np.maximum(mae, MAE_FLOOR), 3)
@@ -228,6 +233,17 @@ def _next_generation(pop: np.ndarray, fit: np.ndarray, cfg: GeneticSettings, rng
     return np.array(children[:size])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Raise the partition count of a small table to the default parallelism.
+
+    The fitness scan is CPU-bound (a block matrix product per batch), so a
+    small training table spread over too few partitions leaves cores idle.
+    Large tables already have more partitions and are returned as they are.
+    """
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
+
+
 def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
                 names: Sequence[str] = FEATURES, label: str = "rating") -> GeneticResult:
     """Fit a least-absolute-error linear model by evolutionary search.

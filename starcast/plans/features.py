@@ -111,3 +111,21 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_validation_split(spark: SparkSession, folder: str) -> DataFrame:
     return split.train_validation_split(feature_table(spark, folder))
+
+
+def write_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the feature table as ';'-separated text and return the files read back."""
+    from starcast.sources import sinks
+
+    path = runtime.new_table_path(spark, "features_text")
+    sinks.write_features(feature_table(spark, folder), path)
+    return sinks.read_features(spark, path)
+
+
+def write_global_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the global mean rating as a one-row dataset and return it read back."""
+    from starcast.sources import sinks
+
+    path = runtime.new_table_path(spark, "global_mean")
+    sinks.write_global_mean(global_mean_rating(spark, folder), path)
+    return sinks.read_global_mean(spark, path)
