@@ -83,7 +83,7 @@ def fitness_of_population(rows: DataFrame, models: Sequence[tuple[int, Sequence[
     return population.join(sums, "model_id", "left").select(
         "model_id",
         mae.alias("mae"),
-        (F.lit(1.0) / F.pow(F.greatest(mae, F.lit(MAE_FLOOR)), F.lit(3.0))).alias("fitness"),
+        F.when(mae.isNotNull(), F.lit(1.0) / F.pow(F.greatest(mae, F.lit(MAE_FLOOR)), F.lit(3.0))).alias("fitness"),
     )
 
 
