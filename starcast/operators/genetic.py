@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starcast import FEATURES
+from starcast.operators import batch_scoring
 from starcast.operators.linear import LinearModel
 
 MAE_FLOOR = 1e-12
 BLOCK_ROWS = 1024
+# Partial rows (partitions x population) the driver adds itself; above this a shuffle adds them.
+DIRECT_PARTIALS_LIMIT = 256_000
 
 PARTIAL_SCHEMA = "model_id bigint, abs_err_sum double, n bigint"
-METRIC_PARTIAL_SCHEMA = (
-    "model_id bigint, split string, n bigint, abs_sum double, sq_sum double, hits bigint"
-)
 
 
 def _population_arrays(models: Sequence[tuple[int, Sequence[float], float]]):
@@ -112,60 +112,11 @@ def candidate_ranking(fitness: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(order).alias("rank"), "model_id", "mae", "fitness")
 
 
-def _star_metric_partials(ids, w, b, names, label):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[str, list[np.ndarray]] = {}
-        for batch in batches:
-            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names]).astype(np.float64)
-            y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64)
-            split = np.asarray(batch.column("split").to_pylist(), dtype=object)
-            for side in np.unique(split):
-                mask = split == side
-                xs, ys = x[mask], y[mask]
-                a = acc.setdefault(side, [np.zeros(len(ids), np.int64), np.zeros(len(ids)),
-                                          np.zeros(len(ids)), np.zeros(len(ids), np.int64)])
-                for lo in range(0, len(ys), BLOCK_ROWS):
-                    xb, yb = xs[lo:lo + BLOCK_ROWS], ys[lo:lo + BLOCK_ROWS]
-                    p = xb @ w.T + b
-                    ok = ~np.isnan(p)
-                    c = np.clip(p, 1.0, 5.0)
-                    fl = np.floor(c)
-                    s = fl + ((c - fl) >= 0.5)
-                    d = yb[:, None] - s
-                    whole = np.trunc(yb + 1e-6)[:, None]
-                    a[0] += ok.sum(axis=0)
-                    a[1] += np.where(ok, np.abs(d), 0.0).sum(axis=0)
-                    a[2] += np.where(ok, d * d, 0.0).sum(axis=0)
-                    a[3] += (ok & (whole == s)).sum(axis=0)
-        for side, (n, ab, sq, hits) in acc.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array([side] * len(ids), pa.string()), pa.array(n), pa.array(ab),
-                 pa.array(sq), pa.array(hits)],
-                names=["model_id", "split", "n", "abs_sum", "sq_sum", "hits"],
-            )
-    return run
-
-
 def candidate_star_metrics(rows_with_split: DataFrame, models: Sequence[tuple[int, Sequence[float], float]],
                            names: Sequence[str] = FEATURES, label: str = "rating") -> DataFrame:
-    """Star metrics of every candidate on each split, one scan: (model_id, split, n, mad, rmse, accuracy_pct).
-
-    Stars are the prediction clamped to [1, 5] and rounded half up, exactly as
-    the column expression :func:`starcast.functions.stars` computes them.
-    """
-    ids, w, b = _population_arrays(models)
-    partials = rows_with_split.select(*names, label, "split").mapInArrow(
-        _star_metric_partials(ids, w, b, names, label), METRIC_PARTIAL_SCHEMA
-    )
-    sums = partials.groupBy("model_id", "split").agg(
-        F.sum("n").alias("n"), F.sum("abs_sum").alias("a"), F.sum("sq_sum").alias("q"), F.sum("hits").alias("h")
-    )
-    return sums.select(
-        "model_id", "split", F.col("n").cast("bigint").alias("n"),
-        F.try_divide(F.col("a"), F.col("n")).alias("mad"),
-        F.sqrt(F.try_divide(F.col("q"), F.col("n"))).alias("rmse"),
-        (F.lit(100.0) * F.try_divide(F.col("h"), F.col("n"))).alias("accuracy_pct"),
-    )
+    """Star metrics of every candidate on each split, one scan: (model_id, split, n, mad, rmse, accuracy_pct)."""
+    sums = batch_scoring.star_metric_sums(rows_with_split, names, models, label)
+    return batch_scoring.finish(sums, ["model_id", "split"], ["n", "mad", "rmse", "accuracy_pct"])
 
 
 @dataclass
@@ -196,12 +147,23 @@ def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str
     ids = np.arange(len(population), dtype=np.int64)
     run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label)
     partials = rows.select(*names, label).mapInArrow(run, PARTIAL_SCHEMA)
-    got = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("s"), F.sum("n").alias("n")).collect()
+    sums = np.zeros(len(population))
+    counts = np.zeros(len(population))
+    if rows.rdd.getNumPartitions() * len(population) <= DIRECT_PARTIALS_LIMIT:
+        # Few partials: add them on the driver and skip a shuffle stage.
+        got = partials.collect()
+        for r in got:
+            sums[int(r["model_id"])] += r["abs_err_sum"]
+            counts[int(r["model_id"])] += r["n"]
+    else:
+        got = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("s"), F.sum("n").alias("n")).collect()
+        for r in got:
+            sums[int(r["model_id"])] = r["s"]
+            counts[int(r["model_id"])] = r["n"]
     if not got:
         raise ValueError("genetic search needs at least one training row")
-    mae = np.full(len(population), np.nan)
-    for r in got:
-        mae[int(r["model_id"])] = r["s"] / r["n"]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mae = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
     # Round to 12 significant digits so partition-dependent summation order cannot redirect the draws.
     mae = np.array([float(f"{m:.12g}") for m in mae])
     fit = 1.0 / np.power(np.maximum(mae, MAE_FLOOR), 3)

@@ -1,8 +1,8 @@
 """Scoring with linear rating models.
 
 A linear model is five weights (one per feature, in feature order) and a
-bias. A handful of models is scored with column arithmetic; a population of
-hundreds is scored in Arrow batches (see :mod:`starcast.operators.genetic`).
+bias. One model is scored with column arithmetic; many models at once are
+scored in Arrow batches (see :mod:`starcast.operators.batch_scoring`).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast import FEATURES
@@ -39,31 +39,3 @@ def linear_predict(features: DataFrame, model: LinearModel, keep: Sequence[str]
                    names: Sequence[str] = FEATURES) -> DataFrame:
     """Rows of ``keep`` plus the unclamped, unrounded ``prediction``."""
     return features.select(*keep, linear_prediction(model.weights, model.bias, names).alias("prediction"))
-
-
-def score_models(features: DataFrame, models: Sequence[tuple[dict, LinearModel | None, Sequence[Column]]],
-                 keep: Sequence[str]) -> DataFrame:
-    """Score a few models in one pass: one output row per (row, model).
-
-    Each entry pairs a dict of tag columns (for example the grid cell) with a
-    model, or ``None`` for a model without usable coefficients (its
-    predictions are NULL), and the five feature columns it reads (raw or
-    scaled expressions). The models become one array of structs that every
-    row expands, so all models share one scan and no join is needed; a
-    following aggregate pre-aggregates the expansion before any shuffle.
-    """
-    if not models:
-        raise ValueError("no models to score")
-    tag_names = list(models[0][0].keys())
-    entries = []
-    for tags, model, cols in models:
-        if model is None:
-            pred = F.lit(None).cast("double")
-        else:
-            pred = None
-            for w, c in zip(model.weights, cols, strict=True):
-                term = F.lit(float(w)) * c
-                pred = term if pred is None else pred + term
-            pred = pred + F.lit(float(model.bias))
-        entries.append(F.struct(*[F.lit(tags[t]).alias(t) for t in tag_names], pred.alias("prediction")))
-    return features.select(*keep, F.inline(F.array(*entries)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import FEATURES, runtime
-from starcast.operators import genetic, linear, metrics, ridge, scaling, split, tree
+from starcast.operators import batch_scoring, genetic, metrics, ridge, scaling, split, tree
 from starcast.plans.features import feature_table
 
 REPORT_KEYS = ("scaling", "model_family", "model_id", "iterations", "step_size", "max_depth", "split")
@@ -65,35 +65,41 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
             tags = {"model_family": "ridge", "model_id": f"{kind}-ridge-cap{cap}-step{step}",
                     "iterations": fit.iterations, "step_size": float(step), "max_depth": None, "fit_seconds": per_fit}
             linear_models.append((tags, fit.model))
-    parts = []
+    spark = features.sparkSession
+    reports = []
+    tag_schema = ("model_id bigint, scaling string, model_family string, model_name string, iterations int, "
+                  "step_size double, max_depth int, fit_seconds double")
     if linear_models:
-        own = [F.col(c) for c in FEATURES]
-        parts.append(linear.score_models(rows, [(dict(t, scaling=kind), mdl, own) for t, mdl in linear_models],
-                                         keep=["split", "rating"]))
+        scored_models, tags = [], []
+        for i, (t, mdl) in enumerate(linear_models):
+            if mdl is None:
+                scored_models.append((i, [float("nan")] * len(FEATURES), float("nan")))
+            else:
+                scored_models.append((i, list(mdl.weights), mdl.bias))
+            tags.append((i, kind, t["model_family"], t["model_id"], t["iterations"], t["step_size"],
+                         t["max_depth"], t["fit_seconds"]))
+        sums = batch_scoring.star_metric_sums(rows, FEATURES, scored_models)
+        labelled = sums.join(spark.createDataFrame(tags, tag_schema), "model_id").drop("model_id") \
+            .withColumnRenamed("model_name", "model_id")
+        reports.append(batch_scoring.finish(labelled, [*REPORT_KEYS, "fit_seconds"], metrics.REPORT_METRICS))
     if "tree" in families:
         assembled = runtime.persisted(tree.assemble(rows))
         cached.append(assembled)
         t0 = time.time()
         fits = tree.depth_sweep(assembled.where(F.col("split") == "train"))
         per_tree = (time.time() - t0) / len(fits)
-        for fit in fits:
-            parts.append(
-                tree.tree_predict(assembled, fit, ["split", "rating"]).select(
-                    F.lit(kind).alias("scaling"), F.lit("tree").alias("model_family"),
-                    F.lit(f"{kind}-tree-depth{fit.max_depth}").alias("model_id"),
-                    F.lit(fit.num_nodes).alias("iterations"), F.lit(None).cast("double").alias("step_size"),
-                    F.lit(fit.max_depth).alias("max_depth"), F.lit(per_tree).alias("fit_seconds"),
-                    "split", "rating", "prediction",
-                )
+        parts = [
+            tree.tree_predict(assembled, fit, ["split", "rating"]).select(
+                F.lit(kind).alias("scaling"), F.lit("tree").alias("model_family"),
+                F.lit(f"{kind}-tree-depth{fit.max_depth}").alias("model_id"),
+                F.lit(fit.num_nodes).cast("int").alias("iterations"), F.lit(None).cast("double").alias("step_size"),
+                F.lit(fit.max_depth).cast("int").alias("max_depth"), F.lit(per_tree).alias("fit_seconds"),
+                "split", "rating", "prediction",
             )
-    cols = ["scaling", "model_family", "model_id", "iterations", "step_size", "max_depth", "fit_seconds",
-            "split", "rating", "prediction"]
-    union = reduce(DataFrame.unionByName, [p.select(
-        F.col("scaling").cast("string"), F.col("model_family").cast("string"), F.col("model_id").cast("string"),
-        F.col("iterations").cast("int"), F.col("step_size").cast("double"), F.col("max_depth").cast("int"),
-        F.col("fit_seconds").cast("double"), "split", "rating", "prediction") for p in parts]).select(*cols)
-    report = metrics.evaluate(union, [*REPORT_KEYS, "fit_seconds"])
-    return report, cached
+            for fit in fits
+        ]
+        reports.append(metrics.evaluate(reduce(DataFrame.unionByName, parts), [*REPORT_KEYS, "fit_seconds"]))
+    return reduce(DataFrame.unionByName, reports), cached
 
 
 def _run_phases(spark: SparkSession, folder: str, plan: dict[str, tuple], name: str) -> DataFrame:

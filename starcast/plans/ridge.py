@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import FEATURES, runtime
-from starcast.operators import linear, metrics, ridge, scaling, split
+from starcast.operators import batch_scoring, ridge, scaling, split
 from starcast.plans.features import feature_table
 
 SCALINGS = ("mean", "zscore")
@@ -73,18 +73,35 @@ def ridge_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_report(features: DataFrame, stats, fits) -> DataFrame:
-    """Star metrics of every grid model on its scaling's rows, both splits, one scan."""
-    rows = split.with_split(features)
-    models = [
-        ({"scaling": k, "iterations_cap": cap, "step_size": float(step)}, fit.model, _scaled_columns(stats, k))
-        for k, cap, step, fit in fits
-    ]
-    scored = linear.score_models(rows, models, keep=["split", "rating"])
-    return metrics.evaluate(
-        scored.withColumn("iterations_cap", F.col("iterations_cap").cast("int")),
-        ["scaling", "iterations_cap", "step_size", "split"],
-        ["n", "n_unscored", "mad", "rmse", "accuracy_pct"],
+    """Star metrics of every grid model on its scaling's rows, both splits, one scan.
+
+    Both scalings' features are projected side by side; each model's weights
+    cover its own scaling's five columns and are zero on the other's, so all
+    30 models are scored by one batched pass. Diverged models carry NaN
+    coefficients and score every row as unscored.
+    """
+    spark = features.sparkSession
+    kinds = sorted({k for k, *_ in fits})
+    names = [f"{k}_{name}" for k in kinds for name in FEATURES]
+    rows = split.with_split(features).select(
+        "split", "rating",
+        *[c.alias(f"{k}_{name}") for k in kinds for name, c in zip(FEATURES, _scaled_columns(stats, k), strict=True)],
     )
+    models, tags = [], []
+    for i, (k, cap, step, fit) in enumerate(fits):
+        w = [0.0] * len(names)
+        if fit.model is None:
+            w, bias = [float("nan")] * len(names), float("nan")
+        else:
+            offset = kinds.index(k) * len(FEATURES)
+            w[offset:offset + len(FEATURES)] = fit.model.weights
+            bias = fit.model.bias
+        models.append((i, w, bias))
+        tags.append((i, k, int(cap), float(step)))
+    sums = batch_scoring.star_metric_sums(rows, names, models)
+    cells = spark.createDataFrame(tags, "model_id bigint, scaling string, iterations_cap int, step_size double")
+    return batch_scoring.finish(sums.join(cells, "model_id"), ["scaling", "iterations_cap", "step_size", "split"],
+                                ["n", "n_unscored", "mad", "rmse", "accuracy_pct"])
 
 
 def ridge_grid_report(spark: SparkSession, folder: str) -> DataFrame:

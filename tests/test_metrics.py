@@ -71,3 +71,34 @@ def test_laws(spark, rows):
     assert shares == pytest.approx(1 - row["n_out_of_range"] / row["n"])
     want_mad = sum(abs(r - min(5, max(1, math.floor(p + 0.5)))) for p, r in rows) / len(rows)
     assert row["mad"] == pytest.approx(want_mad)
+
+
+def test_batched_kernel_equals_column_metrics(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from starcast import FEATURES
+    from starcast.functions import linear_prediction
+    from starcast.operators import batch_scoring, split
+    from starcast.plans.features import feature_table
+
+    rows = split.with_split(feature_table(spark, sf0001))
+    rng = __import__("numpy").random.default_rng(5)
+    models = [(i, (rng.random(5) * [0.01, 0.5, 0.5, 0.01, 0.5]).tolist(), float(rng.random() * 2)) for i in range(6)]
+    models.append((6, [float("nan")] * 5, float("nan")))
+    batched = batch_scoring.finish(batch_scoring.star_metric_sums(rows, FEATURES, models),
+                                   ["model_id", "split"], metrics.REPORT_METRICS)
+    scored = None
+    for i, w, b in models:
+        pred = F.lit(None).cast("double") if i == 6 else linear_prediction(w, b)
+        part = rows.select(F.lit(i).cast("bigint").alias("model_id"), "split", "rating", pred.alias("prediction"))
+        scored = part if scored is None else scored.unionByName(part)
+    column = metrics.evaluate(scored, ["model_id", "split"])
+    got = {(r["model_id"], r["split"]): r for r in batched.collect()}
+    want = {(r["model_id"], r["split"]): r for r in column.collect()}
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        for m in metrics.REPORT_METRICS:
+            if w[m] is None:
+                assert got[key][m] is None, (key, m)
+            else:
+                assert got[key][m] == pytest.approx(w[m], rel=1e-9, abs=1e-12), (key, m)
