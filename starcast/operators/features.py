@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast import FEATURES
-from starcast.operators import ratings
+from starcast.operators import ratings, skew
 
 FEATURE_COLUMNS = ("reviewer_id", "asin", *FEATURES, "rating")
 
@@ -80,8 +80,9 @@ WHERE coalesce(asin, '') IN (SELECT asin FROM products WHERE price IS NOT NULL A
 
 def _rated(reviews: DataFrame) -> DataFrame:
     triples = ratings.rating_triples(reviews)
-    users = ratings.user_bias_coefficient(ratings.user_rating_totals(triples))
-    return ratings.rated_reviews(triples, users)
+    totals = ratings.user_rating_totals(triples)
+    users = ratings.user_bias_coefficient(totals)
+    return ratings.rated_reviews(triples, users, ratings.hot_reviewers(totals))
 
 
 def item_features(reviews: DataFrame, products: DataFrame, rated: DataFrame | None = None) -> DataFrame:
@@ -117,10 +118,17 @@ FROM r JOIN (SELECT reviewer_id, avg(rating) AS user_mean_rating FROM r GROUP BY
 
 
 def prepare_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The lazy feature-table plan from review rows and product listings."""
+    """The lazy feature-table plan from review rows and product listings.
+
+    The final join brings product features to every review row; rows of
+    products holding a large share of all reviews are salted over several
+    join tasks (the hot products come from the product aggregate itself).
+    """
     rated = _rated(reviews)
     items = item_features(reviews, products, rated=rated)
-    return rated.join(items, "asin", "inner").select(*FEATURE_COLUMNS)
+    hot = skew.hot_keys(items, "asin", "item_review_count", rated.agg(F.count(F.lit(1))).scalar())
+    joined = skew.salted_join(rated, items, "asin", hot.distinct(), spread=["reviewer_id", "rating"])
+    return joined.select(*FEATURE_COLUMNS)
 
 
 PREPARE_FEATURES_SQL = "WITH " + _REVIEW_CTES + "," + PRICED_LISTINGS_CTE + """

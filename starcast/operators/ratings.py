@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators import skew
+
 
 def rating_triples(reviews: DataFrame) -> DataFrame:
     """(reviewer_id, asin, rating) per review row with defaults applied."""
@@ -77,6 +79,11 @@ FROM reviews
 """
 
 
+def hot_reviewers(totals: DataFrame) -> DataFrame:
+    """Reviewers holding more than a small share of all rows (a bounded list)."""
+    return skew.hot_keys(totals, "reviewer_id", "n", totals.agg(F.sum("n")).scalar())
+
+
 def global_mean_column(totals: DataFrame):
     """The global mean as a scalar-subquery column, usable in any plan."""
     return totals.agg(F.try_divide(F.sum("rating_sum"), F.sum("n"))).scalar()
@@ -107,15 +114,18 @@ FROM u, g
 """
 
 
-def rated_reviews(triples: DataFrame, users: DataFrame) -> DataFrame:
+def rated_reviews(triples: DataFrame, users: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
     """Review rows with their reviewer's mean and harshness-corrected rating.
 
     ``users`` is the output of :func:`user_bias_coefficient`. This is a
     shuffle join on reviewer_id; adaptive execution broadcasts the reviewer
-    side only when its measured size is under the broadcast threshold, and
-    splits a hot reviewer's partition when it is skewed.
+    side only when its measured size is under the broadcast threshold. With
+    ``hot_users`` (see :func:`starcast.operators.skew.hot_keys`) the rows of
+    very active reviewers are salted over several join tasks.
     """
-    return triples.join(users, "reviewer_id", "inner").select(
+    joined = (triples.join(users, "reviewer_id", "inner") if hot_users is None
+              else skew.salted_join(triples, users, "reviewer_id", hot_users, spread=["asin", "rating"]))
+    return joined.select(
         "reviewer_id",
         "asin",
         "rating",

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast import FEATURES
-from starcast.operators.features import features_sql
+from starcast.operators.features import PREPARE_FEATURES_SQL, features_sql
+from starcast.operators.split import SPLIT_CASE_SQL
 
 
 @dataclass(frozen=True)
@@ -182,3 +183,26 @@ ASSEMBLE_FEATURES_SQL = features_sql(
     "[item_review_count, item_mean_rating, item_adjusted_rating, price, user_mean_rating, 1.0] AS features "
     "FROM f"
 )
+
+
+def feature_label_correlation(rows: DataFrame, names: Sequence[str] = FEATURES, label: str = "rating") -> DataFrame:
+    """Pearson correlation of each feature with the label, one aggregate; NULL for a constant feature."""
+    agg = rows.agg(*[
+        F.struct(
+            F.lit(c).alias("feature"), F.count(c).alias("n"),
+            F.when(F.min(c) != F.max(c), F.corr(c, label)).alias("correlation"),
+        ).alias(f"f{i}")
+        for i, c in enumerate(names)
+    ])
+    return agg.select(F.inline(F.array(*[F.col(f"f{i}") for i in range(len(names))])))
+
+
+FEATURE_LABEL_CORRELATION_SQL = (
+    "WITH f AS (" + PREPARE_FEATURES_SQL + "),\n"
+    f"t AS (SELECT * FROM f WHERE {SPLIT_CASE_SQL} = 'train')\n"
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, count({c}) AS n, "
+        f"CASE WHEN min({c}) <> max({c}) THEN corr({c}, rating) END AS correlation FROM t"
+        for c in FEATURES
+    )
+)

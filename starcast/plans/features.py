@@ -140,3 +140,8 @@ def write_global_mean(spark: SparkSession, folder: str) -> DataFrame:
     path = runtime.new_table_path(spark, "global_mean")
     sinks.write_global_mean(global_mean_rating(spark, folder), path)
     return sinks.read_global_mean(spark, path)
+
+
+def feature_label_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each feature moves with the star rating, over the training rows."""
+    return scaling.feature_label_correlation(split.training_rows(feature_table(spark, folder)))

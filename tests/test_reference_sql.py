@@ -40,6 +40,7 @@ CASES = {
     "zscore_normalize": (F.zscore_normalize, scaling.ZSCORE_NORMALIZE_SQL),
     "assemble_features": (F.assemble_features, scaling.ASSEMBLE_FEATURES_SQL),
     "train_validation_split": (F.train_validation_split, split.TRAIN_VALIDATION_SPLIT_SQL),
+    "feature_label_correlation": (F.feature_label_correlation, scaling.FEATURE_LABEL_CORRELATION_SQL),
     "write_features": (F.write_features, sink_sql.WRITE_FEATURES_SQL),
     "write_global_mean": (F.write_global_mean, sink_sql.WRITE_GLOBAL_MEAN_SQL),
     "linear_predict": (M.linear_predict, reference_sql.LINEAR_PREDICT_SQL),
