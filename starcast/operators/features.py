@@ -103,10 +103,10 @@ FROM i JOIN priced p USING (asin)
 def reviews_with_user_mean(reviews: DataFrame) -> DataFrame:
     """Each review row with its reviewer's mean rating (all rows of the reviewer)."""
     triples = ratings.rating_triples(reviews)
-    means = ratings.user_mean_rating(ratings.user_rating_totals(triples))
-    return triples.join(means, "reviewer_id", "inner").select(
-        "reviewer_id", "asin", "rating", "user_mean_rating"
-    )
+    totals = ratings.user_rating_totals(triples)
+    means = ratings.user_mean_rating(totals)
+    joined = skew.salted_join(triples, means, "reviewer_id", ratings.hot_reviewers(totals), spread=["asin", "rating"])
+    return joined.select("reviewer_id", "asin", "rating", "user_mean_rating")
 
 
 REVIEWS_WITH_USER_MEAN_SQL = """

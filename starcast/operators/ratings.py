@@ -134,9 +134,9 @@ def rated_reviews(triples: DataFrame, users: DataFrame, hot_users: DataFrame | N
     )
 
 
-def adjusted_ratings(triples: DataFrame, users: DataFrame) -> DataFrame:
+def adjusted_ratings(triples: DataFrame, users: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
     """(reviewer_id, asin, rating, adjusted_rating) per review row; not clamped."""
-    return rated_reviews(triples, users).select("reviewer_id", "asin", "rating", "adjusted_rating")
+    return rated_reviews(triples, users, hot_users).select("reviewer_id", "asin", "rating", "adjusted_rating")
 
 
 ADJUSTED_RATINGS_SQL = """

@@ -58,8 +58,8 @@ def user_bias_coefficient(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     triples = _triples(spark, folder)
-    users = ratings.user_bias_coefficient(ratings.user_rating_totals(triples))
-    return ratings.adjusted_ratings(triples, users)
+    totals = ratings.user_rating_totals(triples)
+    return ratings.adjusted_ratings(triples, ratings.user_bias_coefficient(totals), ratings.hot_reviewers(totals))
 
 
 def item_review_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +72,9 @@ def item_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_adjusted_rating(spark: SparkSession, folder: str) -> DataFrame:
     triples = _triples(spark, folder)
-    users = ratings.user_bias_coefficient(ratings.user_rating_totals(triples))
-    return ratings.item_adjusted_rating(ratings.rated_reviews(triples, users))
+    totals = ratings.user_rating_totals(triples)
+    users = ratings.user_bias_coefficient(totals)
+    return ratings.item_adjusted_rating(ratings.rated_reviews(triples, users, ratings.hot_reviewers(totals)))
 
 
 def priced_products(spark: SparkSession, folder: str) -> DataFrame:
