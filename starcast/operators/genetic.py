@@ -142,26 +142,26 @@ class GeneticResult:
     history: list[float] = field(default_factory=list)
 
 
-def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str], label: str) -> tuple[np.ndarray, np.ndarray]:
-    """MAE and fitness of every row of ``population`` (genes: five weights, then the bias), one scan."""
-    ids = np.arange(len(population), dtype=np.int64)
+def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str], label: str,
+                    direct: bool) -> tuple[np.ndarray, np.ndarray]:
+    """MAE and fitness of every row of ``population`` (genes: five weights, then the bias), one scan.
+
+    With ``direct`` the per-partition partial sums come back as one Arrow table
+    and are added on the driver; otherwise a ``groupBy`` adds them first.
+    """
+    k = len(population)
+    ids = np.arange(k, dtype=np.int64)
     run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label)
     partials = rows.select(*names, label).mapInArrow(run, PARTIAL_SCHEMA)
-    sums = np.zeros(len(population))
-    counts = np.zeros(len(population))
-    if rows.rdd.getNumPartitions() * len(population) <= DIRECT_PARTIALS_LIMIT:
-        # Few partials: add them on the driver and skip a shuffle stage.
-        got = partials.collect()
-        for r in got:
-            sums[int(r["model_id"])] += r["abs_err_sum"]
-            counts[int(r["model_id"])] += r["n"]
-    else:
-        got = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("s"), F.sum("n").alias("n")).collect()
-        for r in got:
-            sums[int(r["model_id"])] = r["s"]
-            counts[int(r["model_id"])] = r["n"]
-    if not got:
+    if not direct:
+        partials = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("abs_err_sum"),
+                                                    F.sum("n").alias("n"))
+    got = partials.toArrow()
+    if got.num_rows == 0:
         raise ValueError("genetic search needs at least one training row")
+    model = got.column("model_id").to_numpy()
+    sums = np.bincount(model, weights=got.column("abs_err_sum").to_numpy(), minlength=k)
+    counts = np.bincount(model, weights=got.column("n").to_numpy().astype(np.float64), minlength=k)
     with np.errstate(invalid="ignore", divide="ignore"):
         mae = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
     # Round to 12 significant digits so partition-dependent summation order cannot redirect the draws.
@@ -223,12 +223,13 @@ def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
     cfg = settings or GeneticSettings()
     rng = np.random.default_rng(cfg.seed)
     pop = rng.random((cfg.population, cfg.genes)) * cfg.gene_range
+    direct = train_rows.rdd.getNumPartitions() * cfg.population <= DIRECT_PARTIALS_LIMIT
     history = []
     for _ in range(cfg.generations):
-        mae, fit = _fitness_vector(train_rows, pop, names, label)
+        mae, fit = _fitness_vector(train_rows, pop, names, label, direct)
         history.append(float(np.nanmin(mae)))
         pop = _next_generation(pop, np.nan_to_num(fit, nan=0.0), cfg, rng)
-    mae, fit = _fitness_vector(train_rows, pop, names, label)
+    mae, fit = _fitness_vector(train_rows, pop, names, label, direct)
     best = int(np.nanargmin(mae))
     model = LinearModel.of(pop[best, :-1], pop[best, -1])
     return GeneticResult(model, float(mae[best]), float(fit[best]), cfg.generations, cfg.generations + 1, history)

@@ -17,6 +17,7 @@ one pass and every metric of every model comes from one aggregate.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,15 +106,18 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
 def _run_phases(spark: SparkSession, folder: str, plan: dict[str, tuple], name: str) -> DataFrame:
     features = feature_table(spark, folder)
     stats = scaling.feature_statistics(features)
-    reports, cached = [], []
-    try:
-        for kind, families in plan.items():
-            report, c = phase(features, kind, stats, families)
-            cached += c
-            reports.append(runtime.materialize(report, f"{name}-{kind}"))
-    finally:
-        for df in cached:
-            df.unpersist()
+
+    def run(kind: str) -> DataFrame:
+        report, cached = phase(features, kind, stats, plan[kind])
+        try:
+            return runtime.materialize(report, f"{name}-{kind}")
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    # Phases are independent; their Spark jobs are submitted from one driver thread each.
+    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+        reports = list(pool.map(run, list(plan)))
     union = reduce(DataFrame.unionByName, reports)
     return runtime.materialize(union, name)
 
