@@ -10,7 +10,6 @@ gets a scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,10 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _strip_scheme_for_local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for tables this library writes.
 
@@ -68,16 +63,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
-def local_path(path: str) -> str:
-    """Path usable by Python file APIs for a ``file:`` URI (local mode only)."""
-    return _strip_scheme_for_local(path)
-
-
 def persisted(df: DataFrame) -> DataFrame:
     """Persist ``df`` in memory with spill to disk."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def table_exists(path: str) -> bool:
-    """True when a local parquet folder exists (used by local-only helpers)."""
-    return os.path.isdir(local_path(path))

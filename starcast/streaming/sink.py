@@ -45,11 +45,6 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def appended(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an append-only changelog, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
-
-
 def stream_path(path: str) -> str:
     """A streaming source path for a table stored as a file or a folder.
 

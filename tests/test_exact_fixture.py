@@ -7,7 +7,10 @@ the definitions by hand.
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast import FEATURES
@@ -126,3 +129,23 @@ def test_ridge_on_raw_rows_diverges(features):
 
 def test_linear_model_roundtrip():
     assert LinearModel.of([1, 2, 3, 4, 5], 6).weights == (1.0, 2.0, 3.0, 4.0, 5.0)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(*[st.floats(-1e3, 1e3, allow_nan=False) for _ in range(5)]), min_size=2, max_size=25))
+def test_scaling_laws(spark, values):
+    rows = [("u", "a", *v, 3.0) for v in values]
+    schema = "reviewer_id string, asin string, " + ", ".join(f"{c} double" for c in FEATURES) + ", rating double"
+    df = spark.createDataFrame(rows, schema)
+    for scaled, spread_of in ((scaling.mean_normalize(df), lambda xs: max(xs) - min(xs)),
+                              (scaling.zscore_normalize(df), lambda xs: float(np.std(xs)))):
+        got = scaled.collect()
+        for c in FEATURES:
+            xs = [r[c] for r in got]
+            raw = [r[c] for r in df.collect()]
+            if max(raw) == min(raw):
+                assert set(xs) == {0.0}
+                continue
+            assert float(np.mean(xs)) == pytest.approx(0.0, abs=1e-9)
+            assert spread_of(xs) == pytest.approx(1.0, rel=1e-9)
+        assert [r["rating"] for r in got] == [3.0] * len(values)

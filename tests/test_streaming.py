@@ -84,3 +84,36 @@ def test_ingest_keeps_first_copy_and_matches_batch_features(spark, sf001):
     extra = firsts.join(parsed, ["line", "line_no"]).select(*tables.REVIEW_COLUMNS)
     want = feat.prepare_features(tables.reviews(spark, sf001).unionByName(extra), tables.products(spark, sf001))
     assert approx_equal(rows_of(feed.read_current_features(spark, run)), rows_of(want))
+
+
+def test_crash_inside_a_batch_then_restart(spark, sf001):
+    reviews = tables.reviews(spark, sf001)
+    scratch = tempfile.mkdtemp(prefix="crash-test-")
+    parts = _write_parts(reviews, f"{scratch}/parts", 3)
+    landing = f"{scratch}/landing"
+    for p in parts:
+        spark.read.parquet(p).write.mode("append").parquet(landing)
+    run = sinks.StreamRun(spark, "crash", f"{scratch}/run")
+    crashed = []
+
+    def crash_once(batch, batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated stop after writing batch 1")
+
+    def drain():
+        stream = ratings.reviews_stream(spark, landing, reviews.schema, max_files_per_trigger=1)
+        sinks.run_to_end(ratings.user_totals(stream), sinks.ChangelogSink(run.output(), crash_once),
+                         run.checkpoint(), "update")
+
+    try:
+        drain()
+    except Exception:  # the simulated stop surfaces as a failed streaming query
+        pass
+    assert crashed == [1]
+    drain()
+    got = ratings.read_user_bias(spark, run.output())
+    from starcast.operators import ratings as batch
+
+    totals = batch.user_rating_totals(batch.rating_triples(reviews))
+    assert approx_equal(rows_of(got), rows_of(batch.user_bias_coefficient(totals)))
