@@ -15,6 +15,8 @@ from starcast.plans import models as M
 from starcast.plans import quality as Q
 from starcast.plans import ridge as R
 from starcast.plans import streams as S
+from starcast.plans import feeds as FD
+from starcast.sources import feed_sql
 from starcast.sources import reference_sql as sink_sql
 from starcast.streaming import reference_sql as stream_sql
 from tests.conftest import approx_equal, rows_of, sql_rows
@@ -70,6 +72,10 @@ CASES = {
                                        stream_sql.STREAMING_MONTHLY_ITEM_RATINGS_SQL),
     "streaming_user_bias": (S.streaming_user_bias, stream_sql.STREAMING_USER_BIAS_SQL),
     "streaming_model_monitor": (S.streaming_model_monitor, stream_sql.STREAMING_MODEL_MONITOR_SQL),
+    "quarantine_review_lines": (FD.quarantine_review_lines, feed_sql.QUARANTINE_REVIEW_LINES_SQL),
+    "late_review_lines": (FD.late_review_lines, feed_sql.LATE_REVIEW_LINES_SQL),
+    "append_review_lines": (FD.append_review_lines, feed_sql.APPEND_REVIEW_LINES_SQL),
+    "streaming_review_ingest": (S.streaming_review_ingest, feed_sql.STREAMING_REVIEW_INGEST_SQL),
 }
 
 
@@ -83,7 +89,8 @@ ODD_CASES = [
     "rating_triples", "user_bias_coefficient", "item_adjusted_rating", "priced_review_count", "prepare_features",
     "feature_range_stats", "zscore_normalize", "train_validation_split", "bias_corrected_baseline_report",
     "evaluation_report", "error_distribution", "review_quality_report", "repeated_review_keys", "five_core_check",
-    "five_core_extract", "write_features", "streaming_user_bias",
+    "five_core_extract", "write_features", "streaming_user_bias", "quarantine_review_lines", "append_review_lines",
+    "streaming_review_ingest",
 ]
 
 
