@@ -47,16 +47,30 @@ def quarantine_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("line_no", "accepted", "reason")
 
 
+def merge_review_feed(spark: SparkSession, table_path: str, lines: DataFrame) -> DataFrame:
+    """Append the feed's new reviews to the review table at ``table_path``; return the table.
+
+    Rejected lines go to a quarantine table. The new rows are computed
+    against the table as it is, written to the shared folder first, and only
+    then appended as new files of the table, so the table is never read and
+    written by one job. Running the same feed again appends nothing.
+    """
+    verdicts, _, _ = split_review_feed(review_feed.parse(lines))
+    table = spark.read.parquet(table_path)
+    delta = runtime.materialize(merge.new_reviews(table, review_feed.feed_reviews(verdicts)), "review_delta")
+    delta.write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def append_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge accepted feed reviews into the review table; only the new rows are written.
+    """The review table after merging the feed, written as a table of its own.
 
-    The merged table is the existing table plus a delta table of new rows in
-    the shared folder. Merging the same feed again yields an empty delta.
+    The dataset's review table is copied once into the shared folder and the
+    feed is merged into that copy.
     """
-    verdicts, _, _ = split_review_feed(_parsed_review_lines(spark, folder))
-    reviews = tables.reviews(spark, folder)
-    delta = runtime.materialize(merge.new_reviews(reviews, review_feed.feed_reviews(verdicts)), "review_delta")
-    return reviews.unionByName(delta)
+    target = runtime.new_table_path(spark, "reviews_merged")
+    tables.reviews(spark, folder).write.parquet(target)
+    return merge_review_feed(spark, target, tables.review_lines(spark, folder))
 
 
 def late_review_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,3 +170,16 @@ def test_late_lines_boundary(spark):
 
 def test_feed_tables_exist(sf001):
     assert os.path.exists(tables.table_path(sf001, "review_lines"))
+
+
+def test_merging_the_same_feed_twice_appends_once(spark, sf0001):
+    import tempfile
+
+    from starcast.plans import feeds
+
+    target = tempfile.mkdtemp(prefix="merge-test-") + "/reviews"
+    tables.reviews(spark, sf0001).write.parquet(target)
+    lines = tables.review_lines(spark, sf0001)
+    once = feeds.merge_review_feed(spark, target, lines).count()
+    twice = feeds.merge_review_feed(spark, target, lines).count()
+    assert once == twice > tables.reviews(spark, sf0001).count()
