@@ -171,28 +171,22 @@ def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str
 
 
 def _next_generation(pop: np.ndarray, fit: np.ndarray, cfg: GeneticSettings, rng: np.random.Generator) -> np.ndarray:
+    """Roulette selection with replacement, one-cut crossover and per-gene mutation, vectorized."""
     size, genes = pop.shape
+    pairs = (size + 1) // 2
     cum = np.cumsum(fit)
-    total = cum[-1]
-    children = []
-    while len(children) < size:
-        picks = []
-        for _ in range(2):
-            slice_at = rng.random() * total
-            idx = min(int(np.searchsorted(cum, slice_at, side="left")), size - 1)
-            picks.append(pop[idx].copy())
-        a, c = picks
-        if rng.random() < cfg.crossover_rate:
-            cut = int(rng.integers(0, genes + 1))
-            a_tail = a[cut:].copy()
-            a[cut:] = c[cut:]
-            c[cut:] = a_tail
-        for child in (a, c):
-            for g in range(genes):
-                if rng.random() < cfg.mutation_rate:
-                    child[g] = rng.random() * cfg.gene_range
-        children += [a, c]
-    return np.array(children[:size])
+    # A parent is the first candidate whose cumulative fitness reaches the drawn slice.
+    picks = np.minimum(np.searchsorted(cum, rng.random((pairs, 2)) * cum[-1], side="left"), size - 1)
+    first, second = pop[picks[:, 0]], pop[picks[:, 1]]
+    cross = rng.random(pairs) < cfg.crossover_rate
+    cuts = rng.integers(0, genes + 1, pairs)
+    tail = cross[:, None] & (np.arange(genes)[None, :] >= cuts[:, None])
+    children = np.empty((2 * pairs, genes))
+    children[0::2] = np.where(tail, second, first)
+    children[1::2] = np.where(tail, first, second)
+    mutate = rng.random(children.shape) < cfg.mutation_rate
+    children = np.where(mutate, rng.random(children.shape) * cfg.gene_range, children)
+    return children[:size]
 
 
 def spread(rows: DataFrame) -> DataFrame:

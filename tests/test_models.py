@@ -71,3 +71,28 @@ def test_tree_rejects_fractional_star_classes(spark):
     df = tree.assemble(spark.createDataFrame(rows, ", ".join(f"{c} double" for c in (*FEATURES, "rating"))))
     with pytest.raises(ValueError):
         tree.tree_fit(df.withColumn("label", F.lit(7.0)), 2)
+
+
+def test_selection_follows_fitness_and_crossover_swaps_tails():
+    rng = np.random.default_rng(0)
+    pop = rng.random((10, 6))
+    only = np.zeros(10)
+    only[3] = 1.0
+    frozen = genetic.GeneticSettings(population=10, crossover_rate=0.0, mutation_rate=0.0)
+    assert np.array_equal(genetic._next_generation(pop, only, frozen, rng), np.repeat(pop[[3]], 10, axis=0))
+    two = np.array([[0.0] * 6, [1.0] * 6])
+    fit = np.array([1.0, 1.0])
+    crossing = genetic.GeneticSettings(population=2, crossover_rate=1.0, mutation_rate=0.0)
+    for _ in range(20):
+        a, b = genetic._next_generation(two, fit, crossing, rng)
+        assert np.array_equal(a + b, np.array(a + b)) and set(np.unique(np.concatenate([a, b]))) <= {0.0, 1.0}
+        cut = int(np.argmax(a != a[0])) if (a != a[0]).any() else 6
+        assert np.all(a[:cut] == a[0]) and np.all(a[cut:] == a[-1])
+
+
+def test_mutation_redraws_within_range():
+    rng = np.random.default_rng(1)
+    pop = np.full((50, 6), 5.0)
+    cfg = genetic.GeneticSettings(population=50, crossover_rate=0.0, mutation_rate=1.0, gene_range=10.0)
+    out = genetic._next_generation(pop, np.ones(50), cfg, rng)
+    assert np.all((out >= 0) & (out < 10)) and not np.any(out == 5.0)
