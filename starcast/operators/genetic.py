@@ -4,10 +4,11 @@ Scoring a population of linear models is the hot loop of the genetic search:
 every generation needs the mean absolute error of every candidate over all
 training rows. One Spark job does it: ``mapInArrow`` multiplies blocks of
 rows by the candidate matrix (NumPy inside the task) and emits one partial
-sum per candidate and partition; a ``groupBy`` adds the partials. The rows
-never leave their partition, only ``candidates x partitions`` small rows are
-shuffled, and the candidate matrix travels with the task (its size is the
-population size, a parameter, not the data).
+sum per candidate and partition; a ``groupBy`` adds the partials, or, during
+the search, the driver adds them itself while ``candidates x partitions``
+stays under a fixed bound. The rows never leave their partition, and the
+candidate matrix travels with the task (its size is the population size, a
+parameter, not the data).
 
 The search itself keeps the population on the driver: it is model
 parameters (population x 6 numbers), never data.
