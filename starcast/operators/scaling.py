@@ -206,3 +206,21 @@ FEATURE_LABEL_CORRELATION_SQL = (
         for c in FEATURES
     )
 )
+
+
+def _train_scaled_sql() -> str:
+    stats = ", ".join(
+        f"avg({c}) AS m_{c}, min({c}) AS lo_{c}, max({c}) AS hi_{c}, stddev_pop({c}) AS sd_{c}" for c in FEATURES
+    )
+    cols = ", ".join(
+        f"CASE WHEN lo_{c} = hi_{c} THEN 0.0 ELSE ({c} - m_{c}) / sd_{c} END AS {c}" for c in FEATURES
+    )
+    return (
+        "WITH f AS (" + PREPARE_FEATURES_SQL + "),\n"
+        f"s AS (SELECT *, {SPLIT_CASE_SQL} AS split FROM f),\n"
+        f"st AS (SELECT {stats}, count(*) AS n FROM s WHERE split = 'train')\n"
+        f"SELECT s.reviewer_id, s.asin, {cols}, s.rating, s.split FROM s, st WHERE st.n > 0"
+    )
+
+
+ZSCORE_NORMALIZE_TRAIN_STATS_SQL = _train_scaled_sql()

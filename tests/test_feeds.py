@@ -115,34 +115,36 @@ def test_fail_fast_reader(spark, review_lines):
     assert review_feed.read_review_lines(clean).count() == 4
 
 
+def python_accepts(text: str) -> bool:
+    """The feed acceptance rule, restated with Python's json module."""
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return False
+    if not isinstance(obj, dict):
+        return False
+    h = obj.get("helpful")
+    if h is not None and not (isinstance(h, list) and len(h) >= 2 and all(
+            isinstance(v, int) and not isinstance(v, bool) for v in h)):
+        return False
+    for key in ("overall", "unixReviewTime"):
+        v = obj.get(key)
+        if v is None:
+            continue
+        if isinstance(v, bool) or not isinstance(v, (int, float, str)):
+            return False
+        try:
+            float(v)
+        except ValueError:
+            return False
+    return True
+
+
 def test_quarantine_matches_python_json(spark, sf001):
     lines = tables.review_lines(spark, sf001)
     got = {r["line_no"]: r["accepted"] for r in review_feed.quarantine_review_lines(lines).collect()}
 
-    def accepted(text: str) -> bool:
-        try:
-            obj = json.loads(text)
-        except ValueError:
-            return False
-        if not isinstance(obj, dict):
-            return False
-        h = obj.get("helpful")
-        if h is not None and not (isinstance(h, list) and len(h) >= 2 and all(
-                isinstance(v, int) and not isinstance(v, bool) for v in h)):
-            return False
-        for key in ("overall", "unixReviewTime"):
-            v = obj.get(key)
-            if v is None:
-                continue
-            if isinstance(v, bool) or not isinstance(v, (int, float, str)):
-                return False
-            try:
-                float(v)
-            except ValueError:
-                return False
-        return True
-
-    want = {r["line_no"]: accepted(r["line"]) for r in lines.collect()}
+    want = {r["line_no"]: python_accepts(r["line"]) for r in lines.collect()}
     assert got == want
 
 
@@ -183,3 +185,21 @@ def test_merging_the_same_feed_twice_appends_once(spark, sf0001):
     once = feeds.merge_review_feed(spark, target, lines).count()
     twice = feeds.merge_review_feed(spark, target, lines).count()
     assert once == twice > tables.reviews(spark, sf0001).count()
+
+
+def test_features_from_lines_match_python_parsed_reviews(spark, sf001):
+    from starcast.operators import features as feat
+    from starcast.plans import feeds
+    from tests.conftest import approx_equal, rows_of
+
+    reviews = []
+    for r in tables.review_lines(spark, sf001).collect():
+        if python_accepts(r["line"]):
+            obj = json.loads(r["line"])
+            overall = obj.get("overall")
+            reviews.append((obj.get("reviewerID") or "", obj.get("asin") or "",
+                            0.0 if overall is None else float(overall)))
+    review_df = spark.createDataFrame(reviews, "reviewer_id string, asin string, overall double")
+    listings = product_feed.priced_listings(product_feed.valid_products(tables.product_lines(spark, sf001)))
+    want = feat.prepare_features(review_df, listings)
+    assert approx_equal(rows_of(feeds.prepare_features_from_lines(spark, sf001)), rows_of(want))

@@ -40,6 +40,7 @@ CASES = {
     "feature_stddev_stats": (F.feature_stddev_stats, scaling.FEATURE_STDDEV_STATS_SQL),
     "mean_normalize": (F.mean_normalize, scaling.MEAN_NORMALIZE_SQL),
     "zscore_normalize": (F.zscore_normalize, scaling.ZSCORE_NORMALIZE_SQL),
+    "zscore_normalize_train_stats": (F.zscore_normalize_train_stats, scaling.ZSCORE_NORMALIZE_TRAIN_STATS_SQL),
     "assemble_features": (F.assemble_features, scaling.ASSEMBLE_FEATURES_SQL),
     "train_validation_split": (F.train_validation_split, split.TRAIN_VALIDATION_SPLIT_SQL),
     "feature_label_correlation": (F.feature_label_correlation, scaling.FEATURE_LABEL_CORRELATION_SQL),
