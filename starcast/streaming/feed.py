@@ -1,11 +1,18 @@
 """Streaming ingestion of the raw review feed, a live feature table and a model monitor.
 
-Ingestion: lines are parsed and validated as in the batch reader. Rejected
-lines go to a quarantine changelog (a stateless append query). Accepted
-lines are deduplicated by their text: a stateful aggregate keyed by the
-SHA-256 of the line keeps, per distinct text, the copy with the smallest
-line number, so a redelivered line yields one row however the deliveries
-fall into batches. Late reviews are kept like any other.
+Ingestion runs two queries over the feed, each with its own checkpoint:
+
+1. a stateless query parses and validates every line (as the batch reader
+   does) and writes, per micro-batch, the accepted rows with the SHA-256 of
+   their text to an append-only ``accepted`` table and the rejected lines
+   with their reason to a ``quarantine`` table;
+2. a stateful query keeps, per distinct accepted line text, only the
+   smallest line number seen (hash and number: a few dozen bytes per line).
+
+The ingested table is the join of the two: for each text, the accepted row
+with its first line number. A redelivered line therefore yields one row
+however the deliveries fall into batches, and the state never holds review
+text. Late reviews are kept like any other.
 """
 
 from __future__ import annotations
@@ -31,31 +38,47 @@ def lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(sinks.stream_path(path))
 
 
-def first_copies(parsed: DataFrame) -> DataFrame:
-    """Per distinct accepted line text, the copy with the smallest line_no (a stateful aggregate)."""
-    accepted = parsed.where(F.col("accepted")).withColumn("line_hash", F.sha2(F.col("line"), 256))
-    return accepted.groupBy("line_hash").agg(
-        F.min_by(F.struct(*INGESTED_COLUMNS), F.col("line_no")).alias("row")
-    ).select("line_hash", *[F.col(f"row.{c}").alias(c) for c in INGESTED_COLUMNS])
+def hashed(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line_hash", F.sha2(F.col("line"), 256))
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("accepted")).select("line_no", "received_at", "reason", "line")
+def first_line_numbers(parsed: DataFrame) -> DataFrame:
+    """Per distinct accepted line text, the smallest line number (a stateful aggregate)."""
+    return hashed(parsed).where(F.col("accepted")).groupBy("line_hash").agg(F.min("line_no").alias("line_no"))
+
+
+class VerdictSink:
+    """``foreachBatch`` writer of the stateless query: accepted rows and quarantined lines per batch."""
+
+    def __init__(self, run: sinks.StreamRun):
+        self.accepted = sinks.ChangelogSink(run.output("accepted"))
+        self.quarantine = sinks.ChangelogSink(run.output("quarantine"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.accepted(batch.where(F.col("accepted")).select("line_hash", *INGESTED_COLUMNS), batch_id)
+            self.quarantine(batch.where(~F.col("accepted")).select("line_no", "received_at", "reason", "line"),
+                            batch_id)
+        finally:
+            batch.unpersist()
 
 
 def run_ingest(spark: SparkSession, lines_path: str, run: sinks.StreamRun, after=None,
                max_files_per_trigger: int | None = None) -> None:
-    """Drain the feed: quarantine query, then the deduplicating ingest query."""
-    parsed = review_feed.parse(lines_stream(spark, lines_path, max_files_per_trigger))
-    sinks.run_to_end(rejected(parsed), sinks.ChangelogSink(run.output("quarantine")),
-                     run.checkpoint("quarantine"), "append")
+    """Drain the feed through both queries: verdicts first, then first line numbers."""
+    parsed = hashed(review_feed.parse(lines_stream(spark, lines_path, max_files_per_trigger)))
+    sinks.run_to_end(parsed, VerdictSink(run), run.checkpoint("verdicts"), "append")
     parsed = review_feed.parse(lines_stream(spark, lines_path, max_files_per_trigger))
-    sinks.run_to_end(first_copies(parsed), sinks.ChangelogSink(run.output("ingested"), after),
-                     run.checkpoint("ingest"), "update")
+    sinks.run_to_end(first_line_numbers(parsed), sinks.ChangelogSink(run.output("first_lines"), after),
+                     run.checkpoint("first_lines"), "update")
 
 
 def read_ingested(spark: SparkSession, run: sinks.StreamRun, up_to_batch: int | None = None) -> DataFrame:
-    return sinks.latest(spark, run.output("ingested"), ["line_hash"], list(INGESTED_COLUMNS), up_to_batch)
+    """One row per distinct accepted line text: the row of its first delivery."""
+    firsts = sinks.latest(spark, run.output("first_lines"), ["line_hash"], ["line_no"], up_to_batch)
+    accepted = spark.read.parquet(run.output("accepted")).drop("batch_id")
+    return firsts.join(accepted, ["line_hash", "line_no"], "inner").select("line_hash", *INGESTED_COLUMNS)
 
 
 class FeatureRefresh:
