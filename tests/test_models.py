@@ -96,3 +96,20 @@ def test_mutation_redraws_within_range():
     cfg = genetic.GeneticSettings(population=50, crossover_rate=0.0, mutation_rate=1.0, gene_range=10.0)
     out = genetic._next_generation(pop, np.ones(50), cfg, rng)
     assert np.all((out >= 0) & (out < 10)) and not np.any(out == 5.0)
+
+
+def test_ridge_matches_mllib_sgd(spark, sf0001):
+    from pyspark.mllib.regression import LabeledPoint, RidgeRegressionWithSGD
+
+    from starcast.operators import ridge, scaling
+
+    features = feature_table(spark, sf0001)
+    z = split.training_rows(scaling.zscore_normalize(features))
+    rows = z.select(*FEATURES, "rating").collect()
+    points = spark.sparkContext.parallelize(
+        [LabeledPoint(r["rating"], [*(r[c] for c in FEATURES), 1.0]) for r in rows], 4)
+    for iterations, step in ((100, 0.5), (50, 0.1)):
+        ours = ridge.descend(ridge.moments(z, {"x": [F.col(c) for c in FEATURES]})["x"], iterations, step)
+        theirs = RidgeRegressionWithSGD.train(points, iterations=iterations, step=step, regParam=0.0,
+                                              miniBatchFraction=1.0, intercept=False)
+        assert [*ours.weights, ours.bias] == pytest.approx(list(theirs.weights), abs=1e-9)
