@@ -104,3 +104,20 @@ def prepare_features_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     listings = product_feed.priced_listings(product_feed.valid_products(tables.product_lines(spark, folder)))
     return runtime.materialize(feat.prepare_features(reviews, listings), "features_from_lines")
+
+
+def features_from_json_files(spark: SparkSession, reviews_path: str, products_path: str,
+                             fail_fast: bool = True) -> DataFrame:
+    """The feature table from review and product metadata JSON-lines files.
+
+    With ``fail_fast`` a malformed review line fails the job, as the original
+    program did; otherwise bad review lines go to a quarantine table and the
+    job goes on. Product lines that do not parse are always left out.
+    """
+    lines = review_feed.text_lines(spark, reviews_path)
+    if fail_fast:
+        reviews = review_feed.read_review_lines(lines)
+    else:
+        _, reviews, _ = split_review_feed(review_feed.parse(lines), "review_files")
+    listings = product_feed.priced_listings(product_feed.valid_products(review_feed.text_lines(spark, products_path)))
+    return runtime.materialize(feat.prepare_features(reviews, listings), "features_from_files")

@@ -134,3 +134,16 @@ def late_review_lines(parsed: DataFrame, max_lag_seconds: int = 7 * 86400) -> Da
         "received_at",
         (lag_micros / F.lit(86400.0 * 1_000_000)).alias("lag_days"),
     )
+
+
+def text_lines(spark, path: str) -> DataFrame:
+    """Lines of JSON-lines text files as (line_no, received_at, line).
+
+    ``line_no`` is a unique id that increases with the position in the input
+    (file split, then line); ``received_at`` is NULL for files.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.col("value").alias("line"),
+    )

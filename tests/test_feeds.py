@@ -203,3 +203,26 @@ def test_features_from_lines_match_python_parsed_reviews(spark, sf001):
     listings = product_feed.priced_listings(product_feed.valid_products(tables.product_lines(spark, sf001)))
     want = feat.prepare_features(review_df, listings)
     assert approx_equal(rows_of(feeds.prepare_features_from_lines(spark, sf001)), rows_of(want))
+
+
+def test_json_files_round_trip_to_the_same_features(spark, sf001):
+    import tempfile
+
+    from starcast.operators import features as feat
+    from starcast.plans import feeds
+    from tests.conftest import approx_equal, rows_of
+
+    base = tempfile.mkdtemp(prefix="json-files-")
+    reviews = tables.reviews(spark, sf001)
+    # helpful arrays of the wrong length would fail the strict reader; they do not enter the features
+    helpful = F.when(F.size("helpful") == 2, F.col("helpful"))
+    reviews.select(
+        F.col("reviewer_id").alias("reviewerID"), "asin", F.col("reviewer_name").alias("reviewerName"),
+        helpful.alias("helpful"), F.col("review_text").alias("reviewText"), "overall", "summary",
+        F.col("unix_review_time").alias("unixReviewTime"), F.col("review_time").alias("reviewTime"),
+    ).write.json(f"{base}/reviews")
+    products = tables.products(spark, sf001)
+    products.select("asin", "title", "price").write.json(f"{base}/products")
+    got = feeds.features_from_json_files(spark, f"{base}/reviews", f"{base}/products")
+    want = feat.prepare_features(reviews, products)
+    assert approx_equal(rows_of(got), rows_of(want))
