@@ -78,11 +78,15 @@ WHERE coalesce(asin, '') IN (SELECT asin FROM products WHERE price IS NOT NULL A
 """
 
 
-def _rated(reviews: DataFrame) -> DataFrame:
+def _rated_with_totals(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     triples = ratings.rating_triples(reviews)
     totals = ratings.user_rating_totals(triples)
     users = ratings.user_bias_coefficient(totals)
-    return ratings.rated_reviews(triples, users, ratings.hot_reviewers(totals))
+    return ratings.rated_reviews(triples, users, ratings.hot_reviewers(totals)), totals
+
+
+def _rated(reviews: DataFrame) -> DataFrame:
+    return _rated_with_totals(reviews)[0]
 
 
 def item_features(reviews: DataFrame, products: DataFrame, rated: DataFrame | None = None) -> DataFrame:
@@ -124,9 +128,9 @@ def prepare_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
     products holding a large share of all reviews are salted over several
     join tasks (the hot products come from the product aggregate itself).
     """
-    rated = _rated(reviews)
+    rated, totals = _rated_with_totals(reviews)
     items = item_features(reviews, products, rated=rated)
-    hot = skew.hot_keys(items, "asin", "item_review_count", rated.agg(F.count(F.lit(1))).scalar())
+    hot = skew.hot_keys(items, "asin", "item_review_count", totals.agg(F.sum("n")).scalar())
     joined = skew.salted_join(rated, items, "asin", hot.distinct(), spread=["reviewer_id", "rating"])
     return joined.select(*FEATURE_COLUMNS)
 
