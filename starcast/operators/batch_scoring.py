@@ -41,9 +41,13 @@ def _kernel(ids: np.ndarray, w: np.ndarray, b: np.ndarray, names: Sequence[str],
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
                                  for c in names])
             y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64)
-            side = np.asarray(batch.column(group).to_pylist(), dtype=object)
-            for g in np.unique(side):
-                mask = side == g
+            # The group column has few distinct values: compare small integer codes, not strings.
+            encoded = batch.column(group).dictionary_encode()
+            codes = encoded.indices.to_numpy(zero_copy_only=False)
+            for code, g in enumerate(encoded.dictionary.to_pylist()):
+                mask = codes == code
+                if not mask.any():
+                    continue
                 xs, ys = x[mask], y[mask]
                 a = acc.setdefault(g, np.zeros((7 + len(ERROR_BINS), k)))
                 for lo in range(0, len(ys), BLOCK_ROWS):
