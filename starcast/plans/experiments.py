@@ -27,7 +27,8 @@ from starcast import FEATURES, runtime
 from starcast.operators import batch_scoring, genetic, metrics, ridge, scaling, split, tree
 from starcast.plans.features import feature_table
 
-REPORT_KEYS = ("scaling", "model_family", "model_id", "iterations", "step_size", "max_depth", "split")
+REPORT_KEYS = ("scaling", "model_family", "model_id", "iterations", "step_size", "max_depth", "depth", "num_nodes",
+               "split")
 
 GENE_RANGE = {"raw": 1.0, "mean": 10.0, "zscore": 10.0}
 
@@ -69,7 +70,7 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
     spark = features.sparkSession
     reports = []
     tag_schema = ("model_id bigint, scaling string, model_family string, model_name string, iterations int, "
-                  "step_size double, max_depth int, fit_seconds double")
+                  "step_size double, max_depth int, depth int, num_nodes int, fit_seconds double")
     if linear_models:
         scored_models, tags = [], []
         for i, (t, mdl) in enumerate(linear_models):
@@ -78,7 +79,7 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
             else:
                 scored_models.append((i, list(mdl.weights), mdl.bias))
             tags.append((i, kind, t["model_family"], t["model_id"], t["iterations"], t["step_size"],
-                         t["max_depth"], t["fit_seconds"]))
+                         t["max_depth"], None, None, t["fit_seconds"]))
         sums = batch_scoring.star_metric_sums(rows, FEATURES, scored_models)
         labelled = sums.join(spark.createDataFrame(tags, tag_schema), "model_id").drop("model_id") \
             .withColumnRenamed("model_name", "model_id")
@@ -93,8 +94,9 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
             tree.tree_predict(assembled, fit, ["split", "rating"]).select(
                 F.lit(kind).alias("scaling"), F.lit("tree").alias("model_family"),
                 F.lit(f"{kind}-tree-depth{fit.max_depth}").alias("model_id"),
-                F.lit(fit.num_nodes).cast("int").alias("iterations"), F.lit(None).cast("double").alias("step_size"),
-                F.lit(fit.max_depth).cast("int").alias("max_depth"), F.lit(per_tree).alias("fit_seconds"),
+                F.lit(None).cast("int").alias("iterations"), F.lit(None).cast("double").alias("step_size"),
+                F.lit(fit.max_depth).cast("int").alias("max_depth"), F.lit(fit.depth).cast("int").alias("depth"),
+                F.lit(fit.num_nodes).cast("int").alias("num_nodes"), F.lit(per_tree).alias("fit_seconds"),
                 "split", "rating", "prediction",
             )
             for fit in fits
