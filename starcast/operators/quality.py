@@ -143,29 +143,33 @@ SELECT (SELECT count(*) FROM r) AS n_reviews,
 """
 
 
-def five_core_pairs(reviews: DataFrame, k: int = 5, max_rounds: int = 1000) -> DataFrame:
+def five_core_pairs(reviews: DataFrame, k: int = 5, max_rounds: int | None = None) -> DataFrame:
     """The (reviewer, product, rows) pairs of the k-core, by iterated pruning.
 
     The state is one row per distinct pair with its row count, so a reviewer's
     or product's degree is a sum over pairs. Each round keeps pairs whose
     reviewer and product both still have at least ``k`` rows, and is written
     to the shared folder to cut the lineage; rounds stop when nothing
-    changes. The result is the unique largest k-core (possibly empty).
+    changes. The result is the unique largest k-core (possibly empty). A
+    ``max_rounds`` limit raises instead of returning an unfinished core.
     """
     pairs = runtime.materialize(
         _keyed(reviews).groupBy("_rid", "_aid").agg(F.count(F.lit(1)).alias("n")), "core_pairs")
     size = pairs.count()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"the {k}-core did not settle within {max_rounds} rounds")
+        rounds += 1
         good_u = pairs.groupBy("_rid").agg(F.sum("n").alias("d")).where(F.col("d") >= k).select("_rid")
         good_i = pairs.groupBy("_aid").agg(F.sum("n").alias("d")).where(F.col("d") >= k).select("_aid")
-        nxt = pairs.join(good_u, "_rid", "left_semi").join(good_i, "_aid", "left_semi")
-        nxt = runtime.materialize(nxt, "core_pairs")
+        nxt = runtime.materialize(pairs.join(good_u, "_rid", "left_semi").join(good_i, "_aid", "left_semi"),
+                                  "core_pairs")
         new_size = nxt.count()
         pairs = nxt
         if new_size == size:
-            break
+            return pairs
         size = new_size
-    return pairs
 
 
 def five_core_extract(reviews: DataFrame, k: int = 5) -> DataFrame:
