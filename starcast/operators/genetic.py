@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starcast import FEATURES
+from starcast import FEATURES, runtime
 from starcast.operators import batch_scoring
 from starcast.operators.linear import LinearModel
 
@@ -44,21 +44,24 @@ def _population_arrays(models: Sequence[tuple[int, Sequence[float], float]]):
     return ids, w, b
 
 
-def _abs_error_partials(ids: np.ndarray, w: np.ndarray, b: np.ndarray, names: Sequence[str], label: str):
+def _abs_error_partials(ids: np.ndarray, w: np.ndarray, b: np.ndarray, names: Sequence[str], label: str,
+                        weight: str | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(ids), dtype=np.float64)
         n = 0
         for batch in batches:
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names]).astype(np.float64)
             y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64)
+            c = (batch.column(weight).to_numpy(zero_copy_only=False).astype(np.float64) if weight
+                 else np.ones(len(y)))
             for lo in range(0, len(y), BLOCK_ROWS):
-                xb, yb = x[lo:lo + BLOCK_ROWS], y[lo:lo + BLOCK_ROWS]
+                xb, yb, cb = x[lo:lo + BLOCK_ROWS], y[lo:lo + BLOCK_ROWS], c[lo:lo + BLOCK_ROWS]
                 p = xb @ w.T
                 p += b
                 p -= yb[:, None]
                 np.abs(p, out=p)
-                total += p.sum(axis=0)
-            n += len(y)
+                total += cb @ p
+            n += int(c.sum())
         if n:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(total), pa.array(np.full(len(ids), n, dtype=np.int64))],
@@ -152,8 +155,8 @@ def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str
     """
     k = len(population)
     ids = np.arange(k, dtype=np.int64)
-    run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label)
-    partials = rows.select(*names, label).mapInArrow(run, PARTIAL_SCHEMA)
+    run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label, WEIGHT)
+    partials = rows.select(*names, label, WEIGHT).mapInArrow(run, PARTIAL_SCHEMA)
     if not direct:
         partials = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("abs_err_sum"),
                                                     F.sum("n").alias("n"))
@@ -190,6 +193,21 @@ def _next_generation(pop: np.ndarray, fit: np.ndarray, cfg: GeneticSettings, rng
     return children[:size]
 
 
+WEIGHT = "_rows"
+
+
+def collapse_repeats(rows: DataFrame, names: Sequence[str] = FEATURES, label: str = "rating") -> DataFrame:
+    """Identical (features, label) rows as one row with their count in ``_rows``.
+
+    The mean absolute error of any model is the count-weighted mean over
+    these rows, exactly; the search scans this table once per generation, so
+    every repeat removed here is removed from every scan. The aggregate is
+    partial before its shuffle, so a row repeated very often costs one row
+    per task.
+    """
+    return rows.groupBy(*names, label).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Raise the partition count of a small table to the default parallelism.
 
@@ -212,19 +230,23 @@ def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
     ``crossover_rate``; each gene then mutates with ``mutation_rate``.
     Children replace the whole population; the winner is the fittest model of
     the last generation, scored once more (generations + 1 scans in all).
-    ``train_rows`` should be persisted or written by the caller: it is
-    scanned once per generation.
+    ``train_rows`` is collapsed to distinct rows with counts and cached for
+    the generations' scans.
     """
     cfg = settings or GeneticSettings()
     rng = np.random.default_rng(cfg.seed)
     pop = rng.random((cfg.population, cfg.genes)) * cfg.gene_range
-    direct = train_rows.rdd.getNumPartitions() * cfg.population <= DIRECT_PARTIALS_LIMIT
-    history = []
-    for _ in range(cfg.generations):
-        mae, fit = _fitness_vector(train_rows, pop, names, label, direct)
-        history.append(float(np.nanmin(mae)))
-        pop = _next_generation(pop, np.nan_to_num(fit, nan=0.0), cfg, rng)
-    mae, fit = _fitness_vector(train_rows, pop, names, label, direct)
+    rows = runtime.persisted(spread(collapse_repeats(train_rows, names, label)))
+    try:
+        direct = rows.rdd.getNumPartitions() * cfg.population <= DIRECT_PARTIALS_LIMIT
+        history = []
+        for _ in range(cfg.generations):
+            mae, fit = _fitness_vector(rows, pop, names, label, direct)
+            history.append(float(np.nanmin(mae)))
+            pop = _next_generation(pop, np.nan_to_num(fit, nan=0.0), cfg, rng)
+        mae, fit = _fitness_vector(rows, pop, names, label, direct)
+    finally:
+        rows.unpersist()
     best = int(np.nanargmin(mae))
     model = LinearModel.of(pop[best, :-1], pop[best, -1])
     return GeneticResult(model, float(mae[best]), float(fit[best]), cfg.generations, cfg.generations + 1, history)

@@ -50,8 +50,7 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
                        *[c.alias(n) for n, c in zip(FEATURES, scaled, strict=True)])
     linear_models = []
     if "genetic" in families:
-        train = runtime.persisted(genetic.spread(rows.where(F.col("split") == "train").select(*FEATURES, "rating")))
-        cached.append(train)
+        train = rows.where(F.col("split") == "train").select(*FEATURES, "rating")
         cfg = genetic_settings or genetic.GeneticSettings(gene_range=GENE_RANGE[kind])
         t0 = time.time()
         result = genetic.genetic_fit(train, cfg)
@@ -144,14 +143,10 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def genetic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The evolutionary search on raw training rows: 1000 candidates, 300 generations."""
-    train = runtime.persisted(genetic.spread(
-        split.training_rows(feature_table(spark, folder)).select(*FEATURES, "rating")))
-    try:
-        t0 = time.time()
-        result = genetic.genetic_fit(train, genetic.GeneticSettings(gene_range=GENE_RANGE["raw"]))
-        seconds = time.time() - t0
-    finally:
-        train.unpersist()
+    train = split.training_rows(feature_table(spark, folder)).select(*FEATURES, "rating")
+    t0 = time.time()
+    result = genetic.genetic_fit(train, genetic.GeneticSettings(gene_range=GENE_RANGE["raw"]))
+    seconds = time.time() - t0
     return spark.createDataFrame(
         [("raw", list(result.model.weights), result.model.bias, result.mae, result.fitness,
           result.generations, result.scans, seconds)],

@@ -132,7 +132,8 @@ def test_linear_model_roundtrip():
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(*[st.floats(-1e3, 1e3, allow_nan=False) for _ in range(5)]), min_size=2, max_size=25))
+@given(st.lists(st.tuples(*[st.integers(-10**6, 10**6).map(lambda v: v / 100) for _ in range(5)]),
+                min_size=2, max_size=25))
 def test_scaling_laws(spark, values):
     rows = [("u", "a", *v, 3.0) for v in values]
     schema = "reviewer_id string, asin string, " + ", ".join(f"{c} double" for c in FEATURES) + ", rating double"

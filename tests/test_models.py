@@ -24,6 +24,8 @@ def test_seeded_search_repeats_and_genes_stay_in_range(train):
     genes = [*a.model.weights, a.model.bias]
     assert all(0.0 <= g < 10.0 for g in genes)
     assert a.scans == 5
+    plain = genetic.fitness_of_population(train, [(0, list(a.model.weights), a.model.bias)]).collect()[0]
+    assert a.mae == pytest.approx(plain["mae"], rel=1e-9)
 
 
 def test_fitness_scan_matches_numpy(train):
