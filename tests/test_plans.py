@@ -31,3 +31,9 @@ def test_price_filter_is_pushed_to_the_scan(spark, sf001):
 def test_report_is_one_aggregate(spark, sf001):
     plan = _plan(metrics.evaluation_report(tables.predictions(spark, sf001)))
     assert plan.count("HashAggregate") == 2
+
+
+def test_feature_joins_salt_hot_keys(spark, sf001):
+    plan = _plan(feat.prepare_features(tables.reviews(spark, sf001), tables.products(spark, sf001)))
+    assert "xxhash64" in plan and "explode(" in plan
+    assert plan.count("BroadcastExchange") >= 2
