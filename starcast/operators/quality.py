@@ -148,13 +148,15 @@ def five_core_pairs(reviews: DataFrame, k: int = 5, max_rounds: int | None = Non
 
     The state is one row per distinct pair with its row count, so a reviewer's
     or product's degree is a sum over pairs. Each round keeps pairs whose
-    reviewer and product both still have at least ``k`` rows, and is written
-    to the shared folder to cut the lineage; rounds stop when nothing
-    changes. The result is the unique largest k-core (possibly empty). A
+    reviewer and product both still have at least ``k`` rows, and is
+    checkpointed (written to the shared checkpoint folder) to cut the lineage;
+    with ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the
+    rounds that are no longer referenced. Rounds stop when nothing changes.
+    The result is the unique largest k-core (possibly empty). A
     ``max_rounds`` limit raises instead of returning an unfinished core.
     """
-    pairs = runtime.materialize(
-        _keyed(reviews).groupBy("_rid", "_aid").agg(F.count(F.lit(1)).alias("n")), "core_pairs")
+    runtime.shared_dir(reviews.sparkSession)
+    pairs = _keyed(reviews).groupBy("_rid", "_aid").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     size = pairs.count()
     rounds = 0
     while True:
@@ -163,8 +165,7 @@ def five_core_pairs(reviews: DataFrame, k: int = 5, max_rounds: int | None = Non
         rounds += 1
         good_u = pairs.groupBy("_rid").agg(F.sum("n").alias("d")).where(F.col("d") >= k).select("_rid")
         good_i = pairs.groupBy("_aid").agg(F.sum("n").alias("d")).where(F.col("d") >= k).select("_aid")
-        nxt = runtime.materialize(pairs.join(good_u, "_rid", "left_semi").join(good_i, "_aid", "left_semi"),
-                                  "core_pairs")
+        nxt = pairs.join(good_u, "_rid", "left_semi").join(good_i, "_aid", "left_semi").checkpoint(eager=True)
         new_size = nxt.count()
         pairs = nxt
         if new_size == size:

@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
