@@ -51,7 +51,8 @@ def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     text), ``accepted`` and ``reason``.
     """
     m = F.from_json(F.col(line_col), "map<string,string>")
-    df = lines.withColumn("_m", F.when(F.ltrim(F.col(line_col)).startswith("{"), m))
+    one_object = F.ltrim(F.col(line_col)).startswith("{") & F.rtrim(F.col(line_col)).endswith("}")
+    df = lines.withColumn("_m", F.when(one_object, m))
     raw = {name: F.col("_m").getItem(key) for name, key in REVIEW_KEYS.items()}
     helpful = F.from_json(raw["helpful"], "array<bigint>")
     helpful_ok = raw["helpful"].isNull() | (

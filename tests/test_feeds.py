@@ -79,6 +79,7 @@ REVIEW_LINES = [
     ("", False),
     ('[{"reviewerID":"U5"}]', False),
     ('{"reviewerID":"U6","extra":{"a":1},"helpful":[0,0,1]}', True),
+    ('{"reviewerID":"U7"} trailing words', False),
 ]
 
 
