@@ -227,3 +227,20 @@ def test_json_files_round_trip_to_the_same_features(spark, sf001):
     got = feeds.features_from_json_files(spark, f"{base}/reviews", f"{base}/products")
     want = feat.prepare_features(reviews, products)
     assert approx_equal(rows_of(got), rows_of(want))
+
+
+def test_fail_fast_reader_on_the_clean_part_of_the_feed(spark, sf001):
+    lines = tables.review_lines(spark, sf001)
+    kept = [r for r in lines.collect() if python_accepts(r["line"])]
+    clean = lines.where(F.col("line_no").isin([r["line_no"] for r in kept]))
+    got = {r["line_no"]: r for r in review_feed.read_review_lines(clean).collect()}
+    assert len(got) == len(kept)
+    for r in kept:
+        obj = json.loads(r["line"])
+        row = got[r["line_no"]]
+        assert row["reviewer_id"] == (obj.get("reviewerID") or "")
+        assert row["overall"] == float(obj.get("overall") or 0.0)
+        helpful = obj.get("helpful") or [0, 0]
+        assert (row["helpful_votes"], row["total_votes"]) == (helpful[0], helpful[1])
+        assert row["review_text"] == (obj.get("reviewText") or "")
+        assert row["unix_review_time"] == int(float(obj.get("unixReviewTime") or 0))
