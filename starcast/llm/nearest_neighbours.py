@@ -129,7 +129,7 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 5, recall: floa
     probes = fit_probes(np.stack(sample["vector"]), k, recall) if len(sample) > 1 else MOST_PROBES
 
     def dealt(part: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return part.select("id", "vector", "size", F.pmod(F.xxhash64("id"), F.lit(count)).alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+        return part.select("id", "vector", "size", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     keys = ["size", "block", "query_block"]
     index = dealt(rows, "block", blocks, "query_block", query_blocks)
