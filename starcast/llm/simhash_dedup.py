@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.batches import bound_batches
 from starcast.llm.components import connected_components
 from starcast.runtime import materialize
 
@@ -64,6 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
 
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, bits long")
 
