@@ -152,9 +152,10 @@ def near_groups(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = batch.column(0).to_numpy().view(np.uint64)
-            for shard, own in _route(tree, points, max_bits):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), shard, np.int32)), pa.array(own.view(np.int64))], ["shard", "bits"])
+            if batch.num_rows:
+                shard, own = zip(*_route(tree, batch.column(0).to_numpy().view(np.uint64), max_bits))
+                shards = np.repeat(np.array(shard, np.int32), [len(o) for o in own])
+                yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(np.concatenate(own).view(np.int64))], ["shard", "bits"])
 
     def search(table: pa.Table) -> pa.Table:
         found = list(near_links(table["bits"].to_numpy().view(np.uint64), max_bits))
