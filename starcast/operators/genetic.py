@@ -31,8 +31,6 @@ from starcast.operators.linear import LinearModel
 
 MAE_FLOOR = 1e-12
 BLOCK_ROWS = 1024
-# Partial rows (partitions x population) the driver adds itself; above this a shuffle adds them.
-DIRECT_PARTIALS_LIMIT = 256_000
 
 PARTIAL_SCHEMA = "model_id bigint, abs_err_sum double, n bigint"
 
@@ -134,6 +132,8 @@ class GeneticSettings:
     gene_range: float = 1.0
     seed: int = 42
     genes: int = len(FEATURES) + 1
+    partitions: int | None = None
+    """Partitions of the cached training rows; the cluster's default parallelism unless given."""
 
 
 @dataclass
@@ -146,21 +146,14 @@ class GeneticResult:
     history: list[float] = field(default_factory=list)
 
 
-def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str], label: str,
-                    direct: bool) -> tuple[np.ndarray, np.ndarray]:
-    """MAE and fitness of every row of ``population`` (genes: five weights, then the bias), one scan.
-
-    With ``direct`` the per-partition partial sums come back as one Arrow table
-    and are added on the driver; otherwise a ``groupBy`` adds them first.
-    """
+def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str], label: str) -> tuple[np.ndarray, np.ndarray]:
+    """MAE and fitness of every row of ``population`` (genes: five weights, then the bias), one scan."""
     k = len(population)
     ids = np.arange(k, dtype=np.int64)
     run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label, WEIGHT)
     partials = rows.select(*names, label, WEIGHT).mapInArrow(run, PARTIAL_SCHEMA)
-    if not direct:
-        partials = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("abs_err_sum"),
-                                                    F.sum("n").alias("n"))
-    got = partials.toArrow()
+    sums = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("abs_err_sum"), F.sum("n").alias("n"))
+    got = sums.toArrow()
     if got.num_rows == 0:
         raise ValueError("genetic search needs at least one training row")
     model = got.column("model_id").to_numpy()
@@ -208,17 +201,6 @@ def collapse_repeats(rows: DataFrame, names: Sequence[str] = FEATURES, label: st
     return rows.groupBy(*names, label).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Raise the partition count of a small table to the default parallelism.
-
-    The fitness scan is CPU-bound (a block matrix product per batch), so a
-    small training table spread over too few partitions leaves cores idle.
-    Large tables already have more partitions and are returned as they are.
-    """
-    target = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
-
-
 def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
                 names: Sequence[str] = FEATURES, label: str = "rating") -> GeneticResult:
     """Fit a least-absolute-error linear model by evolutionary search.
@@ -236,15 +218,15 @@ def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
     cfg = settings or GeneticSettings()
     rng = np.random.default_rng(cfg.seed)
     pop = rng.random((cfg.population, cfg.genes)) * cfg.gene_range
-    rows = runtime.persisted(spread(collapse_repeats(train_rows, names, label)))
+    partitions = cfg.partitions or train_rows.sparkSession.sparkContext.defaultParallelism
+    rows = runtime.persisted(collapse_repeats(train_rows, names, label).repartition(partitions))
     try:
-        direct = rows.rdd.getNumPartitions() * cfg.population <= DIRECT_PARTIALS_LIMIT
         history = []
         for _ in range(cfg.generations):
-            mae, fit = _fitness_vector(rows, pop, names, label, direct)
+            mae, fit = _fitness_vector(rows, pop, names, label)
             history.append(float(np.nanmin(mae)))
             pop = _next_generation(pop, np.nan_to_num(fit, nan=0.0), cfg, rng)
-        mae, fit = _fitness_vector(rows, pop, names, label, direct)
+        mae, fit = _fitness_vector(rows, pop, names, label)
     finally:
         rows.unpersist()
     best = int(np.nanargmin(mae))

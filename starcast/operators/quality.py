@@ -200,15 +200,15 @@ WHERE (coalesce(reviewer_id, ''), coalesce(asin, '')) IN
 """
 
 
-def approx_item_reviewer_counts(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL reviewers per product (HyperLogLog++, relative sd ``rsd``)."""
+def approx_item_reviewer_counts(reviews: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL reviewers per product (HyperLogLog sketch of ``2 ** lg_size`` cells, small for small groups)."""
     return reviews.groupBy(F.coalesce("asin", F.lit("")).alias("asin")).agg(
-        F.approx_count_distinct("reviewer_id", rsd).cast("bigint").alias("reviewers_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("reviewer_id", F.lit(lg_size))), F.lit(0)).cast("bigint").alias("reviewers_estimate")
     )
 
 
-def approx_user_item_counts(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL products per reviewer (HyperLogLog++, relative sd ``rsd``)."""
+def approx_user_item_counts(reviews: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL products per reviewer (HyperLogLog sketch of ``2 ** lg_size`` cells, small for small groups)."""
     return reviews.groupBy(F.coalesce("reviewer_id", F.lit("")).alias("reviewer_id")).agg(
-        F.approx_count_distinct("asin", rsd).cast("bigint").alias("products_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("asin", F.lit(lg_size))), F.lit(0)).cast("bigint").alias("products_estimate")
     )

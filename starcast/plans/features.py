@@ -14,26 +14,15 @@ def _triples(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.rating_triples(tables.reviews(spark, folder))
 
 
-_BUILT: dict[tuple[str, str], str] = {}
-
-
-def feature_table(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the feature table and write it to the shared folder; return the written table.
 
     Writing cuts the lineage for the jobs that scan the features many times
     (statistics then scaling, fits, reports) and keeps the result safe from
-    executor loss. Within one Spark application the table of a folder is
-    built once and reused by later jobs; pass ``rebuild=True`` after the
-    input tables change.
+    executor loss. Every call reads the input tables as they are now.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if not rebuild and key in _BUILT:
-        return spark.read.parquet(_BUILT[key])
     plan = feat.prepare_features(tables.reviews(spark, folder), tables.products(spark, folder))
-    path = runtime.new_table_path(spark, "features")
-    table = runtime.write_table(plan, path)
-    _BUILT[key] = path
-    return table
+    return runtime.materialize(plan, "features")
 
 
 def rating_triples(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +83,7 @@ def reviews_with_user_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
-    return feature_table(spark, folder, rebuild=True)
+    return feature_table(spark, folder)
 
 
 def feature_range_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ gets a scratch folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     if ctx_dir:
         return ctx_dir.rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(HDFS, S3, ...) so that written tables survive executor loss"

@@ -5,7 +5,7 @@ value as its JSON text), which makes key presence, quoted numbers and the
 shape of ``helpful`` checkable with column expressions. A line is accepted
 when it is one JSON object, a present non-null ``helpful`` is an array of at
 least two integers, and a present non-null ``overall`` or ``unixReviewTime``
-is a number or text holding one. Keys other than the nine review keys are
+is a number or text holding one, and helpful votes fit an integer. Keys other than the nine review keys are
 ignored. Everything stays JVM-side; there is no per-row Python.
 """
 
@@ -34,12 +34,16 @@ REJECT_OVERALL = "bad_overall"
 REJECT_TIME = "bad_unix_review_time"
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+"""Text that holds a number; casts alone would also take NaN, Infinity and type suffixes."""
+
+
 def _number(raw: Column) -> Column:
-    return raw.try_cast("double")
+    return F.when(raw.rlike(NUMBER), raw.try_cast("double"))
 
 
 def _whole_number(raw: Column) -> Column:
-    return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
+    return F.when(raw.rlike(NUMBER), F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint")))
 
 
 def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -51,12 +55,15 @@ def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     text), ``accepted`` and ``reason``.
     """
     m = F.from_json(F.col(line_col), "map<string,string>")
-    one_object = F.ltrim(F.col(line_col)).startswith("{") & F.rtrim(F.col(line_col)).endswith("}")
+    # Read as the only element of an array, a line shows text after its object, which a plain read ignores.
+    element = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    one_object = F.col(line_col).rlike(r"^\s*\{") & element.isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
     df = lines.withColumn("_m", F.when(one_object, m))
+    listed = F.schema_of_variant(F.try_variant_get(element, "$[0].helpful", "variant")).startswith("ARRAY")
     raw = {name: F.col("_m").getItem(key) for name, key in REVIEW_KEYS.items()}
     helpful = F.from_json(raw["helpful"], "array<bigint>")
     helpful_ok = raw["helpful"].isNull() | (
-        helpful.isNotNull() & (F.size(helpful) >= 2) & F.forall(helpful, lambda v: v.isNotNull())
+        listed & helpful.isNotNull() & (F.size(helpful) >= 2) & F.forall(helpful, lambda v: v.try_cast("int").isNotNull())
     )
     overall_ok = raw["overall"].isNull() | _number(raw["overall"]).isNotNull()
     time_ok = raw["unix_review_time"].isNull() | _whole_number(raw["unix_review_time"]).isNotNull()
@@ -70,7 +77,7 @@ def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return df.select(
         "*",
         *fields,
-        helpful.cast("array<int>").alias("helpful"),
+        F.transform(helpful, lambda v: v.try_cast("int")).alias("helpful"),
         _number(raw["overall"]).alias("overall"),
         _whole_number(raw["unix_review_time"]).alias("unix_review_time"),
         reason.alias("reason"),
@@ -125,8 +132,8 @@ def read_review_lines(lines: DataFrame) -> DataFrame:
 
 def late_review_lines(parsed: DataFrame, max_lag_seconds: int = 7 * 86400) -> DataFrame:
     """Accepted lines that arrive more than ``max_lag_seconds`` after their review time."""
-    review_micros = F.col("unix_review_time") * F.lit(1_000_000)
-    lag_micros = F.unix_micros(F.col("received_at")) - review_micros
+    # As doubles: a time given in microseconds lies far in the future and must not overflow.
+    lag_micros = F.unix_micros(F.col("received_at")) - F.col("unix_review_time") * F.lit(1e6)
     return parsed.where(F.col("accepted") & F.col("unix_review_time").isNotNull()).where(
         lag_micros > F.lit(max_lag_seconds * 1_000_000)
     ).select(

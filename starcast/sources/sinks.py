@@ -22,14 +22,16 @@ _CSV_COMMON = {
     "header": "false",
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 # A NULL is written as an unquoted empty field and an empty string as "".
 # Reading with any other null marker keeps the two apart: the parser reads an
-# unquoted empty field as NULL and "" as the empty string.
+# unquoted empty field as NULL and "" as the empty string. The marker holds NUL
+# characters, so that no id equals it.
 _CSV_WRITE = {**_CSV_COMMON, "nullValue": "", "emptyValue": '""'}
-_CSV_READ = {**_CSV_COMMON, "multiLine": "true", "nullValue": "\\N"}
+_CSV_READ = {**_CSV_COMMON, "multiLine": "true", "nullValue": "\0null\0"}
 
 
 def write_features(features: DataFrame, path: str) -> None:

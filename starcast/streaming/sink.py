@@ -48,10 +48,11 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence
 def stream_path(path: str) -> str:
     """A streaming source path for a table stored as a file or a folder.
 
-    File sources need a folder or a glob; the glob also matches a table that
-    is a single file, and for a folder it picks up every new file inside.
+    File sources need a folder or a glob. The last letter as a character class
+    makes a glob that matches just this name, whether file or folder.
     """
-    return path.rstrip("/") + "*"
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 class StreamRun:
