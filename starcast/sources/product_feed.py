@@ -6,10 +6,9 @@ empty or truncated lines, arrays and a key given twice are not. A null
 price, price text that is not a number (such as ``"$3"``) and a null or
 numeric ``asin`` make a line invalid; a bad line never fails the job.
 
-Parsing stays in the JVM: two regular-expression rewrites turn the accepted
-loose syntax into what Spark's JSON reader takes (bare-word values are
-quoted, a trailing comma is dropped), ``from_json`` reads the line into a
-string map, and key shape checks are regular expressions on the line.
+Parsing stays in the JVM: a line is cut into quoted strings and the text between them.
+Strings get double quotes, bare words outside them are quoted, a trailing comma is dropped,
+and Spark's variant reader takes the result, which rejects keys given twice in one object.
 """
 
 from __future__ import annotations
@@ -17,53 +16,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
+from starcast.sources.review_feed import NUMBER
 
-_KEY = r"""[{,]\s*['"]?([A-Za-z_][A-Za-z0-9_]*)['"]?\s*:"""
-_BARE_VALUE = r"""([{,]\s*['"]?[A-Za-z_][A-Za-z0-9_]*['"]?\s*:\s*)(?!(?:true|false|null)\b)([A-Za-z_][A-Za-z0-9_]*)(\s*[,}])"""
-_TRAILING_COMMA = r""",\s*}\s*$"""
+_PIECES = r"""\"(?:[^\"\\]|\\.)*\"|'(?:[^'\\]|\\.)*'|[^\"']+|[\"']"""
+_BARE_WORD = r"""(?<![\w.+-])(?!(?:true|false|null)\b)([A-Za-z_]\w*)"""
 
 
-def _text_value(line: Column, key: str) -> Column:
-    """True when ``key``'s value starts with a quote, i.e. is a JSON string."""
-    return line.rlike(r"""[{,]\s*['"]?""" + key + r"""['"]?\s*:\s*['"]""")
+def _strict_piece(piece: Column) -> Column:
+    inner = F.substring(piece, F.lit(2), F.length(piece) - 2)
+    double = F.concat(F.lit('"'), F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), r'(?<!\\)"', r'\\"'), F.lit('"'))
+    return (
+        F.when(piece.startswith('"'), piece)
+        .when(piece.startswith("'") & (F.length(piece) > 1), double)
+        .otherwise(F.regexp_replace(piece, _BARE_WORD, '"$1"'))
+    )
 
 
 def normalize(line: Column) -> Column:
-    """Rewrite the loose syntax into JSON that Spark's lenient reader accepts."""
-    quoted = F.regexp_replace(line, _BARE_VALUE, '$1"$2"$3')
-    return F.regexp_replace(quoted, _TRAILING_COMMA, "}")
+    """Rewrite the loose syntax into strict JSON; quoted text keeps its content."""
+    strict = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_PIECES), F.lit(0)), _strict_piece), "")
+    return F.regexp_replace(strict, r",\s*}\s*$", "}")
 
 
 def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``asin``, ``price``, ``title`` and ``is_valid`` to every feed line."""
-    line = F.col(line_col)
-    norm = normalize(line)
-    m = F.when(F.ltrim(line).startswith("{"), F.from_json(norm, "map<string,string>", JSON_OPTIONS))
-    keys = F.regexp_extract_all(norm, F.lit(_KEY), 1)
-    has_asin = F.map_contains_key(F.col("_m"), "asin")
-    has_price = F.map_contains_key(F.col("_m"), "price")
-    raw_asin = F.col("_m").getItem("asin")
-    raw_price = F.col("_m").getItem("price")
-    price = raw_price.try_cast("double")
-    valid = (
-        F.col("_m").isNotNull()
-        & (F.size(F.col("_keys")) == F.size(F.array_distinct(F.col("_keys"))))
-        & (~has_asin | (raw_asin.isNotNull() & _text_value(F.col("_norm"), "asin")))
-        & (~has_price | price.isNotNull())
-    )
-    parsed = (
-        lines.withColumn("_norm", norm)
-        .withColumn("_m", m)
-        .withColumn("_keys", keys)
-        .withColumn("is_valid", F.coalesce(valid, F.lit(False)))
-    )
-    return parsed.select(
+    listed = F.try_parse_json(F.concat(F.lit("["), normalize(F.col(line_col)), F.lit("]")))
+    read = lines.withColumn("_v", listed)
+    one_object = F.schema_of_variant(F.try_variant_get("_v", "$[0]", "variant")).startswith("OBJECT") & F.try_variant_get("_v", "$[1]", "variant").isNull()
+    field = {name: F.try_variant_get("_v", f"$[0].{name}", "variant") for name in ("asin", "price", "title")}
+    text = {name: F.try_variant_get("_v", f"$[0].{name}", "string") for name in field}
+    is_text = {name: F.schema_of_variant(value) == "STRING" for name, value in field.items()}
+    price = F.when(text["price"].rlike(NUMBER), text["price"].try_cast("double"))
+    valid = one_object & (field["asin"].isNull() | is_text["asin"]) & (field["price"].isNull() | price.isNotNull())
+    return read.withColumn("is_valid", F.coalesce(valid, F.lit(False))).select(
         "*",
-        F.when(F.col("is_valid"), F.coalesce(raw_asin, F.lit(""))).alias("asin"),
+        F.when(F.col("is_valid"), F.coalesce(text["asin"], F.lit(""))).alias("asin"),
         F.when(F.col("is_valid"), price).alias("price"),
-        F.when(F.col("is_valid") & _text_value(line, "title"), F.col("_m").getItem("title")).alias("title"),
-    )
+        F.when(F.col("is_valid") & is_text["title"], text["title"]).alias("title"),
+    ).drop("_v")
 
 
 def read_product_lines(lines: DataFrame) -> DataFrame:

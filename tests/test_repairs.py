@@ -6,7 +6,7 @@ import pytest
 
 from starcast.operators import quality, tree
 from starcast.plans.features import feature_table
-from starcast.sources import review_feed, sinks
+from starcast.sources import product_feed, review_feed, sinks
 from starcast.streaming.sink import stream_path
 
 LINES = {
@@ -37,6 +37,32 @@ def test_review_lines_are_one_object_with_real_numbers(spark):
     assert review_feed.late_review_lines(parsed).count() == 0
 
 
+PRODUCTS = {
+    '{"asin":"A","title":"Phone Case, Color: Black, Size: L","price":3}': ("A", 3.0, True),
+    '{"asin":"A","x":{"k":1},"y":{"k":2}}': ("A", None, True),
+    '{"asin":"A","x":{"k":1,"k":2}}': (None, None, False),
+    '{"asin":"A","x":[one, two]}': ("A", None, True),
+    '\t{"asin":"A"}': ("A", None, True),
+    '{"asin":"A"} trailing': (None, None, False),
+    '{"asin":"A","price":"NaN"}': (None, None, False),
+    '{"asin":"A","price":"3d"}': (None, None, False),
+    '{"asin":"A","price":"3.5"}': ("A", 3.5, True),
+    '{"asin":"A","price":null}': (None, None, False),
+    '{"asin":null}': (None, None, False),
+    '{"asin":7}': (None, None, False),
+    "{'asin': 'B\\'s \"x\"', price: 1e2, 'new': True,}": ("B's \"x\"", 100.0, True),
+    '{"asin":"A"': (None, None, False),
+    "[1]": (None, None, False),
+    "": (None, None, False),
+}
+
+
+def test_product_lines_take_loose_syntax_outside_strings(spark):
+    lines = spark.createDataFrame([(i, text) for i, text in enumerate(PRODUCTS)], "line_no long, line string")
+    found = {r.line: (r.asin, r.price, r.is_valid) for r in product_feed.parse(lines).collect()}
+    assert found == PRODUCTS
+
+
 def test_feature_files_keep_every_id(spark, tmp_path):
     ids = ["a\rb", "a\r\nb", "a\nb", 'a;"b"', "\\N", "", None, " x "]
     rows = spark.createDataFrame([(i, f"U{n}", *[float(n)] * 6) for n, i in enumerate(ids)], sinks.FEATURE_FILE_SCHEMA)
