@@ -86,7 +86,7 @@ def star_metric_sums(rows: DataFrame, names: Sequence[str], models: Sequence[tup
     mark a model without usable coefficients, whose rows are all unscored.
     """
     ids = np.array([m[0] for m in models], dtype=np.int64)
-    w = np.array([list(m[1]) for m in models], dtype=np.float64)
+    w = np.array([list(m[1]) for m in models], dtype=np.float64).reshape(len(ids), len(names))
     b = np.array([m[2] for m in models], dtype=np.float64)
     partials = rows.select(*names, label, group).mapInArrow(_kernel(ids, w, b, names, label, group), SUMS_SCHEMA)
     sums = [F.sum(c).alias(c) for c in ("n", "n_unscored", "n_out_of_range", "abs_sum", "sq_sum", *_BIN_SUMS)]

@@ -16,10 +16,10 @@ and include the row's own rating: the label leaks into features 2, 3 and 5,
 so in-sample and held-out scores are both optimistic. Nothing is
 deduplicated; a product listed twice with a price doubles its rows.
 
-Plan shape: two large shuffles (review rows by reviewer, then by product),
-each preceded by partial aggregation for the aggregate branch; the product
-and reviewer tables are joined back, never windowed, so adaptive execution
-can split a hot key's partition.
+Plan shape: the reviews are scanned twice, for the reviewer totals and for the
+one join with them. Its narrow result is written, so that the product
+aggregate and the last join read it instead of joining again; the totals are
+written too, since the joins and their lists of hot keys both need them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast import FEATURES
+from starcast import FEATURES, runtime
 from starcast.operators import ratings, skew
 
 FEATURE_COLUMNS = ("reviewer_id", "asin", *FEATURES, "rating")
@@ -67,9 +67,9 @@ SELECT asin, price FROM products WHERE price IS NOT NULL AND price <> -1.0
 
 def priced_review_count(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row: review rows whose product has a usable price (a listing twice counts once)."""
-    triples = ratings.rating_triples(reviews)
+    counts = ratings.rating_triples(reviews).groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
     priced = priced_products(products).select("asin")
-    return triples.join(priced, "asin", "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(priced, "asin", "left_semi").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 PRICED_REVIEW_COUNT_SQL = """
@@ -78,21 +78,23 @@ WHERE coalesce(asin, '') IN (SELECT asin FROM products WHERE price IS NOT NULL A
 """
 
 
-def _rated_with_totals(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    triples = ratings.rating_triples(reviews)
-    totals = ratings.user_rating_totals(triples)
-    users = ratings.user_bias_coefficient(totals)
-    return ratings.rated_reviews(triples, users, ratings.hot_reviewers(totals)), totals
+def written_totals(reviews: DataFrame) -> DataFrame:
+    """The reviewer totals as a written table."""
+    return runtime.materialize(ratings.user_rating_totals(ratings.rating_triples(reviews)), "reviewer-totals")
 
 
-def _rated(reviews: DataFrame) -> DataFrame:
-    return _rated_with_totals(reviews)[0]
+def rated(reviews: DataFrame, totals: DataFrame) -> DataFrame:
+    """Review rows with their reviewer's mean and harshness-corrected rating, from the reviewer totals."""
+    users = ratings.user_bias_coefficient(totals)
+    return ratings.rated_reviews(ratings.rating_triples(reviews), users, ratings.hot_reviewers(totals))
 
 
-def item_features(reviews: DataFrame, products: DataFrame, rated: DataFrame | None = None) -> DataFrame:
+def item_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Features 1-4 for every priced listing whose product has reviews."""
-    rated = _rated(reviews) if rated is None else rated
-    items = ratings.item_rating_stats(rated)
+    return _with_prices(ratings.item_rating_stats(rated(reviews, written_totals(reviews))), products)
+
+
+def _with_prices(items: DataFrame, products: DataFrame) -> DataFrame:
     return items.join(priced_products(products), "asin", "inner").select(
         "asin", "item_review_count", "item_mean_rating", "item_adjusted_rating", "price"
     )
@@ -106,10 +108,9 @@ FROM i JOIN priced p USING (asin)
 
 def reviews_with_user_mean(reviews: DataFrame) -> DataFrame:
     """Each review row with its reviewer's mean rating (all rows of the reviewer)."""
-    triples = ratings.rating_triples(reviews)
-    totals = ratings.user_rating_totals(triples)
+    totals = written_totals(reviews)
     means = ratings.user_mean_rating(totals)
-    joined = skew.salted_join(triples, means, "reviewer_id", ratings.hot_reviewers(totals), spread=["asin", "rating"])
+    joined = skew.salted_join(ratings.rating_triples(reviews), means, "reviewer_id", ratings.hot_reviewers(totals), spread=["asin", "rating"])
     return joined.select("reviewer_id", "asin", "rating", "user_mean_rating")
 
 
@@ -122,16 +123,17 @@ FROM r JOIN (SELECT reviewer_id, avg(rating) AS user_mean_rating FROM r GROUP BY
 
 
 def prepare_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The lazy feature-table plan from review rows and product listings.
+    """The feature table from review rows and product listings.
 
     The final join brings product features to every review row; rows of
     products holding a large share of all reviews are salted over several
     join tasks (the hot products come from the product aggregate itself).
     """
-    rated, totals = _rated_with_totals(reviews)
-    items = item_features(reviews, products, rated=rated)
+    totals = written_totals(reviews)
+    rows = runtime.materialize(rated(reviews, totals), "rated-reviews")
+    items = runtime.materialize(ratings.item_rating_stats(rows), "product-ratings")
     hot = skew.hot_keys(items, "asin", "item_review_count", totals.agg(F.sum("n")).scalar())
-    joined = skew.salted_join(rated, items, "asin", hot.distinct(), spread=["reviewer_id", "rating"])
+    joined = skew.salted_join(rows, _with_prices(items, products), "asin", hot, spread=["reviewer_id", "rating"])
     return joined.select(*FEATURE_COLUMNS)
 
 

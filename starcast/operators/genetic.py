@@ -4,11 +4,9 @@ Scoring a population of linear models is the hot loop of the genetic search:
 every generation needs the mean absolute error of every candidate over all
 training rows. One Spark job does it: ``mapInArrow`` multiplies blocks of
 rows by the candidate matrix (NumPy inside the task) and emits one partial
-sum per candidate and partition; a ``groupBy`` adds the partials, or, during
-the search, the driver adds them itself while ``candidates x partitions``
-stays under a fixed bound. The rows never leave their partition, and the
-candidate matrix travels with the task (its size is the population size, a
-parameter, not the data).
+sum per candidate and partition; a ``groupBy`` adds the partials. The rows
+never leave their partition, and the candidate matrix travels with the task:
+the population of a search, or one block of a table of candidates.
 
 The search itself keeps the population on the driver: it is model
 parameters (population x 6 numbers), never data.
@@ -16,8 +14,9 @@ parameters (population x 6 numbers), never data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +30,17 @@ from starcast.operators.linear import LinearModel
 
 MAE_FLOOR = 1e-12
 BLOCK_ROWS = 1024
+BLOCK_MODELS = 4096
+"""Candidates of a table that one scan scores."""
+Candidate = tuple[int, Sequence[float], float]
+"""Model id, weights and bias."""
 
 PARTIAL_SCHEMA = "model_id bigint, abs_err_sum double, n bigint"
 
 
 def _population_arrays(models: Sequence[tuple[int, Sequence[float], float]]):
     ids = np.array([m[0] for m in models], dtype=np.int64)
-    w = np.array([list(m[1]) for m in models], dtype=np.float64)
+    w = np.array([list(m[1]) for m in models], dtype=np.float64).reshape(len(ids), -1 if len(ids) else len(FEATURES))
     b = np.array([m[2] for m in models], dtype=np.float64)
     return ids, w, b
 
@@ -89,14 +92,25 @@ def fitness_of_population(rows: DataFrame, models: Sequence[tuple[int, Sequence[
     )
 
 
-def collect_models(models: DataFrame) -> list[tuple[int, list[float], float]]:
-    """Bring a candidate table (model_id, weights, bias) to the driver, ordered by id."""
-    rows = models.select("model_id", "weights", "bias").orderBy("model_id").collect()
-    return [(int(r["model_id"]), [float(v) for v in r["weights"]], float(r["bias"])) for r in rows]
+def score_in_blocks(models: DataFrame, score: Callable[[list[Candidate]], DataFrame], name: str,
+                    block_models: int = BLOCK_MODELS) -> DataFrame:
+    """What ``score`` returns for each block of a candidate table (model_id, weights, bias), as one written table.
 
-
-def population_fitness(train_rows: DataFrame, models: DataFrame) -> DataFrame:
-    return fitness_of_population(train_rows, collect_models(models))
+    Only one block at a time is on the driver and in the tasks, however many candidates there are.
+    """
+    path = runtime.new_table_path(models.sparkSession, name)
+    rows = models.select("model_id", "weights", "bias").orderBy("model_id").toLocalIterator()
+    candidates = ((int(r["model_id"]), [float(v) for v in r["weights"]], float(r["bias"])) for r in rows)
+    block = list(islice(candidates, block_models))
+    while True:  # an empty table still gives an empty result
+        score(block).write.mode("append").parquet(path)
+        block = list(islice(candidates, block_models))
+        if not block:
+            return models.sparkSession.read.parquet(path)
+
+
+def population_fitness(train_rows: DataFrame, models: DataFrame, block_models: int = BLOCK_MODELS) -> DataFrame:
+    return score_in_blocks(models, lambda block: fitness_of_population(train_rows, block), "fitness", block_models)
 
 
 def best_candidate(fitness: DataFrame, models: DataFrame) -> DataFrame:

@@ -212,3 +212,39 @@ def approx_user_item_counts(reviews: DataFrame, lg_size: int = 14) -> DataFrame:
     return reviews.groupBy(F.coalesce("reviewer_id", F.lit("")).alias("reviewer_id")).agg(
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("asin", F.lit(lg_size))), F.lit(0)).cast("bigint").alias("products_estimate")
     )
+
+
+def helpfulness_report(reviews: DataFrame) -> DataFrame:
+    """Per product the share of helpful votes, and mean ratings of its reviews with and without votes."""
+    helpful, total = F.get("helpful", F.lit(0)), F.get("helpful", F.lit(1))
+    rows = reviews.select(
+        F.coalesce("asin", F.lit("")).alias("asin"), F.coalesce("overall", F.lit(0.0)).alias("rating"), helpful.alias("helpful"),
+        total.alias("total"), F.coalesce(helpful.isNotNull() & (total > 0), F.lit(False)).alias("voted"),
+    )
+    voted = F.col("voted")
+    sums = rows.groupBy("asin").agg(
+        F.count_if(voted).alias("n_with_votes"),
+        F.count_if(~voted).alias("n_without_votes"),
+        F.coalesce(F.sum(F.when(voted, F.col("helpful"))), F.lit(0)).alias("helpful_votes"),
+        F.coalesce(F.sum(F.when(voted, F.col("total"))), F.lit(0)).alias("total_votes"),
+        F.avg(F.when(voted, F.col("rating"))).alias("mean_rating_with_votes"),
+        F.avg(F.when(~voted, F.col("rating"))).alias("mean_rating_without_votes"),
+    )
+    return sums.select(
+        "asin", "n_with_votes", "n_without_votes", "helpful_votes", "total_votes",
+        F.try_divide("helpful_votes", "total_votes").alias("helpful_share"), "mean_rating_with_votes", "mean_rating_without_votes",
+        (F.col("mean_rating_with_votes") - F.col("mean_rating_without_votes")).alias("rating_difference"),
+    )
+
+
+HELPFULNESS_REPORT_SQL = """
+WITH r AS (SELECT coalesce(asin, '') AS asin, coalesce(overall, 0.0) AS rating, helpful[1] AS h, helpful[2] AS t,
+                  coalesce(helpful[1] IS NOT NULL AND helpful[2] > 0, false) AS voted FROM reviews),
+s AS (SELECT asin, count(*) FILTER (voted) AS n_with_votes, count(*) FILTER (NOT voted) AS n_without_votes,
+             coalesce(sum(h) FILTER (voted), 0) AS helpful_votes, coalesce(sum(t) FILTER (voted), 0) AS total_votes,
+             avg(rating) FILTER (voted) AS with_votes, avg(rating) FILTER (NOT voted) AS without_votes
+      FROM r GROUP BY asin)
+SELECT asin, n_with_votes, n_without_votes, helpful_votes, total_votes, helpful_votes / nullif(total_votes, 0) AS helpful_share,
+       with_votes, without_votes, with_votes - without_votes AS rating_difference
+FROM s
+"""

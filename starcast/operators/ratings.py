@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from starcast.operators import skew
 
 
-def rating_triples(reviews: DataFrame) -> DataFrame:
-    """(reviewer_id, asin, rating) per review row with defaults applied."""
+def rating_triples(reviews: DataFrame, *more: str) -> DataFrame:
+    """(reviewer_id, asin, rating) per review row with defaults applied, and the columns ``more`` as they are."""
     return reviews.select(
         F.coalesce(F.col("reviewer_id"), F.lit("")).alias("reviewer_id"),
         F.coalesce(F.col("asin"), F.lit("")).alias("asin"),
         F.coalesce(F.col("overall"), F.lit(0.0)).cast("double").alias("rating"),
+        *more,
     )
 
 
@@ -134,11 +135,6 @@ def rated_reviews(triples: DataFrame, users: DataFrame, hot_users: DataFrame | N
     )
 
 
-def adjusted_ratings(triples: DataFrame, users: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
-    """(reviewer_id, asin, rating, adjusted_rating) per review row; not clamped."""
-    return rated_reviews(triples, users, hot_users).select("reviewer_id", "asin", "rating", "adjusted_rating")
-
-
 ADJUSTED_RATINGS_SQL = """
 WITH r AS (SELECT coalesce(reviewer_id, '') AS reviewer_id, coalesce(asin, '') AS asin,
                   coalesce(overall, 0.0) AS rating FROM reviews),

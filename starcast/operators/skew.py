@@ -4,10 +4,12 @@ A key holding a large share of all rows (one product with a third of all
 reviews) would otherwise put that share into one join task. A key is hot
 when its row count is above ``hot_share`` of all rows, so there are at most
 ``1 / hot_share`` hot keys: that bound is what makes broadcasting the hot-key
-list safe at any data size. Rows of hot keys on the large side get one of
-``buckets`` salts from a hash of other columns (deterministic, so a retried
-task sees the same salts); the small side's rows of hot keys are copied once
-per salt. The join on (key, salt) returns exactly the rows of the plain join.
+list safe at any data size. A hot key gets one salt for each ``hot_share`` of
+rows that it holds, at most ``2 / hot_share`` salts over all keys, so no salt
+holds much more than that share. A hash of other columns picks a row's salt
+(deterministic, so a retried task sees the same salts); the small side's rows
+of hot keys are copied once per salt. The join on (key, salt) returns exactly
+the rows of the plain join.
 """
 
 from __future__ import annotations
@@ -18,24 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
-BUCKETS = 64
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, total: Column, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys whose count exceeds ``hot_share`` of ``total`` (at most 1 / hot_share keys)."""
-    return counts.where(F.col(count_col) > total * F.lit(hot_share)).select(key, F.lit(True).alias("_hot"))
+    """``(key, _salts)`` for keys whose count exceeds ``hot_share`` of ``total`` (at most 1 / hot_share keys)."""
+    share = F.col(count_col) / total
+    return counts.where(share > F.lit(hot_share)).select(key, F.ceil(share / F.lit(hot_share)).cast("int").alias("_salts"))
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spread: Sequence[str],
-                buckets: int = BUCKETS) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``key`` with hot keys spread over ``buckets`` tasks.
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spread: Sequence[str]) -> DataFrame:
+    """Inner join of ``big`` and ``small`` on ``key`` with hot keys spread over several tasks.
 
     ``hot`` holds the hot keys (see :func:`hot_keys`); ``spread`` names columns
     of ``big`` whose hash picks a row's salt.
     """
     hot_list = F.broadcast(hot)
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets))).otherwise(F.lit(0))
-    big_s = big.join(hot_list, key, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_s = small.join(hot_list, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    salt = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_salts")), F.lit(0))
+    big_s = big.join(hot_list, key, "left").withColumn("_salt", salt.cast("int")).drop("_salts")
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
+    small_s = small.join(hot_list, key, "left").withColumn("_salt", F.explode(copies)).drop("_salts")
     return big_s.join(small_s, [key, "_salt"], "inner").drop("_salt")

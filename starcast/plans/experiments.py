@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 
 from starcast import FEATURES, runtime
 from starcast.operators import batch_scoring, genetic, metrics, ridge, scaling, split, tree
+from starcast.plans import feeds
 from starcast.plans.features import feature_table
 
-REPORT_KEYS = ("scaling", "model_family", "model_id", "iterations", "step_size", "max_depth", "depth", "num_nodes",
+REPORT_KEYS = ("scaling", "model_family", "model_id", "iterations_cap", "iterations", "step_size", "max_depth", "depth", "num_nodes",
                "split")
 
 GENE_RANGE = {"raw": 1.0, "mean": 10.0, "zscore": 10.0}
@@ -44,6 +46,7 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
           genetic_settings: genetic.GeneticSettings | None = None) -> tuple[DataFrame, list]:
     """Fit and score every model of one scaling; returns (report, cached frames to release)."""
     cached = []
+    settings = genetic_settings or genetic.GeneticSettings()
     base = split.with_split(features)
     scaled = _columns(stats, kind)
     rows = base.select("reviewer_id", "asin", "split", "rating",
@@ -51,10 +54,10 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
     linear_models = []
     if "genetic" in families:
         train = rows.where(F.col("split") == "train").select(*FEATURES, "rating")
-        cfg = genetic_settings or genetic.GeneticSettings(gene_range=GENE_RANGE[kind])
+        cfg = replace(settings, gene_range=GENE_RANGE[kind])
         t0 = time.time()
         result = genetic.genetic_fit(train, cfg)
-        tags = {"model_family": "genetic", "model_id": f"{kind}-genetic", "iterations": cfg.generations,
+        tags = {"model_family": "genetic", "model_id": f"{kind}-genetic", "iterations_cap": None, "iterations": cfg.generations,
                 "step_size": None, "max_depth": None, "fit_seconds": time.time() - t0}
         linear_models.append((tags, result.model))
     if "ridge" in families:
@@ -64,11 +67,11 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
         per_fit = (time.time() - t0) / len(cells)
         for cap, step, fit in cells:
             tags = {"model_family": "ridge", "model_id": f"{kind}-ridge-cap{cap}-step{step}",
-                    "iterations": fit.iterations, "step_size": float(step), "max_depth": None, "fit_seconds": per_fit}
+                    "iterations_cap": cap, "iterations": fit.iterations, "step_size": float(step), "max_depth": None, "fit_seconds": per_fit}
             linear_models.append((tags, fit.model))
     spark = features.sparkSession
     reports = []
-    tag_schema = ("model_id bigint, scaling string, model_family string, model_name string, iterations int, "
+    tag_schema = ("model_id bigint, scaling string, model_family string, model_name string, iterations_cap int, iterations int, "
                   "step_size double, max_depth int, depth int, num_nodes int, fit_seconds double")
     if linear_models:
         scored_models, tags = [], []
@@ -77,7 +80,7 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
                 scored_models.append((i, [float("nan")] * len(FEATURES), float("nan")))
             else:
                 scored_models.append((i, list(mdl.weights), mdl.bias))
-            tags.append((i, kind, t["model_family"], t["model_id"], t["iterations"], t["step_size"],
+            tags.append((i, kind, t["model_family"], t["model_id"], t["iterations_cap"], t["iterations"], t["step_size"],
                          t["max_depth"], None, None, t["fit_seconds"]))
         sums = batch_scoring.star_metric_sums(rows, FEATURES, scored_models)
         labelled = sums.join(spark.createDataFrame(tags, tag_schema), "model_id").drop("model_id") \
@@ -89,27 +92,22 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
         t0 = time.time()
         fits = tree.depth_sweep(assembled.where(F.col("split") == "train"))
         per_tree = (time.time() - t0) / len(fits)
-        parts = [
-            tree.tree_predict(assembled, fit, ["split", "rating"]).select(
-                F.lit(kind).alias("scaling"), F.lit("tree").alias("model_family"),
-                F.lit(f"{kind}-tree-depth{fit.max_depth}").alias("model_id"),
-                F.lit(None).cast("int").alias("iterations"), F.lit(None).cast("double").alias("step_size"),
-                F.lit(fit.max_depth).cast("int").alias("max_depth"), F.lit(fit.depth).cast("int").alias("depth"),
-                F.lit(fit.num_nodes).cast("int").alias("num_nodes"), F.lit(per_tree).alias("fit_seconds"),
-                "split", "rating", "prediction",
-            )
-            for fit in fits
-        ]
-        reports.append(metrics.evaluate(reduce(DataFrame.unionByName, parts), [*REPORT_KEYS, "fit_seconds"]))
+        scored = tree.score_trees(assembled, fits, ["split", "rating"]).withColumns({
+            "scaling": F.lit(kind), "model_family": F.lit("tree"),
+            "model_id": F.concat(F.lit(f"{kind}-tree-depth"), F.col("max_depth").cast("string")),
+            "iterations_cap": F.lit(None).cast("int"), "iterations": F.lit(None).cast("int"),
+            "step_size": F.lit(None).cast("double"), "fit_seconds": F.lit(per_tree),
+        })
+        reports.append(metrics.evaluate(scored, [*REPORT_KEYS, "fit_seconds"]))
     return reduce(DataFrame.unionByName, reports), cached
 
 
-def _run_phases(spark: SparkSession, folder: str, plan: dict[str, tuple], name: str) -> DataFrame:
-    features = feature_table(spark, folder)
+def _run_phases(features: DataFrame, plan: dict[str, tuple], name: str,
+                settings: genetic.GeneticSettings | None = None) -> DataFrame:
     stats = scaling.feature_statistics(features)
 
     def run(kind: str) -> DataFrame:
-        report, cached = phase(features, kind, stats, plan[kind])
+        report, cached = phase(features, kind, stats, plan[kind], settings)
         try:
             return runtime.materialize(report, f"{name}-{kind}")
         finally:
@@ -124,21 +122,38 @@ def _run_phases(spark: SparkSession, folder: str, plan: dict[str, tuple], name:
 
 
 def raw_genetic_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_phases(spark, folder, {"raw": ("genetic",)}, "raw_genetic_experiment")
+    return _run_phases(feature_table(spark, folder), {"raw": ("genetic",)}, "raw_genetic_experiment")
 
 
 def mean_normalized_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_phases(spark, folder, {"mean": ("genetic", "ridge", "tree")}, "mean_normalized_experiment")
+    return _run_phases(feature_table(spark, folder), {"mean": ("genetic", "ridge", "tree")}, "mean_normalized_experiment")
 
 
 def zscore_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_phases(spark, folder, {"zscore": ("genetic", "ridge", "tree")}, "zscore_experiment")
+    return _run_phases(feature_table(spark, folder), {"zscore": ("genetic", "ridge", "tree")}, "zscore_experiment")
 
 
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(features: DataFrame, settings: genetic.GeneticSettings | None = None) -> DataFrame:
     """51 models: genetic and trees on raw features, all three families on both scalings."""
     plan = {"raw": ("genetic", "tree"), "mean": ("genetic", "ridge", "tree"), "zscore": ("genetic", "ridge", "tree")}
-    return _run_phases(spark, folder, plan, "model_comparison")
+    return _run_phases(features, plan, "model_comparison", settings)
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return compare_models(feature_table(spark, folder))
+
+
+def model_comparison_from_lines(spark: SparkSession, folder: str, settings: genetic.GeneticSettings | None = None) -> DataFrame:
+    """The model comparison from the two raw feeds; settings that a model family lacks are 0."""
+    report = compare_models(feeds.prepare_features_from_lines(spark, folder), settings)
+    cells = [F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (("iterations_cap", "int"), ("step_size", "double"), ("max_depth", "int"))]
+    return report.select("scaling", "model_family", *cells, "split", *metrics.REPORT_METRICS)
+
+
+def model_comparison_from_files(spark: SparkSession, reviews_path: str, products_path: str, fail_fast: bool = True,
+                                settings: genetic.GeneticSettings | None = None) -> DataFrame:
+    """The model comparison straight from a review file and a product file of JSON lines."""
+    return compare_models(feeds.features_from_json_files(spark, reviews_path, products_path, fail_fast), settings)
 
 
 def genetic_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast import runtime
 from starcast.operators import features as feat
-from starcast.operators import ratings, scaling, split
+from starcast.operators import history, ratings, scaling, split
 from starcast.sources import tables
 
 
@@ -46,9 +46,8 @@ def user_bias_coefficient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    triples = _triples(spark, folder)
-    totals = ratings.user_rating_totals(triples)
-    return ratings.adjusted_ratings(triples, ratings.user_bias_coefficient(totals), ratings.hot_reviewers(totals))
+    reviews = tables.reviews(spark, folder)
+    return feat.rated(reviews, feat.written_totals(reviews)).drop("user_mean_rating")
 
 
 def item_review_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +59,8 @@ def item_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_adjusted_rating(spark: SparkSession, folder: str) -> DataFrame:
-    triples = _triples(spark, folder)
-    totals = ratings.user_rating_totals(triples)
-    users = ratings.user_bias_coefficient(totals)
-    return ratings.item_adjusted_rating(ratings.rated_reviews(triples, users, ratings.hot_reviewers(totals)))
+    reviews = tables.reviews(spark, folder)
+    return ratings.item_adjusted_rating(feat.rated(reviews, feat.written_totals(reviews)))
 
 
 def priced_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +132,14 @@ def write_global_mean(spark: SparkSession, folder: str) -> DataFrame:
 def feature_label_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each feature moves with the star rating, over the training rows."""
     return scaling.feature_label_correlation(split.training_rows(feature_table(spark, folder)))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table without label leakage: each review sees earlier reviews only."""
+    plan = history.point_in_time_features(tables.reviews(spark, folder), tables.products(spark, folder))
+    return runtime.materialize(plan, "point-in-time-features")
+
+
+def backtest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's ratings predicted by a ridge model of all earlier years."""
+    return runtime.materialize(history.backtest_report(point_in_time_features(spark, folder)), "backtest-report")

@@ -26,8 +26,7 @@ def population_fitness(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
     models = tables.candidate_models(spark, folder)
-    fitness = runtime.materialize(genetic.population_fitness(_training_rows(spark, folder), models), "fitness")
-    return genetic.best_candidate(fitness, models)
+    return genetic.best_candidate(genetic.population_fitness(_training_rows(spark, folder), models), models)
 
 
 def candidate_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,8 +35,10 @@ def candidate_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
-    models = genetic.collect_models(tables.candidate_models(spark, folder))
-    return genetic.candidate_star_metrics(split.with_split(feature_table(spark, folder)), models)
+    rows = split.with_split(feature_table(spark, folder))
+    return genetic.score_in_blocks(
+        tables.candidate_models(spark, folder), lambda block: genetic.candidate_star_metrics(rows, block), "candidate-report"
+    )
 
 
 def bias_corrected_baseline_report(spark: SparkSession, folder: str) -> DataFrame:

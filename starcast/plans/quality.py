@@ -30,3 +30,7 @@ def approx_item_reviewer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_user_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_user_item_counts(tables.reviews(spark, folder))
+
+
+def helpfulness_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.helpfulness_report(tables.reviews(spark, folder))

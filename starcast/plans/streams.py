@@ -38,16 +38,22 @@ def streaming_user_bias(spark: SparkSession, folder: str, base: str | None = Non
     return ratings.read_user_bias(spark, run.output())
 
 
+def streaming_five_core_screen(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    run = sinks.StreamRun(spark, "five_core_screen", base)
+    ratings.ingest(ratings.id_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint())
+    return ratings.read_five_core_screen(spark, run.output())
+
+
 def streaming_review_ingest(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "review_ingest", base)
     feed.run_ingest(spark, tables.table_path(folder, "review_lines"), run)
-    return feed.read_ingested(spark, run).drop("line_hash")
+    return feed.read_ingested(spark, run)
 
 
 def streaming_feature_refresh(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "feature_refresh", base)
-    refresh = feed.FeatureRefresh(run, tables.reviews(spark, folder), tables.products(spark, folder))
-    feed.run_ingest(spark, tables.table_path(folder, "review_lines"), run, after=refresh)
+    feed.run_ingest(spark, tables.table_path(folder, "review_lines"), run)
+    feed.refresh_features(spark, run, tables.reviews(spark, folder), tables.products(spark, folder))
     return feed.read_current_features(spark, run)
 
 

@@ -1,22 +1,18 @@
-"""Streaming ingestion of the raw review feed, a live feature table and a model monitor.
+"""Streaming ingestion of the raw review feed, a current feature table and a model monitor.
 
-Ingestion runs two queries over the feed, each with its own checkpoint:
+One stateless query parses and validates every line, as the batch reader does, and writes
+per micro-batch the accepted rows with the SHA-256 of their text to an append-only
+``accepted`` table and the rejected lines with their reason to a ``quarantine`` table.
 
-1. a stateless query parses and validates every line (as the batch reader
-   does) and writes, per micro-batch, the accepted rows with the SHA-256 of
-   their text to an append-only ``accepted`` table and the rejected lines
-   with their reason to a ``quarantine`` table;
-2. a stateful query keeps, per distinct accepted line text, only the
-   smallest line number seen (hash and number: a few dozen bytes per line).
-
-The ingested table is the join of the two: for each text, the accepted row
-with its first line number. A redelivered line therefore yields one row
-however the deliveries fall into batches, and the state never holds review
-text. Late reviews are kept like any other.
+The first delivery of each text is picked when the table is read. A redelivered line
+therefore yields one row however the deliveries fall into batches, and the query keeps no
+state but its progress. Late reviews are kept like any other.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +34,8 @@ def lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(sinks.stream_path(path))
 
 
-def hashed(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("line_hash", F.sha2(F.col("line"), 256))
-
-
-def first_line_numbers(parsed: DataFrame) -> DataFrame:
-    """Per distinct accepted line text, the smallest line number (a stateful aggregate)."""
-    return hashed(parsed).where(F.col("accepted")).groupBy("line_hash").agg(F.min("line_no").alias("line_no"))
-
-
 class VerdictSink:
-    """``foreachBatch`` writer of the stateless query: accepted rows and quarantined lines per batch."""
+    """``foreachBatch`` writer: accepted rows and quarantined lines per batch."""
 
     def __init__(self, run: sinks.StreamRun):
         self.accepted = sinks.ChangelogSink(run.output("accepted"))
@@ -64,48 +51,35 @@ class VerdictSink:
             batch.unpersist()
 
 
-def run_ingest(spark: SparkSession, lines_path: str, run: sinks.StreamRun, after=None,
-               max_files_per_trigger: int | None = None) -> None:
-    """Drain the feed through both queries: verdicts first, then first line numbers."""
-    parsed = hashed(review_feed.parse(lines_stream(spark, lines_path, max_files_per_trigger)))
-    sinks.run_to_end(parsed, VerdictSink(run), run.checkpoint("verdicts"), "append")
+def run_ingest(spark: SparkSession, lines_path: str, run: sinks.StreamRun, max_files_per_trigger: int | None = None) -> None:
+    """Drain the feed into the accepted and quarantine tables."""
     parsed = review_feed.parse(lines_stream(spark, lines_path, max_files_per_trigger))
-    sinks.run_to_end(first_line_numbers(parsed), sinks.ChangelogSink(run.output("first_lines"), after),
-                     run.checkpoint("first_lines"), "update")
+    sinks.run_to_end(parsed.withColumn("line_hash", F.sha2("line", 256)), VerdictSink(run), run.checkpoint(), "append")
 
 
-def read_ingested(spark: SparkSession, run: sinks.StreamRun, up_to_batch: int | None = None) -> DataFrame:
+def read_ingested(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
     """One row per distinct accepted line text: the row of its first delivery."""
-    firsts = sinks.latest(spark, run.output("first_lines"), ["line_hash"], ["line_no"], up_to_batch)
-    accepted = spark.read.parquet(run.output("accepted")).drop("batch_id")
-    return firsts.join(accepted, ["line_hash", "line_no"], "inner").select("line_hash", *INGESTED_COLUMNS)
+    accepted = spark.read.parquet(run.output("accepted"))
+    first = accepted.groupBy("line_hash").agg(F.min("line_no").alias("line_no"))
+    return accepted.join(first, ["line_hash", "line_no"], "left_semi").select(*INGESTED_COLUMNS)
 
 
-class FeatureRefresh:
-    """``after`` hook of the ingest sink: rebuild and write the feature table for the batch.
+def refresh_features(spark: SparkSession, run: sinks.StreamRun, reviews: DataFrame, products: DataFrame) -> None:
+    """Write the feature table of the stored reviews and everything ingested so far as a new version.
 
-    Features depend on global and per-reviewer means that every new review
-    can move, so each refresh recomputes the feature plan over the stored
-    reviews plus everything ingested so far, and writes it as version
-    ``batch_id=N``; a replayed batch rewrites its own version.
+    Every new review moves the global mean and with it all adjusted values, so the table is
+    built whole, once per run and not per micro-batch. A run that stopped before this step
+    is made up for by the next one.
     """
-
-    def __init__(self, run: sinks.StreamRun, reviews: DataFrame, products: DataFrame):
-        self.run = run
-        self.reviews = reviews.select(*REVIEW_COLUMNS)
-        self.products = products
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ingested = read_ingested(spark, self.run, up_to_batch=batch_id).select(*REVIEW_COLUMNS)
-        plan = feat.prepare_features(self.reviews.unionByName(ingested), self.products)
-        plan.write.mode("overwrite").parquet(f"{self.run.output('features')}/batch_id={batch_id}")
+    ingested = read_ingested(spark, run).select(*REVIEW_COLUMNS)
+    plan = feat.prepare_features(reviews.select(*REVIEW_COLUMNS).unionByName(ingested), products)
+    plan.write.parquet(f"{run.output('features')}/version={time.time_ns()}")
 
 
 def read_current_features(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
     versions = spark.read.parquet(run.output("features"))
-    last = versions.agg(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == last).select("reviewer_id", "asin", *FEATURES, "rating")
+    last = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == last).select("reviewer_id", "asin", *FEATURES, "rating")
 
 
 PREDICTIONS_SCHEMA = (

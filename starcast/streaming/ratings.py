@@ -49,6 +49,12 @@ def user_totals(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
 
 
+def id_totals(reviews: DataFrame) -> DataFrame:
+    """Review rows of every reviewer and every product, in one aggregate."""
+    ids = [F.struct(F.lit(kind).alias("kind"), F.coalesce(c, F.lit("")).alias("id")) for kind, c in (("reviewer", "reviewer_id"), ("product", "asin"))]
+    return reviews.select(F.explode(F.array(*ids)).alias("_id")).select("_id.*").groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def ingest(stream_totals: DataFrame, out: str, checkpoint: str) -> None:
     """Run an update-mode aggregate into a changelog until the input is drained."""
     sinks.run_to_end(stream_totals, sinks.ChangelogSink(out), checkpoint, "update")
@@ -70,3 +76,8 @@ def read_user_bias(spark: SparkSession, out: str) -> DataFrame:
     mu = t.agg(F.try_divide(F.sum("rating_sum"), F.sum("n"))).scalar()
     mean = F.col("rating_sum") / F.col("n")
     return t.select("reviewer_id", mean.alias("user_mean_rating"), F.try_divide(mu, mean).alias("coefficient"))
+
+
+def read_five_core_screen(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
+    """Each id's review count and whether it still falls short of the 5-core."""
+    return sinks.latest(spark, out, ["kind", "id"], ["n_rows"]).withColumn("under_5", F.col("n_rows") < k)

@@ -27,3 +27,9 @@ FROM u, g
 STREAMING_MODEL_MONITOR_SQL = (
     "SELECT model_id, split, n, n_unscored, mad, rmse, accuracy_pct FROM (" + EVALUATION_REPORT_SQL + ")"
 )
+
+STREAMING_FIVE_CORE_SCREEN_SQL = """
+SELECT 'reviewer' AS kind, coalesce(reviewer_id, '') AS id, count(*) AS n_rows, count(*) < 5 AS under_5 FROM reviews GROUP BY 2
+UNION ALL
+SELECT 'product', coalesce(asin, ''), count(*), count(*) < 5 FROM reviews GROUP BY 2
+"""

@@ -35,13 +35,9 @@ class ChangelogSink:
             self.after(batch, batch_id)
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
-           up_to_batch: int | None = None) -> DataFrame:
-    """One row per key: the values written by the highest batch id (optionally up to a batch)."""
-    table = spark.read.parquet(path)
-    if up_to_batch is not None:
-        table = table.where(F.col("batch_id") <= up_to_batch)
-    picked = table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key: the values written by the highest batch id."""
+    picked = spark.read.parquet(path).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 

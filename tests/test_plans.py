@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from starcast import runtime
 from starcast.operators import features as feat
-from starcast.operators import metrics
+from starcast.operators import metrics, skew
 from starcast.sources import tables
 
 
@@ -11,16 +17,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_plan_stays_in_the_jvm(spark, sf001):
-    plan = _plan(feat.prepare_features(tables.reviews(spark, sf001), tables.products(spark, sf001)))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "review_text" not in plan.split("ReadSchema")[1] if "ReadSchema" in plan else True
+@pytest.fixture
+def feature_plans(spark, sf001, monkeypatch):
+    """Physical plans of every table that the feature job writes and of its result, without automatic broadcasts."""
+    plans, write, setting = [], runtime.materialize, "spark.sql.autoBroadcastJoinThreshold"
+
+    def record(df, name):
+        plans.append(_plan(df))
+        return write(df, name)
 
+    monkeypatch.setattr(runtime, "materialize", record)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    plans.append(_plan(feat.prepare_features(tables.reviews(spark, sf001), tables.products(spark, sf001))))
+    yield plans
+    spark.conf.set(setting, before)
 
-def test_scans_read_only_needed_columns(spark, sf001):
-    plan = _plan(feat.prepare_features(tables.reviews(spark, sf001), tables.products(spark, sf001)))
-    for schema in [p.split("]")[0] for p in plan.split("ReadSchema: ")[1:]]:
-        assert "review_text" not in schema and "reviewer_name" not in schema
+
+def test_feature_plans_scan_reviews_twice_and_join_reviewers_once(feature_plans):
+    text = "\n".join(feature_plans)
+    assert "EvalPython" not in text and "MapInArrow" not in text
+    scans = re.findall(r"FileScan parquet \[([^\]]*overall[^\]]*)\]", text)
+    assert len(scans) == 2 and not any("review_text" in columns or "reviewer_name" in columns for columns in scans)
+    assert len(re.findall(r"SortMergeJoin \[reviewer_id", text)) == 1
 
 
 def test_price_filter_is_pushed_to_the_scan(spark, sf001):
@@ -33,7 +52,14 @@ def test_report_is_one_aggregate(spark, sf001):
     assert plan.count("HashAggregate") == 2
 
 
-def test_feature_joins_salt_hot_keys(spark, sf001):
-    plan = _plan(feat.prepare_features(tables.reviews(spark, sf001), tables.products(spark, sf001)))
-    assert "xxhash64" in plan and "explode(" in plan
-    assert plan.count("BroadcastExchange") >= 2
+def test_feature_joins_salt_hot_keys(feature_plans):
+    assert sum("xxhash64" in plan and "explode(" in plan for plan in feature_plans) == 2
+
+
+def test_hot_keys_get_salts_by_their_share(spark):
+    big = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', cast(id AS string)) AS k", "id AS v")
+    small = big.groupBy("k").count()
+    hot = skew.hot_keys(small, "k", "count", small.agg(F.sum("count")).scalar(), hot_share=0.01)
+    assert [tuple(r) for r in hot.collect()] == [("hot", 34)]
+    joined = skew.salted_join(big, small, "k", hot, spread=["v"])
+    assert sorted(joined.collect()) == sorted(big.join(small, "k").collect())

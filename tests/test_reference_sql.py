@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from starcast.operators import features as feat
-from starcast.operators import metrics, quality, ratings, reference_sql, scaling, split
+from starcast.operators import history, metrics, quality, ratings, reference_sql, scaling, split
 from starcast.plans import features as F
 from starcast.plans import models as M
 from starcast.plans import quality as Q
@@ -44,6 +44,9 @@ CASES = {
     "assemble_features": (F.assemble_features, scaling.ASSEMBLE_FEATURES_SQL),
     "train_validation_split": (F.train_validation_split, split.TRAIN_VALIDATION_SPLIT_SQL),
     "feature_label_correlation": (F.feature_label_correlation, scaling.FEATURE_LABEL_CORRELATION_SQL),
+    "point_in_time_features": (F.point_in_time_features, history.POINT_IN_TIME_FEATURES_SQL),
+    "helpfulness_report": (Q.helpfulness_report, quality.HELPFULNESS_REPORT_SQL),
+    "streaming_five_core_screen": (S.streaming_five_core_screen, stream_sql.STREAMING_FIVE_CORE_SCREEN_SQL),
     "write_features": (F.write_features, sink_sql.WRITE_FEATURES_SQL),
     "write_global_mean": (F.write_global_mean, sink_sql.WRITE_GLOBAL_MEAN_SQL),
     "linear_predict": (M.linear_predict, reference_sql.LINEAR_PREDICT_SQL),
@@ -91,7 +94,7 @@ ODD_CASES = [
     "feature_range_stats", "zscore_normalize", "train_validation_split", "bias_corrected_baseline_report",
     "evaluation_report", "error_distribution", "review_quality_report", "repeated_review_keys", "five_core_check",
     "five_core_extract", "write_features", "streaming_user_bias", "quarantine_review_lines", "append_review_lines",
-    "streaming_review_ingest",
+    "streaming_review_ingest", "point_in_time_features", "helpfulness_report", "streaming_five_core_screen",
 ]
 
 

@@ -71,10 +71,10 @@ def test_ingest_keeps_first_copy_and_matches_batch_features(spark, sf001):
     parts = _write_parts(lines, f"{scratch}/parts", 2)
     landing = f"{scratch}/landing"
     run = sinks.StreamRun(spark, "ingest", f"{scratch}/run")
-    refresh = feed.FeatureRefresh(run, tables.reviews(spark, sf001), tables.products(spark, sf001))
     for p in parts:
         spark.read.parquet(p).write.mode("append").parquet(landing)
-        feed.run_ingest(spark, landing, run, after=refresh, max_files_per_trigger=1)
+        feed.run_ingest(spark, landing, run, max_files_per_trigger=1)
+        feed.refresh_features(spark, run, tables.reviews(spark, sf001), tables.products(spark, sf001))
     ingested = feed.read_ingested(spark, run)
     parsed = review_feed.parse(lines).where("accepted")
     firsts = parsed.groupBy("line").agg(F.min("line_no").alias("line_no"))
