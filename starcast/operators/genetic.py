@@ -215,6 +215,28 @@ def collapse_repeats(rows: DataFrame, names: Sequence[str] = FEATURES, label: st
     return rows.groupBy(*names, label).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 
+def _evolve(train_rows: DataFrame, pop: np.ndarray, breed: Callable[[int, np.ndarray, np.ndarray], np.ndarray], generations: int,
+            partitions: int | None, names: Sequence[str], label: str) -> GeneticResult:
+    """Replace ``pop`` ``generations`` times by ``breed(generation, population, fitness)``; the last generation's fittest wins.
+
+    ``train_rows`` is collapsed to distinct rows with counts and cached for the generations' scans.
+    """
+    partitions = partitions or train_rows.sparkSession.sparkContext.defaultParallelism
+    rows = runtime.persisted(collapse_repeats(train_rows, names, label).repartition(partitions))
+    try:
+        history = []
+        for generation in range(generations):
+            mae, fit = _fitness_vector(rows, pop, names, label)
+            history.append(float(np.nanmin(mae)))
+            pop = breed(generation, pop, np.nan_to_num(fit, nan=0.0))
+        mae, fit = _fitness_vector(rows, pop, names, label)
+    finally:
+        rows.unpersist()
+    best = int(np.nanargmin(mae))
+    model = LinearModel.of(pop[best, :-1], pop[best, -1])
+    return GeneticResult(model, float(mae[best]), float(fit[best]), generations, generations + 1, history)
+
+
 def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
                 names: Sequence[str] = FEATURES, label: str = "rating") -> GeneticResult:
     """Fit a least-absolute-error linear model by evolutionary search.
@@ -226,23 +248,54 @@ def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
     ``crossover_rate``; each gene then mutates with ``mutation_rate``.
     Children replace the whole population; the winner is the fittest model of
     the last generation, scored once more (generations + 1 scans in all).
-    ``train_rows`` is collapsed to distinct rows with counts and cached for
-    the generations' scans.
     """
     cfg = settings or GeneticSettings()
     rng = np.random.default_rng(cfg.seed)
-    pop = rng.random((cfg.population, cfg.genes)) * cfg.gene_range
-    partitions = cfg.partitions or train_rows.sparkSession.sparkContext.defaultParallelism
-    rows = runtime.persisted(collapse_repeats(train_rows, names, label).repartition(partitions))
-    try:
-        history = []
-        for _ in range(cfg.generations):
-            mae, fit = _fitness_vector(rows, pop, names, label)
-            history.append(float(np.nanmin(mae)))
-            pop = _next_generation(pop, np.nan_to_num(fit, nan=0.0), cfg, rng)
-        mae, fit = _fitness_vector(rows, pop, names, label)
-    finally:
-        rows.unpersist()
-    best = int(np.nanargmin(mae))
-    model = LinearModel.of(pop[best, :-1], pop[best, -1])
-    return GeneticResult(model, float(mae[best]), float(fit[best]), cfg.generations, cfg.generations + 1, history)
+    start = rng.random((cfg.population, cfg.genes)) * cfg.gene_range
+    return _evolve(train_rows, start, lambda _, pop, fit: _next_generation(pop, fit, cfg, rng), cfg.generations,
+                   cfg.partitions, names, label)
+
+
+@dataclass(frozen=True)
+class RecordedSearch:
+    """The first population of a search and every random number that it draws, for a gene range of 1."""
+
+    start: np.ndarray
+    """Genes by candidate: five weights, then the bias."""
+    parent_draw: np.ndarray
+    """By generation and child: the share of the total fitness at which its parent stands."""
+    swap_from: np.ndarray
+    """By generation and child: the gene from which on it swaps with its neighbour; the number of genes swaps none."""
+    new_genes: np.ndarray
+    """By generation, child and gene: the value of a mutated gene, -1 where it stays."""
+
+    def breed(self, generation: int, pop: np.ndarray, fit: np.ndarray, gene_range: float) -> np.ndarray:
+        size, genes = pop.shape
+        reached = np.cumsum(fit)
+        picks = np.searchsorted(reached, self.parent_draw[generation] * reached[-1], side="left")
+        children = pop[np.minimum(picks, size - 1)]
+        neighbours = children[np.minimum(np.arange(size) ^ 1, size - 1)]
+        children = np.where(np.arange(genes) >= self.swap_from[generation][:, None], neighbours, children)
+        new = self.new_genes[generation]
+        return np.where(new == -1, children, new * gene_range)
+
+
+def recorded_search(candidates: DataFrame, draws: DataFrame) -> RecordedSearch:
+    """Read a search from its candidates (model_id, weights, bias) and its draws, one row per generation and child.
+
+    Both hold model parameters, as many as the search has candidates and generations, whatever the size of the data.
+    """
+    genes = candidates.orderBy("model_id").select(F.concat("weights", F.array("bias")).alias("genes")).toArrow()["genes"]
+    start = np.array(genes.to_pylist(), dtype=np.float64)
+    drawn = draws.orderBy("generation", "child").select("parent_draw", "swap_from", "new_genes").toArrow()
+    by_child = (-1, len(start))
+    new_genes = drawn["new_genes"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return RecordedSearch(start, drawn["parent_draw"].to_numpy().reshape(by_child), drawn["swap_from"].to_numpy().reshape(by_child),
+                          new_genes.reshape(*by_child, start.shape[1]))
+
+
+def repeat_search(train_rows: DataFrame, search: RecordedSearch, gene_range: float = 1.0,
+                  names: Sequence[str] = FEATURES, label: str = "rating") -> GeneticResult:
+    """The search of :func:`genetic_fit` with recorded draws in place of random ones."""
+    return _evolve(train_rows, search.start * gene_range, lambda g, pop, fit: search.breed(g, pop, fit, gene_range),
+                   len(search.parent_draw), None, names, label)

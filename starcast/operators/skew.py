@@ -28,15 +28,16 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, total: Column, hot_sha
     return counts.where(share > F.lit(hot_share)).select(key, F.ceil(share / F.lit(hot_share)).cast("int").alias("_salts"))
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spread: Sequence[str]) -> DataFrame:
-    """Inner join of ``big`` and ``small`` on ``key`` with hot keys spread over several tasks.
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spread: Sequence[str],
+                how: str = "inner") -> DataFrame:
+    """Join of ``big`` and ``small`` on ``key`` with hot keys spread over several tasks.
 
     ``hot`` holds the hot keys (see :func:`hot_keys`); ``spread`` names columns
-    of ``big`` whose hash picks a row's salt.
+    of ``big`` whose hash picks a row's salt. A "left" join keeps rows of ``big`` without a match.
     """
     hot_list = F.broadcast(hot)
     salt = F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_salts")), F.lit(0))
     big_s = big.join(hot_list, key, "left").withColumn("_salt", salt.cast("int")).drop("_salts")
     copies = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
     small_s = small.join(hot_list, key, "left").withColumn("_salt", F.explode(copies)).drop("_salts")
-    return big_s.join(small_s, [key, "_salt"], "inner").drop("_salt")
+    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")

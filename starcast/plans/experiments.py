@@ -28,6 +28,7 @@ from starcast import FEATURES, runtime
 from starcast.operators import batch_scoring, genetic, metrics, ridge, scaling, split, tree
 from starcast.plans import feeds
 from starcast.plans.features import feature_table
+from starcast.sources import tables
 
 REPORT_KEYS = ("scaling", "model_family", "model_id", "iterations_cap", "iterations", "step_size", "max_depth", "depth", "num_nodes",
                "split")
@@ -43,21 +44,20 @@ def _columns(stats, kind: str):
 
 
 def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "tree"),
-          genetic_settings: genetic.GeneticSettings | None = None) -> tuple[DataFrame, list]:
-    """Fit and score every model of one scaling; returns (report, cached frames to release)."""
+          search: genetic.GeneticSettings | genetic.RecordedSearch | None = None) -> tuple[DataFrame, list]:
+    """Fit and score every model of one scaling on features with a split; returns (report, cached frames to release)."""
     cached = []
-    settings = genetic_settings or genetic.GeneticSettings()
-    base = split.with_split(features)
     scaled = _columns(stats, kind)
-    rows = base.select("reviewer_id", "asin", "split", "rating",
-                       *[c.alias(n) for n, c in zip(FEATURES, scaled, strict=True)])
+    rows = features.select("split", "rating", *[c.alias(n) for n, c in zip(FEATURES, scaled, strict=True)])
     linear_models = []
     if "genetic" in families:
         train = rows.where(F.col("split") == "train").select(*FEATURES, "rating")
-        cfg = replace(settings, gene_range=GENE_RANGE[kind])
         t0 = time.time()
-        result = genetic.genetic_fit(train, cfg)
-        tags = {"model_family": "genetic", "model_id": f"{kind}-genetic", "iterations_cap": None, "iterations": cfg.generations,
+        if isinstance(search, genetic.RecordedSearch):
+            result = genetic.repeat_search(train, search, GENE_RANGE[kind])
+        else:
+            result = genetic.genetic_fit(train, replace(search or genetic.GeneticSettings(), gene_range=GENE_RANGE[kind]))
+        tags = {"model_family": "genetic", "model_id": f"{kind}-genetic", "iterations_cap": None, "iterations": result.generations,
                 "step_size": None, "max_depth": None, "fit_seconds": time.time() - t0}
         linear_models.append((tags, result.model))
     if "ridge" in families:
@@ -103,11 +103,11 @@ def phase(features: DataFrame, kind: str, stats, families=("genetic", "ridge", "
 
 
 def _run_phases(features: DataFrame, plan: dict[str, tuple], name: str,
-                settings: genetic.GeneticSettings | None = None) -> DataFrame:
+                search: genetic.GeneticSettings | genetic.RecordedSearch | None = None) -> DataFrame:
     stats = scaling.feature_statistics(features)
 
     def run(kind: str) -> DataFrame:
-        report, cached = phase(features, kind, stats, plan[kind], settings)
+        report, cached = phase(features, kind, stats, plan[kind], search)
         try:
             return runtime.materialize(report, f"{name}-{kind}")
         finally:
@@ -122,21 +122,29 @@ def _run_phases(features: DataFrame, plan: dict[str, tuple], name: str,
 
 
 def raw_genetic_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_phases(feature_table(spark, folder), {"raw": ("genetic",)}, "raw_genetic_experiment")
+    return _run_phases(split.with_split(feature_table(spark, folder)), {"raw": ("genetic",)}, "raw_genetic_experiment")
 
 
 def mean_normalized_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_phases(feature_table(spark, folder), {"mean": ("genetic", "ridge", "tree")}, "mean_normalized_experiment")
+    return _run_phases(split.with_split(feature_table(spark, folder)), {"mean": ("genetic", "ridge", "tree")}, "mean_normalized_experiment")
 
 
 def zscore_experiment(spark: SparkSession, folder: str) -> DataFrame:
-    return _run_phases(feature_table(spark, folder), {"zscore": ("genetic", "ridge", "tree")}, "zscore_experiment")
+    return _run_phases(split.with_split(feature_table(spark, folder)), {"zscore": ("genetic", "ridge", "tree")}, "zscore_experiment")
+
+
+COMPARED = {"raw": ("genetic", "tree"), "mean": ("genetic", "ridge", "tree"), "zscore": ("genetic", "ridge", "tree")}
+"""51 models: genetic and trees on raw features, all three families on both scalings."""
 
 
 def compare_models(features: DataFrame, settings: genetic.GeneticSettings | None = None) -> DataFrame:
-    """51 models: genetic and trees on raw features, all three families on both scalings."""
-    plan = {"raw": ("genetic", "tree"), "mean": ("genetic", "ridge", "tree"), "zscore": ("genetic", "ridge", "tree")}
-    return _run_phases(features, plan, "model_comparison", settings)
+    return _run_phases(split.with_split(features), COMPARED, "model_comparison", settings)
+
+
+def _keyed_by_settings(report: DataFrame) -> DataFrame:
+    """The report with one key for every model: settings that its family lacks are 0."""
+    cells = [F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (("iterations_cap", "int"), ("step_size", "double"), ("max_depth", "int"))]
+    return report.select("scaling", "model_family", *cells, "split", *metrics.REPORT_METRICS)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,10 +152,14 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_comparison_from_lines(spark: SparkSession, folder: str, settings: genetic.GeneticSettings | None = None) -> DataFrame:
-    """The model comparison from the two raw feeds; settings that a model family lacks are 0."""
-    report = compare_models(feeds.prepare_features_from_lines(spark, folder), settings)
-    cells = [F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (("iterations_cap", "int"), ("step_size", "double"), ("max_depth", "int"))]
-    return report.select("scaling", "model_family", *cells, "split", *metrics.REPORT_METRICS)
+    """The model comparison from the two raw feeds."""
+    return _keyed_by_settings(compare_models(feeds.prepare_features_from_lines(spark, folder), settings))
+
+
+def model_comparison_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The model comparison on coarse features with a recorded genetic search, so that every run gives the same errors."""
+    search = genetic.recorded_search(tables.candidate_models(spark, folder), tables.load(spark, folder, "search_draws"))
+    return _keyed_by_settings(_run_phases(tables.load(spark, folder, "coarse_features"), COMPARED, "model_comparison_fixed", search))
 
 
 def model_comparison_from_files(spark: SparkSession, reviews_path: str, products_path: str, fail_fast: bool = True,

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators import scaling
+from starcast.plans.features import feature_table
+from starcast.plans.ridge import zscore_fit
 from starcast.sources import tables
-from starcast.streaming import feed, ratings
+from starcast.streaming import feed, ratings, scores
 from starcast.streaming import sink as sinks
 
 
@@ -57,6 +60,16 @@ def streaming_feature_refresh(spark: SparkSession, folder: str, base: str | None
     return feed.read_current_features(spark, run)
 
 
+def streaming_rating_scores(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Each arriving review's predicted stars, by the ridge model of the stored reviews."""
+    run = sinks.StreamRun(spark, "rating_scores", base)
+    features = feature_table(spark, folder)
+    stats = scaling.feature_statistics(features)
+    scorer = scores.line_scorer(tables.reviews(spark, folder), tables.products(spark, folder), stats, zscore_fit(features, stats).model)
+    feed.run_ingest(spark, tables.table_path(folder, "review_lines"), run, store=scorer)
+    return scores.read_scores(spark, run)
+
+
 def streaming_model_monitor(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "model_monitor", base)
     stream = spark.readStream.schema(feed.PREDICTIONS_SCHEMA).parquet(

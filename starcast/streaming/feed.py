@@ -12,6 +12,7 @@ state but its progress. Late reviews are kept like any other.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,34 +35,49 @@ def lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(sinks.stream_path(path))
 
 
+def ingested_rows(accepted: DataFrame) -> DataFrame:
+    """What the ingest stores of accepted lines."""
+    return accepted.select("line_hash", *INGESTED_COLUMNS)
+
+
 class VerdictSink:
-    """``foreachBatch`` writer: accepted rows and quarantined lines per batch."""
+    """``foreachBatch`` writer: what ``store`` makes of the accepted rows, and quarantined lines, per batch."""
 
-    def __init__(self, run: sinks.StreamRun):
+    def __init__(self, run: sinks.StreamRun, store: Callable[[DataFrame], DataFrame] = ingested_rows):
+        self.store = store
         self.accepted = sinks.ChangelogSink(run.output("accepted"))
         self.quarantine = sinks.ChangelogSink(run.output("quarantine"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self.accepted(batch.where(F.col("accepted")).select("line_hash", *INGESTED_COLUMNS), batch_id)
+            self.accepted(self.store(batch.where(F.col("accepted"))), batch_id)
             self.quarantine(batch.where(~F.col("accepted")).select("line_no", "received_at", "reason", "line"),
                             batch_id)
         finally:
             batch.unpersist()
 
 
-def run_ingest(spark: SparkSession, lines_path: str, run: sinks.StreamRun, max_files_per_trigger: int | None = None) -> None:
-    """Drain the feed into the accepted and quarantine tables."""
+def run_ingest(spark: SparkSession, lines_path: str, run: sinks.StreamRun, max_files_per_trigger: int | None = None,
+               store: Callable[[DataFrame], DataFrame] = ingested_rows) -> None:
+    """Drain the feed into the accepted and quarantine tables.
+
+    ``store`` turns accepted lines into the rows to write; it must keep ``line_hash`` and ``line_no``.
+    """
     parsed = review_feed.parse(lines_stream(spark, lines_path, max_files_per_trigger))
-    sinks.run_to_end(parsed.withColumn("line_hash", F.sha2("line", 256)), VerdictSink(run), run.checkpoint(), "append")
+    sinks.run_to_end(parsed.withColumn("line_hash", F.sha2("line", 256)), VerdictSink(run, store), run.checkpoint(), "append")
 
 
-def read_ingested(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
-    """One row per distinct accepted line text: the row of its first delivery."""
+def first_deliveries(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
+    """The stored rows of each distinct accepted line text's first delivery."""
     accepted = spark.read.parquet(run.output("accepted"))
     first = accepted.groupBy("line_hash").agg(F.min("line_no").alias("line_no"))
-    return accepted.join(first, ["line_hash", "line_no"], "left_semi").select(*INGESTED_COLUMNS)
+    return accepted.join(first, ["line_hash", "line_no"], "left_semi")
+
+
+def read_ingested(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
+    """One row per distinct accepted line text."""
+    return first_deliveries(spark, run).select(*INGESTED_COLUMNS)
 
 
 def refresh_features(spark: SparkSession, run: sinks.StreamRun, reviews: DataFrame, products: DataFrame) -> None:
