@@ -7,7 +7,10 @@ states are built when first met and remembered. Spellings that clean labelled te
 never taken for misspellings.
 
 A hit inside quotation marks, or next to a word that reports speech, counts as quotation and
-weighs little. A logistic model turns a text's weighted hits into a probability.
+weighs little. The densest stretch of ``STRETCH`` words speaks for the whole text, so neither do
+chance hits add up over a long text nor does clean text around an abusive passage hide it. A
+logistic model turns that stretch's weighted hits into a probability; its odds are divided by
+the number of stretches, because the more of them there are, the denser the densest is by chance.
 
 Defined cases: a NULL or empty text scores like any text without hits; without labelled rows
 the lexicon is empty and every text gets the same low score.
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +49,8 @@ MISSPELLED, QUOTED = 0.5, 0.2
 """Weights of a misspelled and of a quoted hit."""
 CONTEXT = 60
 """Characters on either side of a hit that are searched for signs of quotation."""
+STRETCH = 100
+"""Words within which hits add up."""
 CACHED_WORDS = 400_000
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -140,13 +147,27 @@ def _is_quoted(text: str, start: int, end: int) -> bool:
     return bool((OPENING.search(before) and CLOSING.search(after)) or near & REPORTING)
 
 
-def toxic_weight(text: str, lexicon: Lexicon) -> float:
-    """The summed weights of a text's hits."""
+def densest_stretch(text: str, lexicon: Lexicon) -> tuple[float, float]:
+    """The highest summed weight of hits within ``STRETCH`` words, and the log of how many such stretches the text holds."""
     text = text.lower()
-    if not any(map(lexicon.__getitem__, WORD.findall(text))):
-        return 0.0
-    hits = ((lexicon[m[0]], m) for m in WORD.finditer(text))
-    return sum(weight * (QUOTED if _is_quoted(text, m.start(), m.end()) else 1) for weight, m in hits if weight)
+    words = WORD.findall(text)
+    stretches = math.log(max(1.0, len(words) / STRETCH))
+    if not any(map(lexicon.__getitem__, words)):
+        return 0.0, stretches
+    best, near = 0.0, deque()
+    for at, m in enumerate(WORD.finditer(text)):
+        weight = lexicon[m[0]]
+        if weight:
+            near.append((at, weight * (QUOTED if _is_quoted(text, m.start(), m.end()) else 1)))
+            while near[0][0] <= at - STRETCH:
+                near.popleft()
+            best = max(best, sum(w for _, w in near))
+    return best, stretches
+
+
+def toxic_weight(text: str, lexicon: Lexicon) -> float:
+    """The summed weights of the hits in a text's densest stretch."""
+    return densest_stretch(text, lexicon)[0]
 
 
 def _contexts(texts: DataFrame) -> DataFrame:
@@ -205,10 +226,12 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
 
         words = contexts.where("toxic = 0").select("word").distinct()
         clean = frozenset(r.word for r in words.mapInArrow(near, "word string").collect())
-    weighed = _weights(texts, ToxicityModel(terms, clean, 0.0, 0.0), "toxic").select(F.col("id").cast("double").alias("label"), "weight")
+    weighed = _weights(texts, ToxicityModel(terms, clean, 0.0, 0.0), "toxic").select(F.col("id").cast("double").alias("label"), "weight", "stretches")
     # Two rows that hold at any data: a text with many hits is toxic, one without is not.
-    weighed = weighed.unionByName(docs.sparkSession.createDataFrame([(1.0, 5.0), (0.0, 0.0)], "label double, weight double"))
-    fit = LogisticRegression(regParam=0.001).fit(weighed.select("label", array_to_vector(F.array(F.log1p("weight"))).alias("features")))
+    weighed = weighed.unionByName(docs.sparkSession.createDataFrame([(1.0, 5.0, 0.0), (0.0, 0.0, 0.0)], "label double, weight double, stretches double"))
+    least, most = (Matrices.dense(1, 2, [slope, -1.0]) for slope in (0.0, math.inf))  # the number of stretches divides the odds
+    logistic = LogisticRegression(regParam=0.001, lowerBoundsOnCoefficients=least, upperBoundsOnCoefficients=most)
+    fit = logistic.fit(weighed.select("label", array_to_vector(F.array(F.log1p("weight"), "stretches")).alias("features")))
     texts.unpersist(), contexts.unpersist()
     return ToxicityModel(terms, clean, float(fit.coefficients[0]), float(fit.intercept))
 
@@ -217,28 +240,33 @@ def _weights(texts: DataFrame, model: ToxicityModel, id_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.terms, model.clean)
         for batch in batches:
-            weights = [toxic_weight(text.as_py() or "", lexicon) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["id", "weight"])
+            found = [densest_stretch(text.as_py() or "", lexicon) for text in batch.column(1)]
+            columns = [pa.array([pair[i] for pair in found], pa.float64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "weight", "stretches"])
 
     bound_batches(texts.sparkSession)
-    return texts.select(F.col(id_col).alias("id"), "text").mapInArrow(run, f"id {texts.schema[id_col].dataType.simpleString()}, weight double")
+    return texts.select(F.col(id_col).alias("id"), "text").mapInArrow(run, f"id {texts.schema[id_col].dataType.simpleString()}, weight double, stretches double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, score)`` for every row; score is the probability that the text is toxic."""
     weights = _weights(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")), model, "_id")
-    score = 1 / (1 + F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.log1p("weight"))))
+    score = 1 / (1 + F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.log1p("weight") - F.col("stretches"))))
     return weights.select(F.col("id").alias(id_col), score.alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more, all columns unchanged."""
-    least = math.expm1((math.log(threshold / (1 - threshold)) - model.intercept) / model.slope) if model.slope > 0 else math.inf
+    least = math.log(threshold / (1 - threshold)) - model.intercept
+
+    def passes(text: str, lexicon: Lexicon) -> bool:
+        weight, stretches = densest_stretch(text, lexicon)
+        return model.slope * math.log1p(weight) - stretches < least
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.terms, model.clean)
         for batch in batches:
-            yield batch.filter(pa.array([toxic_weight(text.as_py() or "", lexicon) < least for text in batch.column(text_col)], pa.bool_()))
+            yield batch.filter(pa.array([passes(text.as_py() or "", lexicon) for text in batch.column(text_col)], pa.bool_()))
 
     bound_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)

@@ -178,6 +178,12 @@ def test_toxicity_learns_terms(spark):
     scored = toxicity.score_toxicity(docs, model).join(docs, "doc_id").collect()
     assert len(scored) == 241 and all((r.score >= 0.5) == (r.toxic == 1) for r in scored)
     assert toxicity.drop_toxic(docs, model).where("toxic = 1").count() == 0
+    # Made-up long texts: one insult in every 3,000 words is chance, an abusive passage is not.
+    plenty = rng.choice(plain, 30_000).tolist()
+    scattered = [w if i % 3000 else "stinker" for i, w in enumerate(plenty)]
+    long = spark.createDataFrame([(1, " ".join(scattered)), (2, " ".join([*plenty, *["stinker", "blorpface"] * 10, *plenty]))], "doc_id long, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(long, model).collect()} == {1: False, 2: True}
+    assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [1]
 
 
 def test_neighbours_reach_the_recall_and_rank_exactly(spark):
