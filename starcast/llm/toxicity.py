@@ -3,7 +3,8 @@
 The lexicon holds whole words and word stems that labelled toxic texts use in many different
 contexts and clean ones hardly ever. It is kept as a trie. A Levenshtein automaton runs along
 the trie, so one pass over a word finds every term within the allowed number of edits; its
-states are built when first met and remembered. Spellings that clean labelled texts use are
+states are built when first met and remembered. Digits and symbols between letters count as
+letters, so that ``bl0ckhead`` is a misspelling too. Spellings that clean labelled texts use are
 never taken for misspellings.
 
 A hit inside quotation marks, or next to a word that reports speech, counts as quotation and
@@ -54,6 +55,10 @@ STRETCH = 100
 CACHED_WORDS = 400_000
 
 WORD = re.compile(r"[^\W\d_]+")
+CHAIN = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_]){1,2}[^\W\d_]+)*")
+"""Words with at most two digits or symbols between them, which may be one word in disguise."""
+PARTS = 5
+"""Parts of a chain that are read as one word at most."""
 OPENING, CLOSING = re.compile(r"[\"“„«‘][^\"“”„«»‘’]*$"), re.compile(r"^[^\"“”„«»‘’]*[\"”“»’]")
 REPORTING = {
     "said", "says", "wrote", "called", "quote", "quoted", "word", "slur", "dit", "écrit", "mot", "sagte", "schrieb", "wort", "dijo", "escribió", "palabra",
@@ -70,12 +75,12 @@ class ToxicityModel(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """Short words and all stems must match exactly."""
+    """Short words and all stems must match exactly; the whole words under a stem are terms of their own."""
     return (len(term) >= 6) + (len(term) >= 10) if term.endswith(END) else 0
 
 
 class Lexicon(dict):
-    """Weight of each word met so far: 1 for a term, less for a misspelled one, 0 for any other word."""
+    """Weight of each word met so far: 1 for a term, less for a misspelled one, 0 for any other word; a chain has the sum of its hits."""
 
     def __init__(self, terms: list[str], clean: frozenset[str]):
         super().__init__()
@@ -124,9 +129,9 @@ class Lexicon(dict):
         self.steps[state][letter] = found = self._state(moved)
         return found
 
-    def __missing__(self, word: str) -> float:
+    def _weigh(self, word: str) -> float:
         state, best = self.start, 99
-        for letter in word + END:
+        for letter in word.replace(END, "*") + END:
             after = self.steps[state].get(letter)
             state = self._step(state, letter) if after is None else after
             if not self.positions[state]:
@@ -134,7 +139,24 @@ class Lexicon(dict):
             for node, edits in self.positions[state]:
                 if edits < best and edits <= self.limit.get(node, -1):
                     best = edits
-        weight = 0.0 if best == 99 or (best and word in self.clean) else MISSPELLED if best else 1.0
+        return 0.0 if best == 99 or (best and word in self.clean) else MISSPELLED if best else 1.0
+
+    def hits(self, chain: str) -> Iterator[tuple[int, int, int, float]]:
+        """``(part, start, end, weight)`` of each hit in a chain; parts are joined only where the first alone is no hit."""
+        parts = [m.span() for m in WORD.finditer(chain)]
+        at = 0
+        while at < len(parts):
+            start, after = parts[at][0], at + 1
+            for last in range(at, min(at + PARTS, len(parts))):
+                weight = self._weigh(chain[start : parts[last][1]])
+                if weight:
+                    yield at, start, parts[last][1], weight
+                    after = last + 1
+                    break
+            at = after
+
+    def __missing__(self, word: str) -> float:
+        weight = self._weigh(word) if word.isalpha() else sum(weight for *_, weight in self.hits(word))
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = weight
@@ -148,21 +170,20 @@ def _is_quoted(text: str, start: int, end: int) -> bool:
 
 
 def densest_stretch(text: str, lexicon: Lexicon) -> tuple[float, float]:
-    """The highest summed weight of hits within ``STRETCH`` words, and the log of how many such stretches the text holds."""
+    """The highest summed weight of hits within ``STRETCH`` words, and the log of how many such stretches a text with hits holds."""
     text = text.lower()
-    words = WORD.findall(text)
-    stretches = math.log(max(1.0, len(words) / STRETCH))
-    if not any(map(lexicon.__getitem__, words)):
-        return 0.0, stretches
-    best, near = 0.0, deque()
-    for at, m in enumerate(WORD.finditer(text)):
-        weight = lexicon[m[0]]
-        if weight:
-            near.append((at, weight * (QUOTED if _is_quoted(text, m.start(), m.end()) else 1)))
-            while near[0][0] <= at - STRETCH:
-                near.popleft()
-            best = max(best, sum(w for _, w in near))
-    return best, stretches
+    if not any(map(lexicon.__getitem__, CHAIN.findall(text))):
+        return 0.0, 0.0
+    best, words, near = 0.0, 0, deque()
+    for m in CHAIN.finditer(text):
+        if lexicon[m[0]]:
+            for part, start, end, weight in lexicon.hits(m[0]):
+                near.append((words + part, weight * (QUOTED if _is_quoted(text, m.start() + start, m.start() + end) else 1)))
+                while near[0][0] <= words + part - STRETCH:
+                    near.popleft()
+                best = max(best, sum(w for _, w in near))
+        words += 1 if m[0].isalpha() else len(WORD.findall(m[0]))
+    return best, math.log(max(1.0, words / STRETCH))
 
 
 def toxic_weight(text: str, lexicon: Lexicon) -> float:
@@ -177,7 +198,7 @@ def _contexts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = WORD.findall((text.as_py() or "").lower())
-                found = {(w, xxhash.xxh3_64_intdigest(f"{a} {b}") >> 1) for a, w, b in zip(["", *words], words, [*words[1:], ""]) if len(w) >= STEM}
+                found = {(w, xxhash.xxh3_64_intdigest(f"{a} {b}") >> 1) for a, w, b in zip(["", *words], words, [*words[1:], ""])}
                 if found:
                     own, context = zip(*found)
                     yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(own)), pa.array(own), pa.array(context)], ["toxic", "word", "context"])
@@ -186,8 +207,8 @@ def _contexts(texts: DataFrame) -> DataFrame:
 
 
 def choose_terms(counts: dict[str, int]) -> list[str]:
-    """The shortest telling beginnings, each lengthened while one continuation makes up nearly all its uses."""
-    chosen = set()
+    """All telling whole words, and the shortest telling beginnings, each lengthened while one continuation makes up nearly all its uses."""
+    chosen = {term for term in counts if term.endswith(END)}
     for term in counts:
         if term[:-1] not in counts:
             following = [t for t in counts if len(t) > len(term) and t.startswith(term)]
@@ -211,7 +232,8 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
     clean: frozenset[str] = frozenset()
     if len(totals) == 2:
         share = totals[1] / (totals[0] + totals[1])
-        starts = F.transform(F.sequence(F.lit(STEM), F.length("word")), lambda n: F.substring("word", F.lit(1), n))
+        lengths = F.when(F.length("word") >= STEM, F.sequence(F.lit(STEM), F.greatest(F.length("word"), F.lit(STEM)))).otherwise(F.array().cast("array<int>"))
+        starts = F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))
         uses = contexts.select("toxic", F.explode(F.concat(starts, F.array(F.concat("word", F.lit(END))))).alias("term"))
         counts = uses.groupBy("term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
         t, c, n = F.col("t"), F.col("c"), F.col("t") + F.col("c")

@@ -169,6 +169,14 @@ def test_lexicon_finds_misspellings_and_spares_clean_words():
     assert toxicity.toxic_weight('they said "stinker" once', lexicon) < toxicity.toxic_weight("you stinker", lexicon)
 
 
+def test_words_under_a_stem_keep_their_own_tolerance():
+    terms = toxicity.choose_terms({"stink": 30, "stinker.": 10, "stinking.": 10, "stinky.": 10, "zob.": 9})  # made-up insults
+    assert terms == ["stink", "stinker.", "stinking.", "stinky.", "zob."]
+    lexicon = toxicity.Lexicon(terms, frozenset())
+    assert [lexicon[w] for w in ("stinkers", "stonker", "st1nker", "st.nking", "you-st*nker,stinky", "zob", "zab", "a-b-c")] == [1, 0.5, 0.5, 0.5, 1.5, 1, 0, 0]
+    assert toxicity.toxic_weight("you st1nker and st*nky", lexicon) == 1
+
+
 def test_toxicity_learns_terms(spark):
     rng = np.random.default_rng(4)  # invented insults in invented text
     plain = [f"w{''.join(rng.choice(list('abcdefgh'), 5))}" for _ in range(80)]
@@ -178,6 +186,8 @@ def test_toxicity_learns_terms(spark):
     scored = toxicity.score_toxicity(docs, model).join(docs, "doc_id").collect()
     assert len(scored) == 241 and all((r.score >= 0.5) == (r.toxic == 1) for r in scored)
     assert toxicity.drop_toxic(docs, model).where("toxic = 1").count() == 0
+    short = docs.where("toxic is not null").selectExpr("doc_id", "replace(text, 'stinker', 'zob') as text", "toxic")
+    assert "zob." in toxicity.fit_toxicity(short).terms
     # Made-up long texts: one insult in every 3,000 words is chance, an abusive passage is not.
     plenty = rng.choice(plain, 30_000).tolist()
     scattered = [w if i % 3000 else "stinker" for i, w in enumerate(plenty)]
