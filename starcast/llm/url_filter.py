@@ -42,8 +42,8 @@ def with_host_and_path(urls: DataFrame, url_col: str = "url") -> DataFrame:
 
 
 def _grams() -> Column:
-    """Character n-grams of host and path, without the top-level domain; a path counts up to its first number."""
-    text = F.concat(F.lit("."), F.lower(F.regexp_replace("host", r"\.[^.]*$", "")), F.regexp_replace("path", "[0-9]+.*", ""), F.lit("/"))
+    """Character n-grams of host and path; all numbers in a path look alike."""
+    text = F.concat(F.lit("."), F.lower("host"), F.lower(F.regexp_replace("path", "[0-9]+", "0")), F.lit("/"))
     each = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))), lambda i, n=n: F.substring(text, i, n)) for n in LENGTHS]
     return F.array_distinct(F.concat(*each))
 

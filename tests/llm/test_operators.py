@@ -221,3 +221,11 @@ def test_url_rules_come_before_the_classifier(spark):
         1: ("", "", None, "allow"), 2: ("", "", None, "allow"), 3: ("a.example.org", "/es/x", "example.org/es/", "block"),
         4: ("notexample.org", "/es/x", "org/", "allow"), 5: ("big-casino-bets.example.net", "/win", None, "block"), 6: ("gardening.example.net", "/roses", None, "allow"),
     }
+
+
+def test_url_classifier_reads_past_numbers_and_the_whole_host(spark):
+    pages = spark.createDataFrame([(1, "https://gardening.example.net/2024/05/free-casino-bonus"), (2, "https://gardening.example.net/2024/05/roses")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], url_filter.train_url_model(spark)).collect()} == {1: "block", 2: "allow"}
+    labelled = [(f"http://{name}.{end}/", float(end == "zzz")) for name in ("roses", "tulips", "bread", "soup") for end in ("zzz", "org")]
+    pages = spark.createDataFrame([(1, "http://maps.zzz/"), (2, "http://maps.org/")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], url_filter.train_url_model(spark, labelled)).collect()} == {1: "block", 2: "allow"}
