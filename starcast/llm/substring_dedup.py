@@ -1,4 +1,4 @@
-"""Removal of word passages that occur more than once, by prefix-partitioned suffix trees.
+"""Removal of word passages that occur more than once, by sorting passages in prefix partitions.
 
 A passage of ``window`` consecutive words is repeated when the same words also start
 anywhere else, in another document or the same one. Every word of a repeated passage goes.
@@ -14,9 +14,8 @@ Neighbouring passages mostly share one, and travel together as one stretch of te
    with a count, so a passage that many documents share is shipped once per task.
 3. Stretches are dealt by prefix. A prefix that holds too large a share of the text to fit
    one task is lengthened: its passages are dealt by all their words.
-4. Each task sorts the suffixes of its stretches, which are then the leaves of the prefix's
-   subtree in order; neighbours that agree on ``window`` words or more hang from a deep inner
-   node, and so mark a repeated passage.
+4. Each task sorts the passages of its stretches, all ``window`` words long; equal neighbours
+   are repeated passages.
 
 Words are compared as text, never by hash alone.
 
