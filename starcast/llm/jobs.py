@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import exact_dedup, language_id, mixing, nearest_neighbours, packing, simhash_dedup, substring_dedup, tokens, toxicity, url_filter
+from starcast.llm import exact_dedup, language_id, manifest, mixing, nearest_neighbours, packing, simhash_dedup, substring_dedup, tokens, toxicity, url_filter
 
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -90,3 +90,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_dedup.near_groups(_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents per language, and its check against a copy that lost capitals in a third of them."""
+    docs = _table(spark, folder, "documents")
+    protected = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = [F.translate("text", capitals, capitals.lower()) if c == "text" else F.col(c) for c in protected]
+    copied = F.when(_fold(3) == 0, manifest.row_digest(*changed))
+    rows = manifest.build_manifest(docs, protected, "doc_id", "lang", {"copied": copied})
+    rows = rows.withColumn("folded_root", manifest.fold(F.coalesce("copied", "leaf"), F.col("proof")))
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
