@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import exact_dedup, language_id, manifest, mixing, nearest_neighbours, packing, simhash_dedup, substring_dedup, tokens, toxicity, url_filter
+from starcast.llm import exact_dedup, language_id, lexical_search, manifest, mixing, nearest_neighbours, packing, simhash_dedup, substring_dedup, token_store, tokens, toxicity, url_filter
+from starcast.runtime import new_table_path
 
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
+WORD_TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
 URL_RULES = [
@@ -105,3 +107,15 @@ def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from a newly written token store."""
+    path = new_table_path(spark, "token-store")
+    token_store.write_tokens(_table(spark, folder, "documents"), path, WORD_TOKENIZER, end_id=1)
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
