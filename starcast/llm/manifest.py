@@ -53,20 +53,10 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda beside: F.concat(beside.left, beside.right)), ""), 256)
 
 
-def _joined(nodes: Column, start: Column, length: Column) -> Column:
-    return F.array_join(F.slice(nodes, start, length), "")
-
-
-def _parents(nodes: Column, fanout: int) -> Column:
-    """The next level: one digest for each run of ``fanout`` nodes."""
-    starts = F.sequence(F.lit(1), F.size(nodes), F.lit(fanout))
-    return F.transform(starts, lambda start: F.sha2(_joined(nodes, start, F.lit(fanout)), 256))
-
-
-def _beside(nodes: Column, at: Column, fanout: int) -> Column:
-    """The digests left and right of node ``at`` (from 0) in its run of ``fanout``."""
-    place = F.pmod(at, F.lit(fanout))
-    return F.struct(_joined(nodes, at - place + 1, place).alias("left"), _joined(nodes, at + 2, fanout - 1 - place).alias("right"))
+def _beside(run: Column, place: Column) -> Column:
+    """The digests left and right of the one at ``place`` (from 0) in its run."""
+    left, right = F.slice(run, F.lit(1), place), F.slice(run, place + 2, F.size(run))
+    return F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right"))
 
 
 def _swap(blocks: DataFrame, span: int, fanout: int) -> DataFrame:
@@ -83,7 +73,7 @@ def _swap(blocks: DataFrame, span: int, fanout: int) -> DataFrame:
     met = placed.join(runs, keys).withColumn("run", F.col("run.digest"))
     return met.select(
         "tree", "member", "size", F.sha2(F.array_join("run", ""), 256).alias("digest"),
-        F.concat("proof", F.array(_beside(F.col("run"), F.col("child"), fanout))).alias("proof"),
+        F.concat("proof", F.array(_beside(F.col("run"), F.col("child")))).alias("proof"),
     ).unionByName(blocks.where(F.col("size") <= span))
 
 
@@ -109,33 +99,35 @@ def build_manifest(rows: DataFrame, columns: Sequence[str], id_col: str, group_c
         F.monotonically_increasing_id().alias("row"),
     )
     span = fanout**levels
+    leaves = materialize(leaves, "manifest-rows")  # so that sorting does not hash the rows again
     placed = numbered(leaves, "tree", ["id", "leaf", "row"], "manifest-leaves")
     member = F.struct("place", "id", "leaf", "carried")
     blocks = placed.groupBy("tree", F.expr(f"place div {span}").alias("member")).agg(F.sort_array(F.collect_list(member)).alias("leaves"))
     sizes = placed.groupBy("tree").agg((F.floor((F.count(F.lit(1)) - 1) / span) + 1).alias("size"))
-    blocks = blocks.join(sizes, "tree").withColumn("level0", F.col("leaves.leaf"))
-    for level in range(levels):  # a tree of one block ends where one node is left
-        below = F.col(f"level{level}")
-        hashed = F.when((F.col("size") > 1) | (F.size(below) > 1), _parents(below, fanout)).otherwise(below)
-        blocks = blocks.withColumn(f"level{level + 1}", hashed)
+    blocks = blocks.join(sizes, "tree").withColumn("nodes", F.col("leaves.leaf")).withColumn("hashed", F.lit(0))
+    for level in range(levels):
+        goes_on = (F.col("size") > 1) | (F.size("nodes") > 1)  # a tree of one block ends where one node is left
+        starts = F.sequence(F.lit(1), F.size("nodes"), F.lit(fanout))
+        blocks = blocks.withColumn(f"runs{level}", F.transform(starts, lambda start: F.slice("nodes", start, F.lit(fanout))))
+        parents = F.transform(f"runs{level}", lambda run: F.sha2(F.array_join(run, ""), 256))
+        blocks = blocks.withColumns({"nodes": F.when(goes_on, parents).otherwise(F.col("nodes")), "hashed": F.col("hashed") + goes_on.cast("int")})
     blocks = materialize(blocks, "manifest-subtrees")
 
-    above = exchange(blocks.select("tree", "member", "size", F.col(f"level{levels}")[0].alias("digest")), fanout)
+    above = exchange(blocks.select("tree", "member", "size", F.col("nodes")[0].alias("digest")), fanout)
     subroots = numbered(above.where("member = 0").select(F.lit("").alias("all"), "tree", "digest"), "all", ["tree"], "manifest-groups")
     groups = subroots.select(F.col("all").alias("tree"), F.col("place").alias("member"), F.lit(subroots.count()).cast("long").alias("size"), "digest")
     top = exchange(groups, fanout).select(F.col("member").alias("place"), F.col("digest").alias("root"), F.col("proof").alias("top"))
     top = subroots.join(top, "place").select("tree", "root", "top")
     above = above.join(top, "tree").select("tree", "member", F.col("digest").alias("subroot"), "root", F.concat("proof", "top").alias("above"))
 
-    hashed = sum(((F.col("size") > 1) | (F.size(f"level{level}") > 1)).cast("int") for level in range(levels))
-
     def prove(leaf: Column, at: Column) -> Column:
-        beside = [_beside(F.col(f"level{level}"), F.floor(at / fanout**level).cast("int"), fanout) for level in range(levels)]
+        beside = []
+        for level in range(levels):
+            run = F.get(F.col(f"runs{level}"), F.floor(at / fanout ** (level + 1)).cast("int"))
+            beside.append(_beside(run, F.pmod(F.floor(at / fanout**level), F.lit(fanout)).cast("int")))
         return F.struct(leaf.id.alias("id"), leaf.leaf.alias("leaf"), leaf.carried.alias("carried"), F.slice(F.array(*beside), F.lit(1), F.col("hashed")).alias("inner"))
 
-    proved = blocks.withColumn("hashed", hashed).join(above, ["tree", "member"]).select(
-        F.explode(F.transform("leaves", prove)).alias("row"), "subroot", "root", "above"
-    )
+    proved = blocks.join(above, ["tree", "member"]).select(F.explode(F.transform("leaves", prove)).alias("row"), "subroot", "root", "above")
     return proved.select(
         F.col("row.id").alias(id_col), F.col("row.leaf").alias("leaf"), F.concat("row.inner", "above").alias("proof"), "subroot", "root",
         *[F.col(f"row.carried.`{name}`").alias(name) for name in carry],
