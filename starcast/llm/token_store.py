@@ -53,7 +53,7 @@ LEAST_GAIN = 0.02
 HASH_BITS = 20
 CACHED_WORDS = 500_000
 WORDS_AT_ONCE = 4096
-BEFORE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[!-/:-@\[-`{-~])")
+BEFORE_MARK = re.compile(rb"(?=[!-/:-@\[-`{-~])(?<=[a-z0-9])")
 GROUP_BYTES = 1 << 21
 
 SHARD_COLUMNS = (
@@ -162,7 +162,7 @@ def compress(ids: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         slots = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)
         slots = slots.astype(np.int64)
         slots[last[:-1]] = 1 << HASH_BITS
-        counts = np.bincount(slots, minlength=(1 << HASH_BITS) + 1)
+        counts = np.bincount(slots, minlength=(1 << HASH_BITS) + 1).astype(np.int32)
         counts[-1] = 0
         uses = np.concatenate([[0], counts[slots], [0]])
         best = np.flatnonzero((uses[1:-1] >= MIN_USES) & (uses[1:-1] >= uses[:-2]) & (uses[1:-1] >= uses[2:]))
@@ -271,9 +271,9 @@ def read_tokens(spark: SparkSession, path: str, begin: int = 0, length: int | No
 
     store = spark.read.parquet(path)
     size = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
-    tasks = store.groupBy("task").agg(F.sum(size).alias("tokens"))  # one row per writing task
+    tasks = store.groupBy("task").agg(F.sum(size).alias("tokens"))  # one small row per writing task
     before = F.sum("tokens").over(Window.partitionBy(F.lit(0)).orderBy("task")) - F.col("tokens")
-    placed = store.join(tasks.select("task", before.alias("before")), "task")
+    placed = store.join(F.broadcast(tasks.select("task", before.alias("before"))), "task")
     kind = store.schema["doc_ids"].dataType.elementType.simpleString()
     return placed.select(
         "doc_ids", "doc_tokens", "doc_symbols", F.col("start") + F.col("before"), "terminals", "rules", "rule_tokens", "symbols"
