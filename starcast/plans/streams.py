@@ -14,7 +14,7 @@ from starcast.operators import scaling
 from starcast.plans.features import feature_table
 from starcast.plans.ridge import zscore_fit
 from starcast.sources import tables
-from starcast.streaming import feed, ratings, scores
+from starcast.streaming import feed, ratings, scores, upkeep
 from starcast.streaming import sink as sinks
 
 
@@ -25,25 +25,25 @@ def _reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_item_ratings(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "item_ratings", base)
-    ratings.ingest(ratings.item_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint())
+    ratings.ingest(ratings.item_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint(), ["asin"])
     return ratings.read_item_ratings(spark, run.output())
 
 
 def streaming_monthly_item_ratings(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "monthly_item_ratings", base)
-    ratings.ingest(ratings.monthly_item_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint())
+    ratings.ingest(ratings.monthly_item_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint(), ["asin", "month_start"])
     return ratings.read_monthly_item_ratings(spark, run.output())
 
 
 def streaming_user_bias(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "user_bias", base)
-    ratings.ingest(ratings.user_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint())
+    ratings.ingest(ratings.user_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint(), ["reviewer_id"])
     return ratings.read_user_bias(spark, run.output())
 
 
 def streaming_five_core_screen(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "five_core_screen", base)
-    ratings.ingest(ratings.id_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint())
+    ratings.ingest(ratings.id_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint(), ["kind", "id"])
     return ratings.read_five_core_screen(spark, run.output())
 
 
@@ -56,8 +56,8 @@ def streaming_review_ingest(spark: SparkSession, folder: str, base: str | None =
 def streaming_feature_refresh(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "feature_refresh", base)
     feed.run_ingest(spark, tables.table_path(folder, "review_lines"), run)
-    feed.refresh_features(spark, run, tables.reviews(spark, folder), tables.products(spark, folder))
-    return feed.read_current_features(spark, run)
+    upkeep.refresh_features(spark, run, tables.reviews(spark, folder), tables.products(spark, folder))
+    return upkeep.read_features(spark, run)
 
 
 def streaming_rating_scores(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
@@ -74,5 +74,5 @@ def streaming_model_monitor(spark: SparkSession, folder: str, base: str | None =
     run = sinks.StreamRun(spark, "model_monitor", base)
     stream = spark.readStream.schema(feed.PREDICTIONS_SCHEMA).parquet(
         sinks.stream_path(tables.table_path(folder, "predictions")))
-    sinks.run_to_end(feed.monitor_totals(stream), sinks.ChangelogSink(run.output()), run.checkpoint(), "update")
+    sinks.run_to_end(feed.monitor_totals(stream), sinks.ChangelogSink(run.output(), keys=["model_id", "split"]), run.checkpoint(), "update")
     return feed.read_monitor(spark, run.output())

@@ -1,4 +1,4 @@
-"""Streaming ingestion of the raw review feed, a current feature table and a model monitor.
+"""Streaming ingestion of the raw review feed, and a model monitor.
 
 One stateless query parses and validates every line, as the batch reader does, and writes
 per micro-batch the accepted rows with the SHA-256 of their text to an append-only
@@ -11,15 +11,12 @@ state but its progress. Late reviews are kept like any other.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast import FEATURES
 from starcast.functions import star_error, stars
-from starcast.operators import features as feat
 from starcast.sources import review_feed
 from starcast.sources.tables import REVIEW_COLUMNS
 from starcast.streaming import sink as sinks
@@ -80,24 +77,6 @@ def read_ingested(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
     return first_deliveries(spark, run).select(*INGESTED_COLUMNS)
 
 
-def refresh_features(spark: SparkSession, run: sinks.StreamRun, reviews: DataFrame, products: DataFrame) -> None:
-    """Write the feature table of the stored reviews and everything ingested so far as a new version.
-
-    Every new review moves the global mean and with it all adjusted values, so the table is
-    built whole, once per run and not per micro-batch. A run that stopped before this step
-    is made up for by the next one.
-    """
-    ingested = read_ingested(spark, run).select(*REVIEW_COLUMNS)
-    plan = feat.prepare_features(reviews.select(*REVIEW_COLUMNS).unionByName(ingested), products)
-    plan.write.parquet(f"{run.output('features')}/version={time.time_ns()}")
-
-
-def read_current_features(spark: SparkSession, run: sinks.StreamRun) -> DataFrame:
-    versions = spark.read.parquet(run.output("features"))
-    last = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == last).select("reviewer_id", "asin", *FEATURES, "rating")
-
-
 PREDICTIONS_SCHEMA = (
     "model_id bigint, split string, reviewer_id string, asin string, prediction double, rating double"
 )

@@ -9,6 +9,8 @@ makes the result independent of how arrivals are grouped into batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def id_totals(reviews: DataFrame) -> DataFrame:
     return reviews.select(F.explode(F.array(*ids)).alias("_id")).select("_id.*").groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def ingest(stream_totals: DataFrame, out: str, checkpoint: str) -> None:
-    """Run an update-mode aggregate into a changelog until the input is drained."""
-    sinks.run_to_end(stream_totals, sinks.ChangelogSink(out), checkpoint, "update")
+def ingest(stream_totals: DataFrame, out: str, checkpoint: str, keys: Sequence[str]) -> None:
+    """Run an update-mode aggregate by ``keys`` into a changelog until the input is drained."""
+    sinks.run_to_end(stream_totals, sinks.ChangelogSink(out, keys=keys), checkpoint, "update")
 
 
 def read_item_ratings(spark: SparkSession, out: str) -> DataFrame:
