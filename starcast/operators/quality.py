@@ -143,34 +143,46 @@ SELECT (SELECT count(*) FROM r) AS n_reviews,
 """
 
 
-def five_core_pairs(reviews: DataFrame, k: int = 5, max_rounds: int | None = None) -> DataFrame:
-    """The (reviewer, product, rows) pairs of the k-core, by iterated pruning.
-
-    The state is one row per distinct pair with its row count, so a reviewer's
-    or product's degree is a sum over pairs. Each round keeps pairs whose
-    reviewer and product both still have at least ``k`` rows, and is
-    checkpointed (written to the shared checkpoint folder) to cut the lineage;
-    with ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the
-    rounds that are no longer referenced. Rounds stop when nothing changes.
-    The result is the unique largest k-core (possibly empty). A
-    ``max_rounds`` limit raises instead of returning an unfinished core.
+def _with_rounds(pairs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``pairs`` with the rounds in which their reviewer and their product left, NULL for those still in."""
+    for kind, c in (("reviewer", "_rid"), ("product", "_aid")):
+        pairs = pairs.join(gone.where(F.col("kind") == kind).select(F.col("id").alias(c), F.col("round").alias(f"_{kind}_round")), c, "left")
+    return pairs
+
+
+def five_core_pairs(reviews: DataFrame, k: int = 5) -> DataFrame:
+    """The (reviewer, product, rows) pairs of the k-core, by peeling.
+
+    Reviewers and products with fewer than ``k`` rows leave. A round looks only at the pairs of those that left in the
+    round before: what their other ends lose is written and taken from their row counts, and whoever falls below ``k``
+    by it leaves next. A round reads the pairs but shuffles and writes only these losses; after rounds 1, 2, 4, 8 and so
+    on the remaining pairs are written anew. The result is the unique largest k-core (possibly empty).
     """
-    runtime.shared_dir(reviews.sparkSession)
-    pairs = _keyed(reviews).groupBy("_rid", "_aid").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    size = pairs.count()
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"the {k}-core did not settle within {max_rounds} rounds")
-        rounds += 1
-        good_u = pairs.groupBy("_rid").agg(F.sum("n").alias("d")).where(F.col("d") >= k).select("_rid")
-        good_i = pairs.groupBy("_aid").agg(F.sum("n").alias("d")).where(F.col("d") >= k).select("_aid")
-        nxt = pairs.join(good_u, "_rid", "left_semi").join(good_i, "_aid", "left_semi").checkpoint(eager=True)
-        new_size = nxt.count()
-        pairs = nxt
-        if new_size == size:
-            return pairs
-        size = new_size
+    spark, key = reviews.sparkSession, ["kind", "id"]
+    pairs = runtime.materialize(_keyed(reviews).groupBy("_rid", "_aid").agg(F.count(F.lit(1)).alias("n")), "review-pairs")
+    ends = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id")) for kind, c in (("reviewer", "_rid"), ("product", "_aid"))])
+    counts = pairs.select("n", F.explode(ends).alias("_end")).groupBy("_end.kind", "_end.id").agg(F.sum("n").alias("n"))
+    counts = runtime.materialize(counts, "row-counts")
+    gone, losses = (runtime.new_table_path(spark, name) for name in ("gone", "losses"))
+    all_gone = spark.read.schema("kind string, id string, round int")
+    all_losses = spark.read.schema("kind string, id string, lost bigint, round int")
+    leaving, peeled = runtime.write_table(counts.where(F.col("n") < k).select(*key), f"{gone}/round=0"), 0
+    while not leaving.isEmpty():
+        met = _with_rounds(pairs, all_gone.parquet(gone)).where(F.least("_reviewer_round", "_product_round") == peeled)
+        stays = F.when(F.col("_reviewer_round").isNull(), ends[0]).when(F.col("_product_round").isNull(), ends[1])
+        lost = met.select("n", stays.alias("_end")).where("_end is not null").groupBy("_end.kind", "_end.id").agg(F.sum("n").alias("lost"))
+        lost = runtime.write_table(lost, f"{losses}/round={peeled}")
+        touched = all_losses.parquet(losses).join(lost.select(*key), key, "left_semi").groupBy(*key).agg(F.sum("lost").alias("lost"))
+        below = counts.join(touched, key).where(F.col("n") - F.col("lost") < k).select(*key)
+        peeled += 1
+        if peeled & (peeled - 1) == 0:
+            pairs = runtime.materialize(_remaining(pairs, all_gone.parquet(gone)), "review-pairs")
+        leaving = runtime.write_table(below, f"{gone}/round={peeled}")
+    return _remaining(pairs, all_gone.parquet(gone))
+
+
+def _remaining(pairs: DataFrame, gone: DataFrame) -> DataFrame:
+    return _with_rounds(pairs, gone).where("_reviewer_round is null and _product_round is null").select("_rid", "_aid", "n")
 
 
 def five_core_extract(reviews: DataFrame, k: int = 5) -> DataFrame:

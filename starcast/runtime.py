@@ -54,7 +54,7 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back."""
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # a known schema saves the job that would infer it
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
