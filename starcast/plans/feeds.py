@@ -16,8 +16,8 @@ def _parsed_review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows with defaults; the job fails on the first malformed line."""
-    return review_feed.read_review_lines(tables.review_lines(spark, folder))
+    """Typed rows of the clean feed with defaults; the job fails on the first malformed line."""
+    return review_feed.read_review_lines(tables.load(spark, folder, "clean_review_lines"))
 
 
 def split_review_feed(parsed: DataFrame, name: str = "review_feed") -> tuple[DataFrame, DataFrame, DataFrame]:

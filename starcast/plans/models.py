@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import runtime
-from starcast.operators import genetic, linear, metrics, split
+from starcast.operators import genetic, linear, metrics, split, uncertainty
 from starcast.plans.features import feature_table
 from starcast.sources import tables
 
@@ -70,3 +70,13 @@ def rating_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.error_distribution(tables.predictions(spark, folder))
+
+
+def model_error_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The star metrics of every model with 95% confidence intervals, written to the shared folder."""
+    return runtime.materialize(uncertainty.error_intervals(tables.predictions(spark, folder)), "error-intervals")
+
+
+def model_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How far and in which direction every model misses, from stored sketches that later rows can update."""
+    return uncertainty.sketched_quantiles(runtime.materialize(uncertainty.error_sketches(tables.predictions(spark, folder)), "error-sketches"))

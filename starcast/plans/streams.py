@@ -14,7 +14,7 @@ from starcast.operators import scaling
 from starcast.plans.features import feature_table
 from starcast.plans.ridge import zscore_fit
 from starcast.sources import tables
-from starcast.streaming import feed, ratings, scores, upkeep
+from starcast.streaming import bursts, feed, ratings, scores, upkeep
 from starcast.streaming import sink as sinks
 
 
@@ -47,6 +47,13 @@ def streaming_five_core_screen(spark: SparkSession, folder: str, base: str | Non
     return ratings.read_five_core_screen(spark, run.output())
 
 
+def streaming_review_bursts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Runs of reviews of one product, which may be campaigns."""
+    run = sinks.StreamRun(spark, "review_bursts", base)
+    ratings.ingest(bursts.daily_totals(_reviews_stream(spark, folder)), run.output(), run.checkpoint(), bursts.DAY_KEYS)
+    return bursts.read_bursts(spark, run.output())
+
+
 def streaming_review_ingest(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     run = sinks.StreamRun(spark, "review_ingest", base)
     feed.run_ingest(spark, tables.table_path(folder, "review_lines"), run)

@@ -18,6 +18,7 @@ from starcast.plans import streams as S
 from starcast.plans import feeds as FD
 from starcast.sources import feed_sql
 from starcast.sources import reference_sql as sink_sql
+from starcast.streaming import bursts
 from starcast.streaming import reference_sql as stream_sql
 from tests.conftest import approx_equal, rows_of, sql_rows
 
@@ -47,6 +48,7 @@ CASES = {
     "point_in_time_features": (F.point_in_time_features, history.POINT_IN_TIME_FEATURES_SQL),
     "helpfulness_report": (Q.helpfulness_report, quality.HELPFULNESS_REPORT_SQL),
     "streaming_five_core_screen": (S.streaming_five_core_screen, stream_sql.STREAMING_FIVE_CORE_SCREEN_SQL),
+    "streaming_review_bursts": (S.streaming_review_bursts, bursts.REVIEW_BURSTS_SQL),
     "write_features": (F.write_features, sink_sql.WRITE_FEATURES_SQL),
     "write_global_mean": (F.write_global_mean, sink_sql.WRITE_GLOBAL_MEAN_SQL),
     "linear_predict": (M.linear_predict, reference_sql.LINEAR_PREDICT_SQL),
