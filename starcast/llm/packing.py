@@ -9,13 +9,18 @@ Spark can also divide a place that a third of all documents share.
 Every task packs its own stretch of the curve without gaps: a sequence is cut where it is
 full and the document goes on in the next one. Only the last sequence of a task can be short.
 
+A row that repeats the one before it, as a corpus with repeated documents has them, is held back
+and packed later, never in a sequence that holds the end of its first use. If few rows are left to
+come in between, a sequence is closed early for it.
+
 Defined cases: a NULL text is empty; an empty text still has its closing token; rows that
-repeat each other are packed one by one; an empty table gives no sequences.
+repeat each other are all packed; an empty table gives no sequences.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +29,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starcast.llm.batches import bound_batches
 from starcast.llm.tokens import open_tokenizer, token_ids
@@ -32,6 +38,9 @@ DIMENSIONS = 3
 BITS = 16
 """Bits of each coordinate."""
 BUCKETS = 4096
+WAITING_BYTES = 1 << 24
+"""Ids of repeated rows that a task holds back before it packs the first of them."""
+NAMES = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 SPREAD = 6.0
 """Brings projected vectors of unit length to the middle of the grid."""
 
@@ -79,6 +88,32 @@ def curve_keys(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(hilbert_key(grid))
 
 
+class Sequences:
+    """The pieces of documents in one task's sequences."""
+
+    def __init__(self, number: int, length: int):
+        self.number, self.length, self.filled, self.pieces = number, length, 0, []
+
+    def add(self, doc_id: object, packed: bytes, apart_from: int | None = None) -> None:
+        """Appends a document's ids, in a new sequence if the open one is ``apart_from``."""
+        if self.number == apart_from and self.filled:
+            self.number, self.filled = self.number + 1, 0
+        start, size = 0, len(packed) // 4
+        ids = memoryview(packed)
+        while start < size:
+            taken = min(self.length - self.filled, size - start)
+            self.pieces.append((doc_id, start, taken, zlib.crc32(ids[4 * start : 4 * (start + taken)]), size, self.number, self.filled))
+            start, self.filled = start + taken, self.filled + taken
+            if self.filled == self.length:
+                self.number, self.filled = self.number + 1, 0
+
+    def taken(self, id_type: pa.DataType) -> pa.RecordBatch:
+        """The pieces since the last call."""
+        doc_ids, *columns = zip(*self.pieces)
+        self.pieces = []
+        return pa.RecordBatch.from_arrays([pa.array(doc_ids, id_type), *(pa.array(c, pa.int64()) for c in columns)], NAMES)
+
+
 def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """One row per piece of a document in a sequence.
@@ -90,27 +125,32 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = open_tokenizer(tokenizer)
-        sequence, filled = TaskContext.get().partitionId() << 40, 0
+        sequences = Sequences(TaskContext.get().partitionId() << 40, length)
+        before, repeats, waiting = None, deque(), 0
         for batch in batches:
-            rows: list[tuple] = []
-            for row, text in enumerate(batch.column(1)):
-                ids = np.append(token_ids(model, text.as_py() or ""), end_id).astype("<u4")
-                start, packed = 0, memoryview(ids.tobytes())
-                while start < len(ids):
-                    size = min(length - filled, len(ids) - start)
-                    rows.append((row, start, size, zlib.crc32(packed[4 * start : 4 * (start + size)]), len(ids), sequence, filled))
-                    start, filled = start + size, filled + size
-                    if filled == length:
-                        sequence, filled = sequence + 1, 0
-            if rows:
-                of, *columns = (np.array(c, np.int64) for c in zip(*rows))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), *map(pa.array, columns)], names)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.append(token_ids(model, text.as_py() or ""), end_id).astype("<u4").tobytes()
+                if before == (doc_id, ids):
+                    repeats.append((doc_id, ids, sequences.number))
+                    waiting += len(ids)
+                else:
+                    sequences.add(doc_id, ids)
+                    before = (doc_id, ids)
+                while waiting > WAITING_BYTES:
+                    waiting -= len(repeats[0][1])
+                    sequences.add(*repeats.popleft())
+            if sequences.pieces:
+                yield sequences.taken(id_type)
+        while repeats:
+            sequences.add(*repeats.popleft())
+        if sequences.pieces:
+            yield sequences.taken(id_type)
 
     bound_batches(docs.sparkSession)
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    id_type = to_arrow_type(docs.schema[id_col].dataType)
     key = F.pandas_udf(curve_keys, "long")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     placed = source.withColumn("key", key(F.col("text").cast("binary")))
     ordered = placed.repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("id", "text")
     kind = docs.schema[id_col].dataType.simpleString()
-    return ordered.mapInArrow(run, ", ".join([f"id {kind}", *(f"{n} long" for n in names[1:])])).withColumnRenamed("id", id_col)
+    return ordered.mapInArrow(run, ", ".join([f"id {kind}", *(f"{n} long" for n in NAMES[1:])])).withColumnRenamed("id", id_col)
