@@ -39,7 +39,7 @@ def test_trees_scored_together_split_where_the_stars_change(spark):
     scored = tree.score_trees(rows, fits, ["rating"])
     hits = {r.max_depth: r.hits for r in scored.groupBy("max_depth").agg(F.count_if(F.col("rating") == F.col("prediction")).alias("hits")).collect()}
     assert hits == {1: 30, 2: 40}
-    single = tree.tree_predict(rows, fits[1], ["rating"])
+    single = tree.tree_predict(rows, tree.tree_fit(rows, 2), ["rating"])
     assert single.where("rating <> prediction").count() == 0
 
 
