@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all are Spark built-ins."""
 
 from starcast.functions.columns import (
+    calendar_seconds,
     feature_vector,
     linear_prediction,
     split_label,
@@ -11,6 +12,7 @@ from starcast.functions.columns import (
 )
 
 __all__ = [
+    "calendar_seconds",
     "feature_vector",
     "linear_prediction",
     "split_label",

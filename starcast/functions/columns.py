@@ -17,6 +17,16 @@ TRAIN_SHARE = 0.7
 SPLIT_SEED = 42
 
 
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+"""First and last second of the years 1 to 9999, which dates and timestamps can hold."""
+
+
+def calendar_seconds(unix_seconds: Column | str) -> Column:
+    """The time itself, or NULL where no date or timestamp can hold it (such as one given in microseconds)."""
+    t = F.col(unix_seconds) if isinstance(unix_seconds, str) else unix_seconds
+    return F.when(t.between(FIRST_SECOND, LAST_SECOND), t)
+
+
 def stars(prediction: Column | str) -> Column:
     """Whole stars from a raw model output.
 

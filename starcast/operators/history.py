@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starcast import FEATURES, runtime
+from starcast.functions import calendar_seconds
 from starcast.operators import metrics, ridge
 from starcast.operators.features import PRICED_LISTINGS_CTE, priced_products
 from starcast.operators.ratings import rating_triples
@@ -128,9 +129,10 @@ def backtest_report(history: DataFrame, iterations: int = 100, step: float = 0.5
     """Per year, how well a ridge model fitted on all earlier years predicts its ratings.
 
     ``history`` is :func:`point_in_time_features`, written before, as it is read three times.
-    Rows that lack a feature are neither fitted nor scored and count in ``n_unscored``.
+    Rows that lack a feature are neither fitted nor scored and count in ``n_unscored``. Rows
+    timed outside the years 1 to 9999 belong to no year and are left out.
     """
-    rows = history.withColumn("year", F.year(F.date_add(F.lit("1970-01-01").cast("date"), _day().cast("int"))))
+    rows = history.withColumn("year", F.year(F.date_add(F.lit("1970-01-01").cast("date"), _day(calendar_seconds(TIME)).cast("int")))).where("year is not null")
     is_complete = F.lit(True)
     for name in FEATURES:
         is_complete = is_complete & F.col(name).isNotNull()

@@ -7,7 +7,7 @@ price, price text that is not a number (such as ``"$3"``) and a null or
 numeric ``asin`` make a line invalid; a bad line never fails the job.
 
 Parsing stays in the JVM: a line is cut into quoted strings and the text between them.
-Strings get double quotes, bare words outside them are quoted, a trailing comma is dropped,
+Strings get double quotes, bare words outside them are quoted, trailing commas are dropped,
 and Spark's variant reader takes the result, which rejects keys given twice in one object.
 """
 
@@ -18,24 +18,30 @@ from pyspark.sql import functions as F
 
 from starcast.sources.review_feed import NUMBER
 
-_PIECES = r"""\"(?:[^\"\\]|\\.)*\"|'(?:[^'\\]|\\.)*'|[^\"']+|[\"']"""
+_PIECES = r"""(?s)\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[^\"']+|[\"']"""
+_CHARACTERS = r"""(?s)\\.|[^\\\"]+|\""""
+"""Escaped pairs, plain text and double quotes inside a single-quoted string."""
+_TRAILING_COMMA = r"""(?:^|(?<=[^{\[,\s]))\s*,\s*([}\]])"""
 _BARE_WORD = r"""(?<![\w.+-])(?!(?:true|false|null)\b)([A-Za-z_]\w*)"""
 
 
 def _strict_piece(piece: Column) -> Column:
     inner = F.substring(piece, F.lit(2), F.length(piece) - 2)
-    double = F.concat(F.lit('"'), F.regexp_replace(F.regexp_replace(inner, r"\\'", "'"), r'(?<!\\)"', r'\\"'), F.lit('"'))
+    characters = F.transform(
+        F.regexp_extract_all(inner, F.lit(_CHARACTERS), F.lit(0)),
+        lambda c: F.when(c == "\\'", F.lit("'")).when(c == '"', F.lit('\\"')).otherwise(c),
+    )
+    double = F.concat(F.lit('"'), F.array_join(characters, ""), F.lit('"'))
     return (
         F.when(piece.startswith('"'), piece)
         .when(piece.startswith("'") & (F.length(piece) > 1), double)
-        .otherwise(F.regexp_replace(piece, _BARE_WORD, '"$1"'))
+        .otherwise(F.regexp_replace(F.regexp_replace(piece, _TRAILING_COMMA, "$1"), _BARE_WORD, '"$1"'))
     )
 
 
 def normalize(line: Column) -> Column:
     """Rewrite the loose syntax into strict JSON; quoted text keeps its content."""
-    strict = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_PIECES), F.lit(0)), _strict_piece), "")
-    return F.regexp_replace(strict, r",\s*}\s*$", "}")
+    return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_PIECES), F.lit(0)), _strict_piece), "")
 
 
 def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions import calendar_seconds
+
 REVIEW_KEYS = {
     "reviewer_id": "reviewerID",
     "asin": "asin",
@@ -131,14 +133,17 @@ def read_review_lines(lines: DataFrame) -> DataFrame:
 
 
 def late_review_lines(parsed: DataFrame, max_lag_seconds: int = 7 * 86400) -> DataFrame:
-    """Accepted lines that arrive more than ``max_lag_seconds`` after their review time."""
+    """Accepted lines that arrive more than ``max_lag_seconds`` after their review time.
+
+    ``review_ts`` is NULL for a time before the year 1, which no timestamp can hold.
+    """
     # As doubles: a time given in microseconds lies far in the future and must not overflow.
     lag_micros = F.unix_micros(F.col("received_at")) - F.col("unix_review_time") * F.lit(1e6)
     return parsed.where(F.col("accepted") & F.col("unix_review_time").isNotNull()).where(
         lag_micros > F.lit(max_lag_seconds * 1_000_000)
     ).select(
         "line_no", "reviewer_id", "asin",
-        F.timestamp_seconds(F.col("unix_review_time")).alias("review_ts"),
+        F.timestamp_seconds(calendar_seconds("unix_review_time")).alias("review_ts"),
         "received_at",
         (lag_micros / F.lit(86400.0 * 1_000_000)).alias("lag_days"),
     )

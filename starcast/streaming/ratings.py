@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions import calendar_seconds
 from starcast.operators.ratings import rating_triples
 from starcast.streaming import sink as sinks
 
@@ -26,8 +27,11 @@ def reviews_stream(spark: SparkSession, path: str, schema, max_files_per_trigger
 
 
 def month_start(unix_seconds: Column) -> Column:
-    """First instant of the UTC calendar month holding ``unix_seconds``, independent of the session time zone."""
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(unix_seconds / F.lit(86400)).cast("int"))
+    """First instant of the UTC calendar month holding ``unix_seconds``, independent of the session time zone.
+
+    It is NULL for times outside the years 1 to 9999; their rows are counted together.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(calendar_seconds(unix_seconds) / F.lit(86400)).cast("int"))
     first = F.trunc(day, "month")
     return F.timestamp_seconds(F.datediff(first, F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(86400))
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from starcast.operators import quality, tree
+from starcast.operators import history, quality, tree
 from starcast.plans.features import feature_table
 from starcast.sources import product_feed, review_feed, sinks
+from starcast.streaming.ratings import monthly_item_totals
 from starcast.streaming.sink import stream_path
 
 LINES = {
@@ -51,6 +52,11 @@ PRODUCTS = {
     '{"asin":null}': (None, None, False),
     '{"asin":7}': (None, None, False),
     "{'asin': 'B\\'s \"x\"', price: 1e2, 'new': True,}": ("B's \"x\"", 100.0, True),
+    "{'asin': 'A', 'title': 'a \\\\\" b'}": ("A", None, True),
+    "{'asin': 'A', 'x': {'k': [1, 'two',], }, }": ("A", None, True),
+    "{'asin': 'A', 'x': [,]}": (None, None, False),
+    "{'asin': 'A', 'x': [1,,]}": (None, None, False),
+    '{"asin":"A","x":"' + "long \\\\ " * 20_000 + '"}': ("A", None, True),
     '{"asin":"A"': (None, None, False),
     "[1]": (None, None, False),
     "": (None, None, False),
@@ -63,6 +69,18 @@ def test_product_lines_take_loose_syntax_outside_strings(spark):
     assert found == PRODUCTS
 
 
+def test_times_that_no_timestamp_holds_do_not_fail_a_job(spark):
+    far_past, micros, usual = -99999999999999, 1404172800000000, 1404172800
+    lines = spark.createDataFrame([(1, f'{{"unixReviewTime":{far_past}}}')], "line_no long, line string").selectExpr("*", "timestamp_seconds(1404172800) AS received_at")
+    assert [(r.line_no, r.review_ts) for r in review_feed.late_review_lines(review_feed.parse(lines)).collect()] == [(1, None)]
+    reviews = spark.createDataFrame([("P", t, 4.0) for t in (far_past, micros, usual)], "asin string, unix_review_time long, overall double")
+    found = monthly_item_totals(reviews).selectExpr("unix_seconds(month_start)", "n").collect()
+    assert {tuple(r) for r in found} == {(None, 2), (1404172800, 1)}
+    rows = [("U", "P", t + i, 2.0, 3.0, 3.0, 1.0, 3.0, 4.0) for i, t in enumerate((far_past, micros, usual, usual - 86400 * 400))]
+    report = history.backtest_report(spark.createDataFrame(rows, ", ".join(f"{c} {'string' if i < 2 else 'long' if i == 2 else 'double'}" for i, c in enumerate(history.COLUMNS))))
+    assert [(r.year, r.n_train, r.n) for r in report.collect()] == [(2014, 1, 1)]
+
+
 def test_feature_files_keep_every_id(spark, tmp_path):
     ids = ["a\rb", "a\r\nb", "a\nb", 'a;"b"', "\\N", "", None, " x "]
     rows = spark.createDataFrame([(i, f"U{n}", *[float(n)] * 6) for n, i in enumerate(ids)], sinks.FEATURE_FILE_SCHEMA)
