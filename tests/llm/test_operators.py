@@ -213,6 +213,40 @@ def test_neighbours_reach_the_recall_and_rank_exactly(spark):
     assert hits >= 0.9 * 150 and {r.query_id for r in found} == set(range(0, 1500, 50))
 
 
+def test_clustered_and_isolated_vectors_are_both_found(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((12, 24))
+    clustered = np.repeat(centres, 250, axis=0) + 0.05 * rng.standard_normal((3000, 24))
+    vectors = np.vstack([clustered, rng.standard_normal((300, 24))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(table, "vec_id % 10 = 0", bucket_rows=16).collect()
+    for first, last in ((0, 3000), (3000, 3300)):
+        hits = 0
+        for query in range(first, last, 10):
+            cosine = unit @ unit[query]
+            cosine[query] = -2
+            hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-cosine)[:5]))
+        assert hits >= 0.9 * 5 * (last - first) / 10
+
+
+def test_small_tables_return_every_candidate(spark):
+    rows = [(i, [1.0, 0.01 * i, 0.0]) for i in range(4)] + [(50, [-1.0, 0.0, 0.0]), (51, [1.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(table, "vec_id >= 50").collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(50, 1, 3), (50, 2, 2), (50, 3, 1), (50, 4, 0)]
+    assert nearest_neighbours.nearest_neighbours(table.limit(0), "vec_id >= 50").count() == 0
+
+
+def test_likely_buckets_are_the_fewest_that_suffice():
+    rng = np.random.default_rng(9)
+    for share in (0.3, 0.8, 0.99):
+        chances = rng.dirichlet(np.full(5, 0.5), 4)
+        every = np.array([math.prod(row[c] for row, c in zip(chances, cells)) for cells in itertools.product(range(5), repeat=4)])
+        found = nearest_neighbours.likely_buckets(chances, share)
+        assert every[found].sum() >= share > every[found[:-1]].sum() and np.allclose(every[found], np.sort(every)[::-1][: len(found)])
+
+
 def test_url_rules_come_before_the_classifier(spark):
     urls = [(1, None), (2, "no scheme"), (3, "HTTP://A.EXAMPLE.org/es/x?y"), (4, "https://notexample.org/es/x"), (5, "https://big-casino-bets.example.net/win"), (6, "https://gardening.example.net/roses")]
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/")]
