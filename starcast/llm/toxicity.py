@@ -3,12 +3,14 @@
 The lexicon holds whole words and word stems that labelled toxic texts use in many different
 contexts and clean ones hardly ever. It is kept as a trie. A Levenshtein automaton runs along
 the trie, so one pass over a word finds every term within the allowed number of edits; its
-states are built when first met and remembered. Digits and symbols between letters count as
-letters, so that ``bl0ckhead`` is a misspelling too. Spellings that clean labelled texts use are
+states are built when first met and remembered, up to a bound. Digits and symbols between letters
+count as letters, so that ``bl0ckhead`` is a misspelling too, and a listed word is also found with
+separators between its letters (``b-lock.head``). Spellings that clean labelled texts use are
 never taken for misspellings.
 
-A hit inside quotation marks, or next to a word that reports speech, counts as quotation and
-weighs little. The densest stretch of ``STRETCH`` words speaks for the whole text, so neither do
+A hit that is quoted weighs little. What tells quotation from abuse is the context window around
+the hit: whether it lies inside a pair of quotation marks, and its neighbouring words, whose
+weights are learned from the hits in clean and in toxic labelled texts. The densest stretch of ``STRETCH`` words speaks for the whole text, so neither do
 chance hits add up over a long text nor does clean text around an abusive passage hide it. A
 logistic model turns that stretch's weighted hits into a probability; its odds are divided by
 the number of stretches, because the more of them there are, the denser the densest is by chance.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -38,8 +41,6 @@ from starcast.llm.sampling import bounded_sample
 
 SAMPLE_TOXIC = 2000
 SAMPLE_CLEAN = 8000
-LEXICON_TERMS = 5000
-"""Candidate terms that the driver sees, the most telling first."""
 EVIDENCE = 12.0
 """Log-likelihood ratio from which a term tells toxic from clean texts."""
 STEM = 4
@@ -48,28 +49,31 @@ END = "."
 """Closes a term that is a whole word; other terms are stems."""
 MISSPELLED, QUOTED = 0.5, 0.2
 """Weights of a misspelled and of a quoted hit."""
-CONTEXT = 60
-"""Characters on either side of a hit that are searched for signs of quotation."""
+CONTEXT = 4
+"""Words on either side of a hit that tell whether it is quoted."""
+CUE_TEXTS = 4
+"""Clean texts that must use a word near a hit before it is a sign of quotation."""
+SURE = 2.0
+"""Log odds of quotation from which a context counts as one; a pair of quotation marks is enough."""
 STRETCH = 100
 """Words within which hits add up."""
 CACHED_WORDS = 400_000
+CACHED_STATES = 20_000
+"""States of the automaton that a worker remembers; they take about 3 KB each."""
 
 WORD = re.compile(r"[^\W\d_]+")
 CHAIN = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_]){1,2}[^\W\d_]+)*")
 """Words with at most two digits or symbols between them, which may be one word in disguise."""
-PARTS = 5
-"""Parts of a chain that are read as one word at most."""
-OPENING, CLOSING = re.compile(r"[\"“„«‘][^\"“”„«»‘’]*$"), re.compile(r"^[^\"“”„«»‘’]*[\"”“»’]")
-REPORTING = {
-    "said", "says", "wrote", "called", "quote", "quoted", "word", "slur", "dit", "écrit", "mot", "sagte", "schrieb", "wort", "dijo", "escribió", "palabra",
-}
-"""Words that report speech or speak about a word."""
+QUOTATION = re.compile(r"(?<!\w)\"[^\"\n]{1,300}\"(?!\w)|“[^“”\n]{1,300}”|„[^„“”\n]{1,300}[“”]|«[^«»\n]{1,300}»|‘[^‘’\n]{1,300}’(?!\w)")
+"""Text between a pair of quotation marks."""
 
 
 class ToxicityModel(NamedTuple):
     terms: list[str]
     clean: frozenset[str]
     """Spellings near a term that clean texts use."""
+    cues: dict[str, float]
+    """Log odds that a hit next to a word is quoted."""
     slope: float
     intercept: float
 
@@ -82,9 +86,10 @@ def allowed_edits(term: str) -> int:
 class Lexicon(dict):
     """Weight of each word met so far: 1 for a term, less for a misspelled one, 0 for any other word; a chain has the sum of its hits."""
 
-    def __init__(self, terms: list[str], clean: frozenset[str]):
+    def __init__(self, terms: list[str], clean: frozenset[str], cues: dict[str, float] | None = None):
         super().__init__()
-        self.clean = clean
+        self.clean, self.cues = clean, cues or {}
+        self.longest = max(map(len, terms), default=0) + 1  # no longer spelling is within the allowed edits
         self.children: list[dict[str, int]] = [{}]
         self.limit: dict[int, int] = {}
         for term in terms:
@@ -98,6 +103,9 @@ class Lexicon(dict):
         self.reach = [0] * len(self.children)  # edits that any term below a node allows
         for node in range(len(self.children) - 1, -1, -1):
             self.reach[node] = max([self.limit.get(node, 0), *(self.reach[c] for c in self.children[node].values())])
+        self._forget_states()
+
+    def _forget_states(self) -> None:
         self.states: dict[frozenset, int] = {}
         self.positions: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -110,7 +118,7 @@ class Lexicon(dict):
             node, edits = waiting.pop()
             if edits <= self.reach[node] and edits < best.get(node, 99):
                 best[node] = edits
-                waiting += [(child, edits + 1) for child in self.children[node].values()]
+                waiting += [(child, edits + 1) for letter, child in self.children[node].items() if letter != END]
         key = frozenset(best.items())
         if key not in self.states:
             self.states[key] = len(self.positions)
@@ -130,6 +138,8 @@ class Lexicon(dict):
         return found
 
     def _weigh(self, word: str) -> float:
+        if len(self.positions) >= CACHED_STATES:
+            self._forget_states()
         state, best = self.start, 99
         for letter in word.replace(END, "*") + END:
             after = self.steps[state].get(letter)
@@ -143,18 +153,34 @@ class Lexicon(dict):
 
     def hits(self, chain: str) -> Iterator[tuple[int, int, int, float]]:
         """``(part, start, end, weight)`` of each hit in a chain; parts are joined only where the first alone is no hit."""
+        # Parts joined with what stands between them may be a misspelling, and without it a listed word.
         parts = [m.span() for m in WORD.finditer(chain)]
         at = 0
         while at < len(parts):
             start, after = parts[at][0], at + 1
-            for last in range(at, min(at + PARTS, len(parts))):
-                weight = self._weigh(chain[start : parts[last][1]])
+            split = self._split_word(chain, parts, at)
+            for last in range(at, len(parts)):
+                if last > at and parts[last][1] - start > self.longest and (split is None or last > split):
+                    break
+                weight = MISSPELLED if last == split else self._weigh(chain[start : parts[last][1]])
                 if weight:
                     yield at, start, parts[last][1], weight
                     after = last + 1
                     break
             at = after
 
+    def _split_word(self, chain: str, parts: list[tuple[int, int]], at: int) -> int | None:
+        """The part that completes a listed whole word begun at part ``at``, if it takes several parts."""
+        node = 0
+        for last in range(at, len(parts)):
+            for letter in chain[slice(*parts[last])]:
+                node = self.children[node].get(letter)
+                if node is None:
+                    return None
+            if last > at and END in self.children[node]:
+                return last
+        return None
+
     def __missing__(self, word: str) -> float:
         weight = self._weigh(word) if word.isalpha() else sum(weight for *_, weight in self.hits(word))
         if len(self) >= CACHED_WORDS:
@@ -163,10 +189,20 @@ class Lexicon(dict):
         return weight
 
 
-def _is_quoted(text: str, start: int, end: int) -> bool:
-    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-    near = {*WORD.findall(before)[-4:], *WORD.findall(after)[:4]}
-    return bool((OPENING.search(before) and CLOSING.search(after)) or near & REPORTING)
+def _cues(text: str, start: int, end: int) -> set[str]:
+    """The words next to a hit; they are looked for within a bounded distance."""
+    return {*WORD.findall(text[max(0, start - 80) : start])[-CONTEXT:], *WORD.findall(text[end : end + 80])[:CONTEXT]}
+
+
+def _places(text: str, lexicon: Lexicon) -> Iterator[tuple[int, int, int, float]]:
+    """``(word number, start, end, weight)`` of each hit in a lower-case text."""
+    words = 0
+    for m in CHAIN.finditer(text):
+        if lexicon[m[0]]:
+            for part, start, end, weight in lexicon.hits(m[0]):
+                yield words + part, m.start() + start, m.start() + end, weight
+        words += 1 if m[0].isalpha() else len(WORD.findall(m[0]))
+    yield words, len(text), len(text), 0.0
 
 
 def densest_stretch(text: str, lexicon: Lexicon) -> tuple[float, float]:
@@ -174,16 +210,16 @@ def densest_stretch(text: str, lexicon: Lexicon) -> tuple[float, float]:
     text = text.lower()
     if not any(map(lexicon.__getitem__, CHAIN.findall(text))):
         return 0.0, 0.0
-    best, words, near = 0.0, 0, deque()
-    for m in CHAIN.finditer(text):
-        if lexicon[m[0]]:
-            for part, start, end, weight in lexicon.hits(m[0]):
-                near.append((words + part, weight * (QUOTED if _is_quoted(text, m.start() + start, m.start() + end) else 1)))
-                while near[0][0] <= words + part - STRETCH:
-                    near.popleft()
-                best = max(best, sum(w for _, w in near))
-        words += 1 if m[0].isalpha() else len(WORD.findall(m[0]))
-    return best, math.log(max(1.0, words / STRETCH))
+    best, near, quotations, quoted_to = 0.0, deque(), QUOTATION.finditer(text), (0, 0)
+    for word, start, end, weight in _places(text, lexicon):
+        while quoted_to[1] < end:
+            quoted_to = next((m.span() for m in quotations), (len(text) + 1, len(text) + 1))
+        odds = SURE * (quoted_to[0] <= start) + sum(lexicon.cues.get(w, 0.0) for w in _cues(text, start, end))
+        near.append((word, weight * (QUOTED if odds >= SURE else 1)))
+        while near[0][0] <= word - STRETCH:
+            near.popleft()
+        best = max(best, sum(w for _, w in near))
+    return best, math.log(max(1.0, word / STRETCH))
 
 
 def toxic_weight(text: str, lexicon: Lexicon) -> float:
@@ -208,10 +244,10 @@ def _contexts(texts: DataFrame) -> DataFrame:
 
 def choose_terms(counts: dict[str, int]) -> list[str]:
     """All telling whole words, and the shortest telling beginnings, each lengthened while one continuation makes up nearly all its uses."""
-    chosen = {term for term in counts if term.endswith(END)}
-    for term in counts:
+    chosen, ordered = {term for term in counts if term.endswith(END)}, sorted(counts)
+    for at, term in enumerate(ordered):
         if term[:-1] not in counts:
-            following = [t for t in counts if len(t) > len(term) and t.startswith(term)]
+            following = ordered[at + 1 : bisect_left(ordered, term + "\U0010ffff")]
             for longer in sorted(following, key=len):
                 if len(longer) == len(term) + 1 and longer.startswith(term) and counts[longer] >= 0.9 * counts[term]:
                     term = longer
@@ -230,6 +266,7 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
     totals = dict(contexts.groupBy("toxic").count().collect())
     terms: list[str] = []
     clean: frozenset[str] = frozenset()
+    cues: dict[str, float] = {}
     if len(totals) == 2:
         share = totals[1] / (totals[0] + totals[1])
         lengths = F.when(F.length("word") >= STEM, F.sequence(F.lit(STEM), F.greatest(F.length("word"), F.lit(STEM)))).otherwise(F.array().cast("array<int>"))
@@ -239,7 +276,7 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
         t, c, n = F.col("t"), F.col("c"), F.col("t") + F.col("c")
         evidence = t * F.log(t / (n * share)) + F.when(c > 0, c * F.log(c / (n * (1 - share)))).otherwise(0.0)
         telling = counts.where((t >= 4) & (t > 4 * c)).withColumn("evidence", evidence).where(F.col("evidence") > EVIDENCE)
-        terms = choose_terms({r.term: r.t for r in telling.orderBy(F.desc("evidence"), "term").limit(LEXICON_TERMS).collect()})
+        terms = choose_terms({r.term: r.t for r in telling.collect()})  # the bounded sample bounds them
 
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon = Lexicon(terms, frozenset())
@@ -248,19 +285,34 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
 
         words = contexts.where("toxic = 0").select("word").distinct()
         clean = frozenset(r.word for r in words.mapInArrow(near, "word string").collect())
-    weighed = _weights(texts, ToxicityModel(terms, clean, 0.0, 0.0), "toxic").select(F.col("id").cast("double").alias("label"), "weight", "stretches")
+
+        def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon = Lexicon(terms, clean)
+            for batch in batches:
+                for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    lower = (text.as_py() or "").lower()
+                    found = {"", *(w for _, start, end, weight in _places(lower, lexicon) if weight for w in _cues(lower, start, end))}
+                    if len(found) > 1:
+                        yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(found)), pa.array(list(found))], ["toxic", "cue"])
+
+        near_hits = texts.select("toxic", "text").mapInArrow(signs, "toxic long, cue string").groupBy("cue")
+        uses_near = {r.cue: (r.t, r.c) for r in near_hits.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).where((F.col("c") >= CUE_TEXTS) | (F.col("cue") == "")).collect()}
+        all_toxic, all_clean = uses_near.pop("", (0, 0))
+        odds = {w: math.log((c + 0.5) / (all_clean + 1)) - math.log((t + 0.5) / (all_toxic + 1)) for w, (t, c) in uses_near.items()}
+        cues = {w: value for w, value in odds.items() if value > 1}
+    weighed = _weights(texts, ToxicityModel(terms, clean, cues, 0.0, 0.0), "toxic").select(F.col("id").cast("double").alias("label"), "weight", "stretches")
     # Two rows that hold at any data: a text with many hits is toxic, one without is not.
     weighed = weighed.unionByName(docs.sparkSession.createDataFrame([(1.0, 5.0, 0.0), (0.0, 0.0, 0.0)], "label double, weight double, stretches double"))
     least, most = (Matrices.dense(1, 2, [slope, -1.0]) for slope in (0.0, math.inf))  # the number of stretches divides the odds
     logistic = LogisticRegression(regParam=0.001, lowerBoundsOnCoefficients=least, upperBoundsOnCoefficients=most)
     fit = logistic.fit(weighed.select("label", array_to_vector(F.array(F.log1p("weight"), "stretches")).alias("features")))
     texts.unpersist(), contexts.unpersist()
-    return ToxicityModel(terms, clean, float(fit.coefficients[0]), float(fit.intercept))
+    return ToxicityModel(terms, clean, cues, float(fit.coefficients[0]), float(fit.intercept))
 
 
 def _weights(texts: DataFrame, model: ToxicityModel, id_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms, model.clean)
+        lexicon = Lexicon(model.terms, model.clean, model.cues)
         for batch in batches:
             found = [densest_stretch(text.as_py() or "", lexicon) for text in batch.column(1)]
             columns = [pa.array([pair[i] for pair in found], pa.float64()) for i in (0, 1)]
@@ -286,7 +338,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
         return model.slope * math.log1p(weight) - stretches < least
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms, model.clean)
+        lexicon = Lexicon(model.terms, model.clean, model.cues)
         for batch in batches:
             yield batch.filter(pa.array([passes(text.as_py() or "", lexicon) for text in batch.column(text_col)], pa.bool_()))
 

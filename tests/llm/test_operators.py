@@ -177,6 +177,37 @@ def test_words_under_a_stem_keep_their_own_tolerance():
     assert toxicity.toxic_weight("you st1nker and st*nky", lexicon) == 1
 
 
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_lexicon_matches_plain_edit_distance_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "CACHED_STATES", 300)
+    monkeypatch.setattr(toxicity, "CACHED_WORDS", 500)
+    rng = np.random.default_rng(11)
+    word = lambda least, most: "".join(rng.choice(list("abc"), rng.integers(least, most)))
+    terms = sorted({word(3, 14) + "." for _ in range(25)})
+    lexicon = toxicity.Lexicon(terms, frozenset())
+    for _ in range(4000):
+        own = word(1, 15)
+        edits = [n for t in terms if (n := _edits(own, t[:-1])) <= toxicity.allowed_edits(t)]
+        assert lexicon[own] == (0 if not edits else 0.5 if min(edits) else 1)
+        assert len(lexicon.positions) < 320 and len(lexicon) <= 500
+
+
+def test_abuse_near_quotations_and_in_pieces_is_no_quotation():
+    lexicon = toxicity.Lexicon(["stinker."], frozenset(), {"slur": 2.5})  # made-up insult
+    weigh = lambda text: toxicity.toxic_weight(text, lexicon)
+    assert weigh('"yes" you stinker "no"') == weigh("I said you stinker") == weigh('a 5" stinker and 6" more') == 1
+    assert weigh("you st-ink-er") == weigh("you s-t-i-n-k-e-r") == weigh("you stink.er,bye") == 0.5
+    assert weigh('they wrote "you stinker" there') == weigh("« stinker »") == weigh("the slur stinker") == 0.2
+
+
 def test_toxicity_learns_terms(spark):
     rng = np.random.default_rng(4)  # invented insults in invented text
     plain = [f"w{''.join(rng.choice(list('abcdefgh'), 5))}" for _ in range(80)]
