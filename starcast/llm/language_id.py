@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bound_batches
-from starcast.llm.sampling import bounded_sample
+from starcast.llm.sampling import sample_per_label
 
 BUCKETS = 1 << 16
-SAMPLE_DOCS = 8000
+SAMPLE_DOCS = 2000
 SWITCH = 25.0
 """Log-likelihood that another language must gain before a span changes."""
 BLOCK = 1 << 20
@@ -82,7 +81,7 @@ def _grams(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 
 def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
                   sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learns from at most ``sample_docs`` of the rows with a language; n-gram counts are summed in Spark."""
+    """Learns from at most ``sample_docs`` rows of each language; n-gram counts are summed in Spark."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -97,8 +96,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
             at = np.flatnonzero(both)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(both[at])], ["lang", "bucket", "n"])
 
-    bound_batches(docs.sparkSession)
-    sample = bounded_sample(docs, id_col, F.col(lang_col), sample_docs).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    sample = sample_per_label(docs, id_col, F.col(lang_col), sample_docs).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     counts = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((len(languages), BUCKETS + len(SCRIPTS) + 2))
@@ -157,7 +155,6 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
                 spans.append([{"first_word": a, "words": b - a, "lang": model.languages[path[a]]} for a, b in zip(edges, edges[1:])])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, span)], ["id", "lang", "score", "spans"])
 
-    bound_batches(docs.sparkSession)
     span = pa.list_(pa.struct([("first_word", pa.int64()), ("words", pa.int64()), ("lang", pa.string())]))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()

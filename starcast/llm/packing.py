@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from starcast.llm.batches import bound_batches
 from starcast.llm.tokens import open_tokenizer, token_ids
 
 DIMENSIONS = 3
@@ -146,7 +145,6 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
         if sequences.pieces:
             yield sequences.taken(id_type)
 
-    bound_batches(docs.sparkSession)
     id_type = to_arrow_type(docs.schema[id_col].dataType)
     key = F.pandas_udf(curve_keys, "long")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

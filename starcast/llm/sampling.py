@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 
 def bounded_sample(rows: DataFrame, id_col: str, label: Column, most: int) -> DataFrame:
@@ -14,3 +15,11 @@ def bounded_sample(rows: DataFrame, id_col: str, label: Column, most: int) -> Da
     ids = rows.where(label.isNotNull()).select(F.col(id_col).alias("_chosen")).where("_chosen is not null")
     chosen = ids.orderBy(F.xxhash64("_chosen"), "_chosen").limit(most)
     return rows.where(label.isNotNull()).join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen"), "left_semi")
+
+
+def sample_per_label(rows: DataFrame, id_col: str, label: Column, most: int) -> DataFrame:
+    """At most ``most`` rows of each label, so that rare labels are not crowded out; the same rows in every run."""
+    ids = rows.where(label.isNotNull()).select(F.col(id_col).alias("_chosen"), label.alias("_label")).where("_chosen is not null")
+    place = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_chosen"), "_chosen"))
+    chosen = ids.withColumn("_place", place).where(F.col("_place") <= most)
+    return rows.join(chosen, (F.col(id_col) == F.col("_chosen")) & (label == F.col("_label")), "left_semi")

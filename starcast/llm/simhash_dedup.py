@@ -25,7 +25,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bound_batches
 from starcast.llm.components import connected_components
 from starcast.runtime import materialize
 
@@ -65,7 +64,6 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
 
-    bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, bits long")
 
@@ -175,7 +173,15 @@ def near_groups(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id of each near-duplicate group, all columns unchanged."""
-    groups = near_groups(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    """``docs`` with one row of each near-duplicate group, all columns unchanged.
+
+    The row with the smallest id stays. Rows without an id come last, and rows that share an id
+    are told apart, so exactly one row of a group is left whatever its ids are.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(rows, "rows-to-screen")  # fixes the row numbers
+    own_id = F.col(f"doc.`{id_col}`")
+    keyed = rows.select(F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), "row").alias("key"), F.col(f"doc.`{text_col}`").alias("text"))
+    groups = near_groups(keyed, shingle_words, max_bits, "key", "text")
+    dropped = groups.where(F.col("key.row") != F.col("component_id.row")).select(F.col("key.row").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -33,7 +33,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bound_batches
 from starcast.llm import repeat_filter
 from starcast.runtime import materialize
 
@@ -173,7 +172,6 @@ def repeated_words(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
                    filter_bits: int = repeat_filter.BITS) -> DataFrame:
     """``(id, cuts)``: for each document with repeated passages, the first words of all of them."""
     spark = docs.sparkSession
-    bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     counts = materialize(_prefixes(source, window).groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-prefixes")
     position = F.expr(f"pmod(prefix, {filter_bits})")

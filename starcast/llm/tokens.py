@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starcast.llm.batches import bound_batches
 
 CHUNK = 1 << 16
 """Characters of a text that are encoded at once."""
@@ -185,7 +184,6 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, id_col: str
             counts = [len(token_ids(model, text.as_py() or "")) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
-    bound_batches(docs.sparkSession)
     text = F.col(text_col)
     source = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
     counted = source.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, n_bytes long, n_tokens long")

@@ -36,7 +36,6 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import bound_batches
 from starcast.llm.sampling import bounded_sample
 
 SAMPLE_TOXIC = 2000
@@ -258,7 +257,6 @@ def choose_terms(counts: dict[str, int]) -> list[str]:
 def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
                  sample_toxic: int = SAMPLE_TOXIC, sample_clean: int = SAMPLE_CLEAN) -> ToxicityModel:
     """Learns from at most ``sample_toxic`` and ``sample_clean`` of the rows labelled 1 and 0."""
-    bound_batches(docs.sparkSession)
     label = F.col(toxic_col).cast("long")
     chosen = [bounded_sample(docs, id_col, F.when(label == value, label), most) for value, most in ((1, sample_toxic), (0, sample_clean))]
     texts = chosen[0].unionByName(chosen[1]).select(label.alias("toxic"), F.col(text_col).alias("text")).cache()
@@ -318,7 +316,6 @@ def _weights(texts: DataFrame, model: ToxicityModel, id_col: str) -> DataFrame:
             columns = [pa.array([pair[i] for pair in found], pa.float64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "weight", "stretches"])
 
-    bound_batches(texts.sparkSession)
     return texts.select(F.col(id_col).alias("id"), "text").mapInArrow(run, f"id {texts.schema[id_col].dataType.simpleString()}, weight double, stretches double")
 
 
@@ -342,5 +339,4 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
         for batch in batches:
             yield batch.filter(pa.array([passes(text.as_py() or "", lexicon) for text in batch.column(text_col)], pa.bool_()))
 
-    bound_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.url_labels import ALLOWED, BLOCKED, PREFIXES
+from starcast.llm.url_labels import ALLOWED, BLOCKED, ENDINGS, PREFIXES
 
 FEATURES = 1 << 18
 LENGTHS = (3, 4, 5)
@@ -48,13 +48,18 @@ def _grams() -> Column:
     return F.array_distinct(F.concat(*each))
 
 
+def labelled_urls() -> list[tuple[str, float]]:
+    """The library's own ``(url, 1.0 to block)`` rows: every site with each prefix, with and without its path."""
+    return [
+        (f"http://{prefix}{url.split('/')[0]}.{ENDINGS[(at + number) % len(ENDINGS)]}/{path}", label)
+        for urls, label in ((BLOCKED, 1.0), (ALLOWED, 0.0)) for at, url in enumerate(urls)
+        for number, prefix in enumerate(PREFIXES) for path in ("", url.split("/", 1)[1])
+    ]
+
+
 def train_url_model(spark: SparkSession, labelled: Sequence[tuple[str, float]] | None = None) -> PipelineModel:
     """Fits the classifier to ``(url, 1.0 to block)`` rows."""
-    rows = labelled or [
-        (f"http://{prefix}{url.split('/')[0]}.com/{path}", label)
-        for urls, label in ((BLOCKED, 1.0), (ALLOWED, 0.0)) for url in urls
-        for prefix in PREFIXES for path in ("", url.split("/", 1)[1])
-    ]
+    rows = labelled or labelled_urls()
     table = with_host_and_path(spark.createDataFrame(rows, "url string, label double")).withColumn("grams", _grams())
     blocked = sum(label for _, label in rows)  # both classes count alike, however many URLs each has
     weight = F.when(F.col("label") == 1, len(rows) / 2 / max(blocked, 1)).otherwise(len(rows) / 2 / max(len(rows) - blocked, 1))

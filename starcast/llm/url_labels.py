@@ -1,21 +1,30 @@
 """A small hand-labelled table of invented URLs: what a crawl should leave out, and ordinary sites.
 
-All lie in a domain reserved for examples; ``url_filter`` puts a top-level domain behind it.
+All lie in a domain reserved for examples; ``url_filter`` puts one of ``ENDINGS`` behind it.
 """
 
 BLOCKED = """
-casino-royal.example/play casino-bonus.example/slots best-casino.example/en/1 mycasino.example/jackpot win-casino.example/de/2
-free-bets.example/today betting-odds.example/football sports-bets.example/live bets-online.example/fr/3 winbig-slots.example/spin
+casino-royal.example/play casino-bonus.example/slots best-casino.example/en/1 mycasino.example/jackpot 
+betting-odds.example/football sports-bets.example/live bets-online.example/fr/3 winbig-slots.example/spin
 poker-win.example/tables slot-wins.example/bonus jackpot-win.example/es/4 free-spins.example/now lucky-bets.example/en/5
-adult-x.example/videos adult-chat.example/live xxx-tube.example/watch adult-dating.example/en/6 hot-adult.example/pics x-adult.example/fr/7
+adult-chat.example/live xxx-tube.example/watch adult-dating.example/en/6 hot-adult.example/pics 
 porn-free.example/clips sexcam.example/room escort-city.example/list nude-x.example/gallery adult-films.example/de/8
-cheap-pills.example/order buy-pills.example/online cheap-meds.example/viagra pills-shop.example/en/9 diet-pills.example/offer
+buy-pills.example/online diet-tablets.example/cheap cheap-meds.example/viagra pills-shop.example/en/9 diet-pills.example/offer
 viagra-cheap.example/buy pharma-pills.example/es/10 cheap-watches.example/replica replica-cheap.example/bags cheap-loans.example/payday
-spam-farm.example/links link-farm.example/seo seo-spam.example/boost spam-mail.example/en/11 content-farm.example/fr/12 spamlinks.example/page
-ads-track.example/pixel track-ads.example/click ad-tracker.example/beacon clicks-ads.example/banner adserver-track.example/en/13 popup-ads.example/de/14
+seo-spam.example/boost spam-mail.example/en/11 spam-blogs.example/post seo-links.example/buy content-farm.example/fr/12 spamlinks.example/page
+ad-tracker.example/beacon tracking-pixel.example/view best-ads.example/click clicks-ads.example/banner adserver-track.example/en/13 popup-ads.example/de/14
+notes.mountain.example/free-casino-bonus hotel-lake.example/casino-games village.example/slots-bonus players.example/online-poker
+royal-slots.example/casino bet-now.example/odds superbets.example/win betting-tips.example/bonus lotto-jackpot.example/play free-slots.example/casino
+adult-cams.example/live adults-only.example/gallery free-porn.example/videos sexy-chat.example/adult xxx-movies.example/free river.example/adult-videos
+pills-online.example/cheap cheap-viagra.example/pills slim-pills.example/buy meds-online.example/order meadow.example/buy-cheap-pills
+spam-links.example/seo seo-farm.example/links link-spam.example/farm click-farm.example/boost harbour.example/spam-links
+ads-banner.example/click track-clicks.example/ads ad-server.example/track tracker-ads.example/pixel popads.example/banner
 malware-get.example/setup free-crack.example/keygen warez-free.example/download phish-login.example/account hack-tools.example/en/15
 """.split()
 
+ENDINGS = ("com", "net", "org", "info", "co", "io")
+"""Top-level domains, dealt in turn to both kinds of sites, so that none of them tells the kinds apart."""
+
 PREFIXES = ("", "www.", "m.", "blog.")
 """Every site is shown to the classifier with each of these, with and without its path, so that the site's own name decides."""
 

@@ -294,3 +294,29 @@ def test_url_classifier_reads_past_numbers_and_the_whole_host(spark):
     labelled = [(f"http://{name}.{end}/", float(end == "zzz")) for name in ("roses", "tulips", "bread", "soup") for end in ("zzz", "org")]
     pages = spark.createDataFrame([(1, "http://maps.zzz/"), (2, "http://maps.org/")], "page_id long, url string")
     assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], url_filter.train_url_model(spark, labelled)).collect()} == {1: "block", 2: "allow"}
+
+
+def test_url_classifier_judges_sites_that_it_has_not_seen(spark):
+    rows = url_filter.labelled_urls()
+    site = lambda url: re.search(r"([^./]+)\.example", url)[1]
+    held_out = lambda url: zlib.crc32(site(url).encode()) % 4 == 0
+    model = url_filter.train_url_model(spark, [r for r in rows if not held_out(r[0])])
+    unseen = [(i, url, "block" if label else "allow") for i, (url, label) in enumerate(rows) if held_out(url)]
+    judged = url_filter.judge_urls(spark.createDataFrame(unseen, "page_id long, url string, expected string"), [], model)
+    right = sum(r.verdict == unseen_verdict for r, unseen_verdict in ((r, {i: v for i, _, v in unseen}[r.page_id]) for r in judged.collect()))
+    print("held-out sites:", right, "of", len(unseen))
+    assert right >= 0.85 * len(unseen)
+
+
+def test_one_row_of_each_near_group_stays_whatever_its_ids(spark):
+    rows = [(None, "a b c d", 1), (None, "a b c d", 2), (7, "a b c d", 3), (8, "q r s t u", 4), (8, "q r s t u", 5), (8, "other words than those", 6), (None, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = simhash_dedup.drop_near_copies(docs, 3, 2)
+    found = {r.row for r in kept.collect()}
+    assert kept.columns == docs.columns and {3, 6, 7} <= found and len(found) == 4 and len(found & {4, 5}) == 1
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the and of with this", "en") for i in range(300)] + [(900, "это что как для они был", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit_languages(docs, sample_docs=5).languages == ["en", "ru"]
