@@ -61,11 +61,9 @@ def train_url_model(spark: SparkSession, labelled: Sequence[tuple[str, float]] |
     """Fits the classifier to ``(url, 1.0 to block)`` rows."""
     rows = labelled or labelled_urls()
     table = with_host_and_path(spark.createDataFrame(rows, "url string, label double")).withColumn("grams", _grams())
-    blocked = sum(label for _, label in rows)  # both classes count alike, however many URLs each has
-    weight = F.when(F.col("label") == 1, len(rows) / 2 / max(blocked, 1)).otherwise(len(rows) / 2 / max(len(rows) - blocked, 1))
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    fit = LogisticRegression(regParam=0.0001, maxIter=100, weightCol="weight", standardization=False)
-    return Pipeline(stages=[hashed, fit]).fit(table.withColumn("weight", weight).coalesce(1))
+    fit = LogisticRegression(regParam=0.0001, maxIter=100, standardization=False)
+    return Pipeline(stages=[hashed, fit]).fit(table.coalesce(1))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: PipelineModel, id_col: str = "page_id",

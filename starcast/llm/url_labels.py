@@ -19,7 +19,13 @@ adult-cams.example/live adults-only.example/gallery free-porn.example/videos sex
 pills-online.example/cheap cheap-viagra.example/pills slim-pills.example/buy meds-online.example/order meadow.example/buy-cheap-pills
 spam-links.example/seo seo-farm.example/links link-spam.example/farm click-farm.example/boost harbour.example/spam-links
 ads-banner.example/click track-clicks.example/ads ad-server.example/track tracker-ads.example/pixel popads.example/banner
-malware-get.example/setup free-crack.example/keygen warez-free.example/download phish-login.example/account hack-tools.example/en/15
+casino-city.example/roulette vip-casino.example/bonus casinos-online.example/en/15 roulette-win.example/spin bingo-bets.example/jackpot
+livebets.example/odds free-poker.example/tables poker-bonus.example/fr/16 spins-jackpot.example/slots gambling-tips.example/casino
+nude-cams.example/live sexcams.example/adult sex-videos.example/free porn-tube.example/de/17 escort-girls.example/adult nude-pics.example/gallery
+adult-shop.example/xxx xxx-pics.example/es/18 pills-direct.example/buy meds-cheap.example/pills pharma-shop.example/viagra replica-bags.example/cheap
+payday-loans.example/fast quick-loans.example/payday cheap-replica.example/watches hack-account.example/phish keygen-crack.example/download
+warez-tools.example/hack phish-mail.example/login pixel-ads.example/track popup-click.example/ads adclicks.example/banner spammer.example/links
+backlinks-seo.example/buy mail-spam.example/boost farm-content.example/seo malware-get.example/setup free-crack.example/keygen warez-free.example/download phish-login.example/account hack-tools.example/en/15
 """.split()
 
 ENDINGS = ("com", "net", "org", "info", "co", "io")
@@ -41,5 +47,20 @@ escuela.example/es/51 ciudad.example/es/52 cocina.example/es/53 science.example/
 forum.cycling.example/thread/7 shop.books.example/item/12 hospital.example/patients city-council.example/minutes parish.example/events
 photos.nature.example/birds astronomy.example/stars railway.example/timetable football-club.example/fixtures orchestra.example/concerts
 openmaps.example/tiles archive.example/papers/1912 gazette.example/issues school.example/calendar charity.example/donate
+apple.example/en/60 bakery.example/de/61 beach.example/fr/62 bicycle.example/es/63 boat.example/en/64 bridge.example/de/65 butter.example/fr/66
+camera.example/es/67 candle.example/en/68 carpet.example/de/69 castle.example/fr/70 cheese.example/es/71 chess.example/en/72 choir.example/de/73
+church.example/fr/74 cinema.example/es/75 climate.example/en/76 coffee.example/de/77 compass.example/fr/78 concert.example/es/79 cotton.example/en/80
+cricket.example/de/81 dance.example/fr/82 dentist.example/es/83 desert.example/en/84 doctor.example/de/85 dolphin.example/fr/86 drawing.example/es/87
+engine.example/en/88 estate.example/de/89 family.example/fr/90 farmers.example/es/91 ferry.example/en/92 fishing.example/de/93 flower.example/fr/94
+forest.example/es/95 fountain.example/en/96 furniture.example/de/97 gallery.example/fr/98 geology.example/es/99 glass.example/en/100 grammar.example/de/101
+guitar.example/fr/102 hiking.example/es/103 history.example/en/104 holiday.example/de/105 horse.example/fr/106 island.example/es/107 jacket.example/en/108
+kitchen.example/de/109 lamp.example/fr/110 language.example/es/111 lawyer.example/en/112 letters.example/de/113 lighthouse.example/fr/114 market.example/es/115
+medicine.example/en/116 mineral.example/de/117 mirror.example/fr/118 mountain.example/es/119 music.example/en/120 ocean.example/de/121 office.example/fr/122
+paint.example/es/123 palace.example/en/124 paper.example/de/125 pencil.example/fr/126 piano.example/es/127 planet.example/en/128 plumber.example/de/129
+poetry.example/fr/130 pottery.example/es/131 puzzle.example/en/132 rabbit.example/de/133 radio.example/fr/134 river.example/es/135 sailing.example/en/136
+salad.example/de/137 school.example/fr/138 sculpture.example/es/139 singing.example/en/140 soccer.example/de/141 spring.example/fr/142 stable.example/es/143
+stories.example/en/144 summer.example/de/145 surgery.example/fr/146 tailor.example/es/147 teacher.example/en/148 tennis.example/de/149 tower.example/fr/150
+train.example/es/151 valley.example/en/152 village.example/de/153 violin.example/fr/154 walking.example/es/155 water.example/en/156 weaving.example/de/157
+window.example/fr/158 winery.example/es/159 wood.example/en/160 writing.example/de/161 yoga.example/fr/162 zoology.example/es/163
 ironing.example/en/54 thing.example/en/55 shell.example/en/56 enable.example/en/57 ethan.example/en/58 hearth.example/en/59
 """.split()
