@@ -8,6 +8,12 @@ sum per candidate and partition; a ``groupBy`` adds the partials. The rows
 never leave their partition, and the candidate matrix travels with the task:
 the population of a search, or one block of a table of candidates.
 
+A search scans the same rows hundreds of times, so it first packs rows with
+similar values into blocks. Where a candidate's predictions are all too high
+or all too low within a block, the block's summed columns give its exact error
+at once; only the other blocks are worked out row by row. The share of those
+falls as the rows grow denser.
+
 The search itself keeps the population on the driver: it is model
 parameters (population x 6 numbers), never data.
 """
@@ -30,6 +36,11 @@ from starcast.operators.linear import LinearModel
 
 MAE_FLOOR = 1e-12
 BLOCK_ROWS = 1024
+NEAR_ROWS = 128
+"""Similar rows in a block of a search."""
+SORTED_ROWS = 1 << 19
+"""Rows of a task that are sorted into blocks together."""
+BLOCKS_AT_ONCE = 64
 BLOCK_MODELS = 4096
 """Candidates of a table that one scan scores."""
 Candidate = tuple[int, Sequence[float], float]
@@ -45,24 +56,21 @@ def _population_arrays(models: Sequence[tuple[int, Sequence[float], float]]):
     return ids, w, b
 
 
-def _abs_error_partials(ids: np.ndarray, w: np.ndarray, b: np.ndarray, names: Sequence[str], label: str,
-                        weight: str | None = None):
+def _abs_error_partials(ids: np.ndarray, w: np.ndarray, b: np.ndarray, names: Sequence[str], label: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(ids), dtype=np.float64)
         n = 0
         for batch in batches:
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names]).astype(np.float64)
             y = batch.column(label).to_numpy(zero_copy_only=False).astype(np.float64)
-            c = (batch.column(weight).to_numpy(zero_copy_only=False).astype(np.float64) if weight
-                 else np.ones(len(y)))
             for lo in range(0, len(y), BLOCK_ROWS):
-                xb, yb, cb = x[lo:lo + BLOCK_ROWS], y[lo:lo + BLOCK_ROWS], c[lo:lo + BLOCK_ROWS]
+                xb, yb = x[lo:lo + BLOCK_ROWS], y[lo:lo + BLOCK_ROWS]
                 p = xb @ w.T
                 p += b
                 p -= yb[:, None]
                 np.abs(p, out=p)
-                total += cb @ p
-            n += int(c.sum())
+                total += p.sum(axis=0)
+            n += len(y)
         if n:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(total), pa.array(np.full(len(ids), n, dtype=np.int64))],
@@ -160,12 +168,78 @@ class GeneticResult:
     history: list[float] = field(default_factory=list)
 
 
-def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str], label: str) -> tuple[np.ndarray, np.ndarray]:
-    """MAE and fitness of every row of ``population`` (genes: five weights, then the bias), one scan."""
+def _near_rows_first(values: np.ndarray) -> np.ndarray:
+    """An order of the rows in which every ``NEAR_ROWS`` consecutive ones have similar values: halved again and again where they vary most."""
+    with np.errstate(invalid="ignore"):
+        spread = values.std(axis=0)
+        values = values / np.where(spread > 0, spread, 1.0)
+        parts, found = [np.arange(len(values))], []
+        while parts:
+            part = parts.pop()
+            if len(part) <= NEAR_ROWS:
+                found.append(part)
+                continue
+            column = values[part, values[part].std(axis=0).argmax()]
+            middle = -(-len(part) // NEAR_ROWS) // 2 * NEAR_ROWS
+            part = part[np.argpartition(column, middle)]
+            parts += [part[middle:], part[:middle]]
+    return np.concatenate(found)
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of ``NEAR_ROWS`` rows (features, label, count) as packed doubles: features, 1, minus the label, count."""
+    def pack(rows: np.ndarray) -> pa.RecordBatch:
+        rows = rows[_near_rows_first(rows[:, :-1])]
+        short = np.repeat(rows[-1:], -len(rows) % NEAR_ROWS, axis=0)
+        short[:, -1] = 0  # rows that only fill the last block count nothing
+        rows = np.concatenate([rows, short])
+        rows = np.column_stack([rows[:, :-2], np.ones(len(rows)), -rows[:, -2], rows[:, -1]])
+        return pa.RecordBatch.from_arrays([pa.array([block.tobytes() for block in rows.reshape(-1, NEAR_ROWS, rows.shape[1])], pa.binary())], ["block"])
+
+    waiting, n = [], 0
+    for batch in batches:
+        waiting.append(np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns]))
+        n += batch.num_rows
+        if n >= SORTED_ROWS:
+            yield pack(np.concatenate(waiting))
+            waiting, n = [], 0
+    if n:
+        yield pack(np.concatenate(waiting))
+
+
+def _block_error_partials(population: np.ndarray):
+    """As :func:`_abs_error_partials`, over packed blocks and for a population of genes."""
+    w = np.vstack([population.T, np.ones(len(population))])
+    size = np.abs(w)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(len(population)), 0
+        for batch in batches:
+            packed = np.frombuffer(b"".join(batch.column(0).to_pylist())).reshape(-1, NEAR_ROWS, len(w) + 1)
+            for lo in range(0, len(packed), BLOCKS_AT_ONCE):
+                rows, counts = packed[lo:lo + BLOCKS_AT_ONCE, :, :-1], packed[lo:lo + BLOCKS_AT_ONCE, :, -1]
+                low, high = rows.min(axis=1), rows.max(axis=1)
+                # No error in a block is further than ``reach`` from the one in its middle. NaN compares as mixed.
+                middle, reach = (low + high) / 2 @ w, (high - low) / 2 @ size
+                mixed = ~(np.abs(middle) > reach)
+                total += np.where(mixed, 0.0, np.abs((counts[:, None] @ rows)[:, 0] @ w)).sum(axis=0)
+                for block in np.flatnonzero(mixed.any(axis=1)):
+                    models = np.flatnonzero(mixed[block])
+                    errors = rows[block] @ w[:, models]
+                    total[models] += counts[block] @ np.abs(errors, out=errors)
+                n += int(counts.sum())
+        if n:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(population))), pa.array(total), pa.array(np.full(len(population), n))],
+                names=["model_id", "abs_err_sum", "n"],
+            )
+    return run
+
+
+def _mean_errors(blocks: DataFrame, population: np.ndarray) -> np.ndarray:
+    """MAE of every row of ``population`` (genes: the weights, then the bias), one scan."""
     k = len(population)
-    ids = np.arange(k, dtype=np.int64)
-    run = _abs_error_partials(ids, population[:, :-1], population[:, -1], names, label, WEIGHT)
-    partials = rows.select(*names, label, WEIGHT).mapInArrow(run, PARTIAL_SCHEMA)
+    partials = blocks.mapInArrow(_block_error_partials(population), PARTIAL_SCHEMA)
     sums = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("abs_err_sum"), F.sum("n").alias("n"))
     got = sums.toArrow()
     if got.num_rows == 0:
@@ -176,9 +250,11 @@ def _fitness_vector(rows: DataFrame, population: np.ndarray, names: Sequence[str
     with np.errstate(invalid="ignore", divide="ignore"):
         mae = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
     # Round to 12 significant digits so partition-dependent summation order cannot redirect the draws.
-    mae = np.array([float(f"{m:.12g}") for m in mae])
-    fit = 1.0 / np.power(np.maximum(mae, MAE_FLOOR), 3)
-    return mae, fit
+    return np.array([float(f"{m:.12g}") for m in mae])
+
+
+def _fitness(mae: np.ndarray) -> np.ndarray:
+    return 1.0 / np.power(np.maximum(mae, MAE_FLOOR), 3)
 
 
 def _next_generation(pop: np.ndarray, fit: np.ndarray, cfg: GeneticSettings, rng: np.random.Generator) -> np.ndarray:
@@ -215,26 +291,36 @@ def collapse_repeats(rows: DataFrame, names: Sequence[str] = FEATURES, label: st
     return rows.groupBy(*names, label).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 
+def _errors_by_genes(blocks: DataFrame, population: np.ndarray, known: dict[bytes, float]) -> dict[bytes, float]:
+    """The MAE of each candidate by its genes; one scan scores those that are not ``known`` yet, each once."""
+    by_genes = {genes.tobytes(): genes for genes in population}
+    new = [key for key in by_genes if key not in known]
+    found = dict(zip(new, _mean_errors(blocks, np.array([by_genes[key] for key in new])).tolist())) if new else {}
+    return {key: found[key] if key in found else known[key] for key in by_genes}
+
+
 def _evolve(train_rows: DataFrame, pop: np.ndarray, breed: Callable[[int, np.ndarray, np.ndarray], np.ndarray], generations: int,
             partitions: int | None, names: Sequence[str], label: str) -> GeneticResult:
     """Replace ``pop`` ``generations`` times by ``breed(generation, population, fitness)``; the last generation's fittest wins.
 
-    ``train_rows`` is collapsed to distinct rows with counts and cached for the generations' scans.
+    ``train_rows`` is collapsed to distinct rows with counts, packed into blocks and cached for the generations' scans.
     """
     partitions = partitions or train_rows.sparkSession.sparkContext.defaultParallelism
-    rows = runtime.persisted(collapse_repeats(train_rows, names, label).repartition(partitions))
+    rows = collapse_repeats(train_rows, names, label).repartition(partitions)
+    blocks = runtime.persisted(rows.mapInArrow(_pack_blocks, "block binary"))
     try:
-        history = []
-        for generation in range(generations):
-            mae, fit = _fitness_vector(rows, pop, names, label)
-            history.append(float(np.nanmin(mae)))
-            pop = breed(generation, pop, np.nan_to_num(fit, nan=0.0))
-        mae, fit = _fitness_vector(rows, pop, names, label)
+        history, known = [], {}
+        for generation in range(generations + 1):
+            known = _errors_by_genes(blocks, pop, known)  # children that equal a parent keep its error
+            mae = np.array([known[genes.tobytes()] for genes in pop])
+            if generation < generations:
+                history.append(float(np.nanmin(mae)))
+                pop = breed(generation, pop, np.nan_to_num(_fitness(mae), nan=0.0))
     finally:
-        rows.unpersist()
+        blocks.unpersist()
     best = int(np.nanargmin(mae))
     model = LinearModel.of(pop[best, :-1], pop[best, -1])
-    return GeneticResult(model, float(mae[best]), float(fit[best]), generations, generations + 1, history)
+    return GeneticResult(model, float(mae[best]), float(_fitness(mae)[best]), generations, generations + 1, history)
 
 
 def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
@@ -247,7 +333,7 @@ def genetic_fit(train_rows: DataFrame, settings: GeneticSettings | None = None,
     fitness 1 / MAE^3; a pair swaps tails at a cut in 0..6 with probability
     ``crossover_rate``; each gene then mutates with ``mutation_rate``.
     Children replace the whole population; the winner is the fittest model of
-    the last generation, scored once more (generations + 1 scans in all).
+    the last generation (generations + 1 scans in all).
     """
     cfg = settings or GeneticSettings()
     rng = np.random.default_rng(cfg.seed)

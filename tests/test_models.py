@@ -115,3 +115,31 @@ def test_ridge_matches_mllib_sgd(spark, sf0001):
         theirs = RidgeRegressionWithSGD.train(points, iterations=iterations, step=step, regParam=0.0,
                                               miniBatchFraction=1.0, intercept=False)
         assert [*ours.weights, ours.bias] == pytest.approx(list(theirs.weights), abs=1e-9)
+
+
+def test_search_works_out_few_rows_and_scores_repeated_candidates_once(spark, monkeypatch):
+    """Packed blocks give each candidate's plain error, also with counts, a short last block and a missing value."""
+    rng = np.random.default_rng(5)
+    rows = np.column_stack([rng.normal(size=(5000, 5)), rng.integers(1, 6, 5000), rng.integers(1, 4, 5000)]).astype(float)
+    population = np.vstack([rng.normal(size=(20, 6)), [[0, 0, 0, 0, 0, 9.0]]])
+    plain = rows[:, 6] @ np.abs(rows[:, :5] @ population[:, :5].T + population[:, 5] - rows[:, 5:6]) / rows[:, 6].sum()
+    table = spark.createDataFrame(rows.tolist(), [*FEATURES, "rating", genetic.WEIGHT]).repartition(3)
+    blocks = table.mapInArrow(genetic._pack_blocks, "block binary").cache()
+    assert genetic._mean_errors(blocks, population) == pytest.approx(plain, rel=1e-10)
+    missing = table.limit(1).withColumn("price", F.lit(None).cast("double"))
+    assert np.isnan(genetic._mean_errors(missing.mapInArrow(genetic._pack_blocks, "block binary"), population[:20])).all()
+    scored = []
+    mean_errors = genetic._mean_errors
+    monkeypatch.setattr(genetic, "_mean_errors", lambda b, p: scored.append(len(p)) or mean_errors(b, p))
+    known = genetic._errors_by_genes(blocks, population[:10], {})
+    genetic._errors_by_genes(blocks, np.vstack([population[5:15], population[12:15]]), known)
+    assert scored == [10, 5]
+
+
+def test_near_rows_share_blocks():
+    """Most blocks of a search lie on one side of a model, so few rows are worked out one by one."""
+    rows = np.random.default_rng(6).normal(size=(1 << 15, 3))
+    order = genetic._near_rows_first(rows)
+    assert np.array_equal(np.sort(order), np.arange(len(rows)))
+    side = rows[order].sum(axis=1).reshape(-1, genetic.NEAR_ROWS) > 0
+    assert (side.all(axis=1) | ~side.any(axis=1)).mean() > 0.6
