@@ -40,6 +40,8 @@ NEAR_ROWS = 128
 """Similar rows in a block of a search."""
 SORTED_ROWS = 1 << 19
 """Rows of a task that are sorted into blocks together."""
+RANGES_PER_PARTITION = 4
+"""Value ranges that are packed apart from each other, for each partition of a search."""
 BLOCKS_AT_ONCE = 64
 BLOCK_MODELS = 4096
 """Candidates of a table that one scan scores."""
@@ -207,6 +209,15 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack(np.concatenate(waiting))
 
 
+def near_blocks(rows: DataFrame, partitions: int, names: Sequence[str] = FEATURES, label: str = "rating") -> DataFrame:
+    """Counted rows in packed blocks of similar ones, dealt evenly over ``partitions``.
+
+    Each task packs one range of labels and last features, so the more rows there are, the closer are those of a block.
+    """
+    ranges = rows.select(*names, label, WEIGHT).repartitionByRange(RANGES_PER_PARTITION * partitions, label, *reversed(names))
+    return ranges.mapInArrow(_pack_blocks, "block binary").repartition(partitions)
+
+
 def _block_error_partials(population: np.ndarray):
     """As :func:`_abs_error_partials`, over packed blocks and for a population of genes."""
     w = np.vstack([population.T, np.ones(len(population))])
@@ -306,8 +317,7 @@ def _evolve(train_rows: DataFrame, pop: np.ndarray, breed: Callable[[int, np.nda
     ``train_rows`` is collapsed to distinct rows with counts, packed into blocks and cached for the generations' scans.
     """
     partitions = partitions or train_rows.sparkSession.sparkContext.defaultParallelism
-    rows = collapse_repeats(train_rows, names, label).repartition(partitions)
-    blocks = runtime.persisted(rows.mapInArrow(_pack_blocks, "block binary"))
+    blocks = runtime.persisted(near_blocks(collapse_repeats(train_rows, names, label), partitions, names, label))
     try:
         history, known = [], {}
         for generation in range(generations + 1):

@@ -143,3 +143,15 @@ def test_near_rows_share_blocks():
     assert np.array_equal(np.sort(order), np.arange(len(rows)))
     side = rows[order].sum(axis=1).reshape(-1, genetic.NEAR_ROWS) > 0
     assert (side.all(axis=1) | ~side.any(axis=1)).mean() > 0.6
+
+
+def test_blocks_from_all_tasks_hold_one_label(spark):
+    """Similar rows meet in a block wherever they were stored, and no row or count is lost."""
+    values = F.array(*[F.rand(i) for i in range(5)])
+    rows = spark.range(0, 40000, 1, 8).select(values.alias("v"), (F.col("id") % 5 + 1.0).alias("rating"), F.lit(2).alias(genetic.WEIGHT))
+    rows = rows.select(*[F.col("v")[i].alias(name) for i, name in enumerate(FEATURES)], "rating", genetic.WEIGHT)
+    packed = genetic.near_blocks(rows, 3).collect()
+    blocks = np.array([np.frombuffer(r.block) for r in packed]).reshape(len(packed), genetic.NEAR_ROWS, -1)
+    assert blocks[:, :, -1].sum() == 80000
+    # Four borders between labels fall into at most 4 of the 12 ranges; the others hold one label each.
+    assert (np.ptp(blocks[:, :, -2], axis=1) == 0).mean() > 0.6
