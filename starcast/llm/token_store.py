@@ -35,15 +35,17 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.tokens import open_tokenizer, token_ids
+from starcast.llm.tokens import open_tokenizer, shown_bytes, token_ids
 
 SHARD_TOKENS = 1 << 20
 MIN_USES = 8
@@ -53,8 +55,15 @@ LEAST_GAIN = 0.02
 HASH_BITS = 20
 CACHED_WORDS = 500_000
 WORDS_AT_ONCE = 4096
-BEFORE_MARK = re.compile(rb"(?=[!-/:-@\[-`{-~])(?<=[a-z0-9])")
-GROUP_BYTES = 1 << 21
+MARK = re.compile(rb"([!-/:-@\[-`{-~])(?<=[a-z0-9].)")
+"""A mark right after a letter or digit."""
+PLAIN = re.compile("[a-zà-öø-þ]+")
+"""Words of small letters that have a capital of the same length in UTF-8."""
+LEAD = 0xC3
+"""The first of the two bytes of an accented letter."""
+SMALL = {*range(ord("a"), ord("z") + 1), *range(0xA0, 0xBF)}
+"""The last bytes of small letters."""
+GROUP_BYTES = 1 << 23
 
 SHARD_COLUMNS = (
     "task int, shard int, start long, doc_ids array<{}>, doc_tokens array<long>, doc_symbols array<long>, terminals long, "
@@ -63,65 +72,76 @@ SHARD_COLUMNS = (
 
 
 def letter_model(path: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
-    """An encoder of plain lowercase words for BPE files that mark word ends, and which of its ids end a word.
+    """An encoder of ``PLAIN`` words for byte-level BPE files that mark word ends, and which of its ids end a word.
 
-    It reads words written one after another with their last letter as a capital. Merges by rank give the ids of the
-    file's merges, as every token of a trained BPE also results from its own letters alone.
+    It reads words written one after another with their last letter as a capital, whose last byte is that of the small
+    letter less 32. Merges by rank give the ids of the file's merges, as every token of a trained BPE also results from
+    its own letters alone.
     """
     with open(os.path.expandvars(path), encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        spec = json.load(file)
+    model, shown = spec["model"], shown_bytes()
     end = model.get("end_of_word_suffix")
     merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
     if not end or merged != sorted(merged):
         return None
-    ranks = {}
+    ranks, last = {}, np.zeros(max(model["vocab"].values()) + 1, bool)
     for token, i in model["vocab"].items():
-        letters = token.removesuffix(end)
-        if letters.isascii() and letters.isalpha() and letters.islower():
-            ranks[(letters[:-1] + letters[-1].upper() if token.endswith(end) else letters).encode()] = i
-    last = np.zeros(max(model["vocab"].values()) + 1, bool)
-    last[[i for letters, i in ranks.items() if letters[-1:].isupper()]] = True
-    return tiktoken.Encoding("letters", pat_str="[a-z]*[A-Z]", mergeable_ranks=ranks, special_tokens={}), last
+        letters = [shown.get(letter) for letter in token.removesuffix(end)]
+        if letters and SMALL.issuperset(letters[-1:] if token.endswith(end) else ()) and {*SMALL, LEAD}.issuperset(letters):
+            last[i] = token.endswith(end)
+            ranks[bytes([*letters[:-1], letters[-1] - 32 * int(last[i])])] = i
+    single = {bytes([byte]) for small in SMALL for byte in (small, small - 32)} | {bytes([LEAD])}
+    if "ByteLevel" not in json.dumps(spec.get("pre_tokenizer")) or not single <= ranks.keys():
+        return None
+    return tiktoken.Encoding("letters", pat_str="[a-zà-öø-þ]*[A-ZÀ-ÖØ-Þ]", mergeable_ranks=ranks, special_tokens={}), last
 
 
 class WordIds:
     """Packed ids of texts, for tokenizers that ignore case and white space and join nothing across it, or letters and marks."""
 
     def __init__(self, path: str):
-        self.model, self.letters, self.known = open_tokenizer(path), letter_model(path), {}
+        self.model, self.letters, self.known = open_tokenizer(path), letter_model(path), {"": b""}
         self.special = [token.content.encode() for token in self.model.model.get_added_tokens_decoder().values()]
 
-    def words(self, text: bytes) -> list[bytes]:
-        if any(token in text for token in self.special):
-            return text.split()
-        return BEFORE_MARK.sub(b" ", text.lower()).split()
+    def spaced(self, text: bytes) -> bytes:
+        """The text with white space between all parts that are encoded on their own."""
+        return text if any(token in text for token in self.special) else MARK.sub(rb" \1", text.lower())
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Adds words by the tokenizer library."""
-        texts = [word.decode() for word in words]
-        ids, ends = self.model.encode(" ".join(texts))
-        self._add(words, ids, np.searchsorted(ends, np.cumsum([len(text) + 1 for text in texts]) - 1, "right"))
+        ids, ends = self.model.encode(" ".join(words))
+        self._add(words, ids, np.searchsorted(ends, np.cumsum([len(word) + 1 for word in words]) - 1, "right"))
 
-    def learn_letters(self, words: list[bytes]) -> None:
-        """Adds lowercase words of plain letters."""
+    def learn_letters(self, words: list[str]) -> None:
+        """Adds ``PLAIN`` words."""
         encoder, last = self.letters
-        ids = np.array(encoder.encode_ordinary(b"".join([w[:-1] + w[-1:].upper() for w in words]).decode()), np.uint32)
+        ids = encoder.encode_to_numpy("".join([w[:-1] + w[-1].upper() for w in words]))
         self._add(words, ids, np.flatnonzero(last[ids]) + 1)
 
-    def _add(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         packed, ends = ids.astype("<u4").tobytes(), (4 * ends).tolist()
         self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [self.words(text) for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(map(self.spaced, texts), pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
-        plain = [word for word in new if word.isalpha() and word.islower()] if self.letters else []
-        for learn, words in ((self.learn_letters, plain), (self.learn, list(new.difference(plain)))):
-            for start in range(0, len(words), WORDS_AT_ONCE):
-                learn(words[start : start + WORDS_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known = {"": b""}
+        new = [word for word in distinct if word not in self.known]
+        plain = set(filter(PLAIN.fullmatch, new)) if self.letters else set()
+        for learn, unknown in ((self.learn_letters, list(plain)), (self.learn, [word for word in new if word not in plain])):
+            for start in range(0, len(unknown), WORDS_AT_ONCE):
+                learn(unknown[start : start + WORDS_AT_ONCE])
+        # The ids of the distinct words stand one after another; each word of the texts copies its own.
+        packed = [self.known[word] for word in distinct]
+        sizes, at = np.array([len(ids) // 4 for ids in packed], np.int64), words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], sizes[at])
+        ids = np.frombuffer(b"".join(packed), "<u4")[places].tobytes()
+        bounds = (4 * ends[np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy())])]).tolist()
+        return [ids[start:end] for start, end in pairwise(bounds)]
 
 
 @functools.cache

@@ -109,6 +109,13 @@ class ByteTokenizer(dict):
         return np.array([m.start() for m in re.finditer(rb"(?<=[!-~\x80-\xff]) (?=[!-~\x80-\xff])", text.encode())], np.int64)
 
 
+def shown_bytes() -> dict[str, int]:
+    """Byte-level files show each byte as a printable character: itself, or the next free one from 256 on."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [byte for byte in range(256) if byte not in set(shown)]
+    return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
 def _byte_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
     """Ranks and special tokens of a plain byte-level BPE file, or None for any other file."""
     with open(path, encoding="utf-8") as file:
@@ -117,10 +124,7 @@ def _byte_ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
     plain = model.get("type", "BPE") == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
     if not plain or split.get("add_prefix_space") or spec.get("normalizer") or model.get("ignore_merges") or model.get("dropout"):
         return None
-    # The files show each byte as a printable character: itself, or the next free one from 256 on.
-    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    byte_of = {chr(b): b for b in shown}
-    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
+    byte_of = shown_bytes()
     added = spec.get("added_tokens", [])
     special = {t["content"]: t["id"] for t in added}
     if any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") for t in added):

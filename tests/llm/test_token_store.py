@@ -36,6 +36,19 @@ def test_round_trip(spark, texts, file):
         assert [bytes(r.ids) for r in part] == [ids[4 * begin : stop] for _, ids in expected]
 
 
+def test_small_letters_need_no_library_call(monkeypatch):
+    """Words of plain and accented small letters run on the fast encoder, whatever letters their tokens cut apart."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_store.WordIds(path)
+    monkeypatch.setattr(encoder, "learn", lambda words: pytest.fail(f"by the library: {words}") if words else None)
+    rng = np.random.default_rng(2)
+    letters = list("abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+    texts = [" ".join("".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(400)) for _ in range(5)]
+    texts += ["  élève  à la\nforêt\t", "", "déjà déjà vu"]
+    model = Tokenizer.from_file(path)
+    assert encoder.encode([text.encode() for text in texts]) == [packed(model.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_compress_shortens_and_keeps_documents_apart():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 500, (60, 5))
