@@ -24,13 +24,13 @@ from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from starcast.llm.batches import release_memory, small_batches
 from starcast.llm.tokens import open_tokenizer, token_ids
 
 DIMENSIONS = 3
@@ -78,13 +78,15 @@ def text_vector(text: bytes) -> np.ndarray:
     return counts / max(1.0, float(np.sqrt(counts @ counts)))
 
 
-def curve_keys(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def curve_keys(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The place of each text on the curve."""
     projection = np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
     for batch in texts:
-        places = np.array([text_vector(t or b"") @ projection for t in batch], np.float32).reshape(-1, DIMENSIONS)
+        places = np.array([text_vector(t.as_py() or b"") @ projection for t in batch], np.float32).reshape(-1, DIMENSIONS)
         grid = ((1 + np.tanh(places / SPREAD * 2)) / 2 * ((1 << BITS) - 1)).astype(np.int64)
-        yield pd.Series(hilbert_key(grid))
+        yield pa.array(hilbert_key(grid), pa.int64())
+        del batch
+        release_memory()
 
 
 class Sequences:
@@ -126,7 +128,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
         model = open_tokenizer(tokenizer)
         sequences = Sequences(TaskContext.get().partitionId() << 40, length)
         before, repeats, waiting = None, deque(), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(token_ids(model, text.as_py() or ""), end_id).astype("<u4").tobytes()
                 if before == (doc_id, ids):
@@ -146,7 +148,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, i
             yield sequences.taken(id_type)
 
     id_type = to_arrow_type(docs.schema[id_col].dataType)
-    key = F.pandas_udf(curve_keys, "long")
+    key = F.arrow_udf(curve_keys, "long")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     placed = source.withColumn("key", key(F.col("text").cast("binary")))
     ordered = placed.repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("id", "text")

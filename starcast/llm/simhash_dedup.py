@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.batches import small_batches
 from starcast.llm.components import connected_components
 from starcast.runtime import materialize
 
@@ -60,9 +61,11 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     """``(id, bits)`` for every row, the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        def mark(batch: pa.RecordBatch) -> pa.RecordBatch:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
+
+        return map(mark, small_batches(batches))
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, bits long")

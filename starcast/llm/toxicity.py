@@ -36,6 +36,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.batches import small_batches
 from starcast.llm.sampling import bounded_sample
 
 SAMPLE_TOXIC = 2000
@@ -311,10 +312,13 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
 def _weights(texts: DataFrame, model: ToxicityModel, id_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.terms, model.clean, model.cues)
-        for batch in batches:
+
+        def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [densest_stretch(text.as_py() or "", lexicon) for text in batch.column(1)]
             columns = [pa.array([pair[i] for pair in found], pa.float64()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "weight", "stretches"])
+            return pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "weight", "stretches"])
+
+        return map(weigh, small_batches(batches))
 
     return texts.select(F.col(id_col).alias("id"), "text").mapInArrow(run, f"id {texts.schema[id_col].dataType.simpleString()}, weight double, stretches double")
 
@@ -336,7 +340,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.terms, model.clean, model.cues)
-        for batch in batches:
-            yield batch.filter(pa.array([passes(text.as_py() or "", lexicon) for text in batch.column(text_col)], pa.bool_()))
+
+        def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+            return batch.filter(pa.array([passes(text.as_py() or "", lexicon) for text in batch.column(text_col)], pa.bool_()))
+
+        return map(keep, small_batches(batches))
 
     return docs.mapInArrow(run, docs.schema)
