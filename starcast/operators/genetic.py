@@ -12,7 +12,8 @@ A search scans the same rows hundreds of times, so it first packs rows with
 similar values into blocks. Where a candidate's predictions are all too high
 or all too low within a block, the block's summed columns give its exact error
 at once; only the other blocks are worked out row by row. The share of those
-falls as the rows grow denser.
+falls as the rows grow denser. The blocks are cached as the arrays that a scan
+needs, so a generation reads them in small pieces and prepares nothing again.
 
 The search itself keeps the population on the driver: it is model
 parameters (population x 6 numbers), never data.
@@ -26,6 +27,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,7 +44,8 @@ SORTED_ROWS = 1 << 19
 """Rows of a task that are sorted into blocks together."""
 RANGES_PER_PARTITION = 4
 """Value ranges that are packed apart from each other, for each partition of a search."""
-BLOCKS_AT_ONCE = 64
+BLOCKS_AT_ONCE = 16
+"""Blocks that are scored together; their errors by 1000 candidates should fit a core's cache."""
 BLOCK_MODELS = 4096
 """Candidates of a table that one scan scores."""
 Candidate = tuple[int, Sequence[float], float]
@@ -218,50 +221,63 @@ def near_blocks(rows: DataFrame, partitions: int, names: Sequence[str] = FEATURE
     return ranges.mapInArrow(_pack_blocks, "block binary").repartition(partitions)
 
 
-def _block_error_partials(population: np.ndarray):
-    """As :func:`_abs_error_partials`, over packed blocks and for a population of genes."""
-    w = np.vstack([population.T, np.ones(len(population))])
-    size = np.abs(w)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(len(population)), 0
-        for batch in batches:
-            packed = np.frombuffer(b"".join(batch.column(0).to_pylist())).reshape(-1, NEAR_ROWS, len(w) + 1)
-            for lo in range(0, len(packed), BLOCKS_AT_ONCE):
-                rows, counts = packed[lo:lo + BLOCKS_AT_ONCE, :, :-1], packed[lo:lo + BLOCKS_AT_ONCE, :, -1]
-                low, high = rows.min(axis=1), rows.max(axis=1)
-                # No error in a block is further than ``reach`` from the one in its middle. NaN compares as mixed.
-                middle, reach = (low + high) / 2 @ w, (high - low) / 2 @ size
-                mixed = ~(np.abs(middle) > reach)
-                total += np.where(mixed, 0.0, np.abs((counts[:, None] @ rows)[:, 0] @ w)).sum(axis=0)
-                for block in np.flatnonzero(mixed.any(axis=1)):
-                    models = np.flatnonzero(mixed[block])
-                    errors = rows[block] @ w[:, models]
-                    total[models] += counts[block] @ np.abs(errors, out=errors)
-                n += int(counts.sum())
-        if n:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(population))), pa.array(total), pa.array(np.full(len(population), n))],
-                names=["model_id", "abs_err_sum", "n"],
-            )
-    return run
-
-
-def _mean_errors(blocks: DataFrame, population: np.ndarray) -> np.ndarray:
-    """MAE of every row of ``population`` (genes: the weights, then the bias), one scan."""
-    k = len(population)
-    partials = blocks.mapInArrow(_block_error_partials(population), PARTIAL_SCHEMA)
-    sums = partials.groupBy("model_id").agg(F.sum("abs_err_sum").alias("abs_err_sum"), F.sum("n").alias("n"))
-    got = sums.toArrow()
-    if got.num_rows == 0:
+@dataclass
+class _Blocks:
+    """Some blocks of similar rows: what tells errors in a whole block, and the rows for where that isn't enough."""
+
+    rows: np.ndarray
+    """By block, column and row: features, 1 and minus the label, each times the row's count."""
+    middle: np.ndarray
+    reach: np.ndarray
+    """Half the extent of a block in each column."""
+    total: np.ndarray
+    n: int
+
+    @classmethod
+    def unpack(cls, blocks: Sequence[bytes]) -> _Blocks:
+        packed = np.frombuffer(b"".join(blocks)).reshape(len(blocks), NEAR_ROWS, -1)
+        rows, counts = packed[:, :, :-1], packed[:, :, -1:]
+        low, high = rows.min(axis=1), rows.max(axis=1)
+        weighted = np.ascontiguousarray((rows * counts).transpose(0, 2, 1))
+        return cls(weighted, (low + high) / 2, (high - low) / 2, weighted.sum(axis=2), int(counts.sum()))
+
+    def error_sums(self, models: np.ndarray) -> np.ndarray:
+        """The sum of absolute errors of each model (weights, bias, 1)."""
+        # No error in a block is further than its reach from the one in its middle. NaN compares as mixed.
+        mixed = ~(np.abs(self.middle @ models.T) > self.reach @ np.abs(models.T))
+        sums = np.where(mixed, 0.0, np.abs(self.total @ models.T)).sum(axis=0)
+        space, each = np.empty((len(models), NEAR_ROWS)), np.ones(NEAR_ROWS)
+        for block in np.flatnonzero(mixed.any(axis=1)):
+            some = np.flatnonzero(mixed[block])
+            errors = np.matmul(models.take(some, axis=0), self.rows[block], out=space[:len(some)])
+            sums[some] += np.abs(errors, out=errors) @ each
+        return sums
+
+
+def _unpacked(blocks: DataFrame) -> RDD:
+    """Packed blocks as :class:`_Blocks` of ``BLOCKS_AT_ONCE`` each."""
+    def run(rows: Iterator) -> Iterator[_Blocks]:
+        while some := [row.block for row in islice(rows, BLOCKS_AT_ONCE)]:
+            yield _Blocks.unpack(some)
+    return blocks.rdd.mapPartitions(run)
+
+
+def _mean_errors(blocks: RDD | DataFrame, population: np.ndarray) -> np.ndarray:
+    """MAE of every row of ``population`` (genes: the weights, then the bias), one scan of packed or unpacked blocks."""
+    models = np.column_stack([population, np.ones(len(population))])
+
+    def run(parts: Iterator[_Blocks]) -> Iterator[np.ndarray]:
+        sums = np.zeros(len(models) + 1)
+        for part in parts:
+            sums += np.append(part.error_sums(models), part.n)
+        yield sums
+
+    unpacked = _unpacked(blocks) if isinstance(blocks, DataFrame) else blocks
+    *sums, n = sum(unpacked.mapPartitions(run).collect(), np.zeros(len(models) + 1))
+    if n == 0:
         raise ValueError("genetic search needs at least one training row")
-    model = got.column("model_id").to_numpy()
-    sums = np.bincount(model, weights=got.column("abs_err_sum").to_numpy(), minlength=k)
-    counts = np.bincount(model, weights=got.column("n").to_numpy().astype(np.float64), minlength=k)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mae = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
     # Round to 12 significant digits so partition-dependent summation order cannot redirect the draws.
-    return np.array([float(f"{m:.12g}") for m in mae])
+    return np.array([float(f"{s / n:.12g}") for s in sums])
 
 
 def _fitness(mae: np.ndarray) -> np.ndarray:
@@ -302,7 +318,7 @@ def collapse_repeats(rows: DataFrame, names: Sequence[str] = FEATURES, label: st
     return rows.groupBy(*names, label).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 
-def _errors_by_genes(blocks: DataFrame, population: np.ndarray, known: dict[bytes, float]) -> dict[bytes, float]:
+def _errors_by_genes(blocks: RDD | DataFrame, population: np.ndarray, known: dict[bytes, float]) -> dict[bytes, float]:
     """The MAE of each candidate by its genes; one scan scores those that are not ``known`` yet, each once."""
     by_genes = {genes.tobytes(): genes for genes in population}
     new = [key for key in by_genes if key not in known]
@@ -317,7 +333,7 @@ def _evolve(train_rows: DataFrame, pop: np.ndarray, breed: Callable[[int, np.nda
     ``train_rows`` is collapsed to distinct rows with counts, packed into blocks and cached for the generations' scans.
     """
     partitions = partitions or train_rows.sparkSession.sparkContext.defaultParallelism
-    blocks = runtime.persisted(near_blocks(collapse_repeats(train_rows, names, label), partitions, names, label))
+    blocks = _unpacked(near_blocks(collapse_repeats(train_rows, names, label), partitions, names, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         history, known = [], {}
         for generation in range(generations + 1):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +157,20 @@ def test_blocks_from_all_tasks_hold_one_label(spark):
     assert blocks[:, :, -1].sum() == 80000
     # Four borders between labels fall into at most 4 of the 12 ranges; the others hold one label each.
     assert (np.ptp(blocks[:, :, -2], axis=1) == 0).mean() > 0.6
+
+
+def test_a_generation_is_one_task_for_each_partition(spark):
+    """Nothing but the scan runs in a generation: no shuffle, and no part of the blocks is made again."""
+    rows = spark.range(2000).select(*[(F.hash("id", F.lit(i)) % 100 / 100.0).alias(name) for i, name in enumerate(FEATURES)], (F.col("id") % 5 + 1.0).alias("rating"))
+    tracker = spark.sparkContext.statusTracker()
+
+    def tasks(generations: int) -> int:
+        group = f"search of {generations}"
+        spark.sparkContext.setJobGroup(group, group)
+        genetic.genetic_fit(rows, genetic.GeneticSettings(population=20, generations=generations, partitions=3))
+        while tracker.getActiveJobsIds():
+            time.sleep(0.05)
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(found.numCompletedTasks for stage in stages if (found := tracker.getStageInfo(stage)))
+
+    assert tasks(6) - tasks(2) == 4 * 3
