@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast import runtime
 from starcast.operators import features as feat
-from starcast.operators import metrics, skew
+from starcast.operators import history, metrics, skew
 from starcast.sources import tables
 
 
@@ -17,9 +17,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def feature_plans(spark, sf001, monkeypatch):
-    """Physical plans of every table that the feature job writes and of its result, without automatic broadcasts."""
+@pytest.fixture(params=[feat.prepare_features])
+def feature_plans(spark, sf001, monkeypatch, request):
+    """Physical plans of every table that a feature job writes and of its result, without automatic broadcasts."""
     plans, write, setting = [], runtime.materialize, "spark.sql.autoBroadcastJoinThreshold"
 
     def record(df, name):
@@ -29,7 +29,7 @@ def feature_plans(spark, sf001, monkeypatch):
     monkeypatch.setattr(runtime, "materialize", record)
     before = spark.conf.get(setting)
     spark.conf.set(setting, "-1")
-    plans.append(_plan(feat.prepare_features(tables.reviews(spark, sf001), tables.products(spark, sf001))))
+    plans.append(_plan(request.param(tables.reviews(spark, sf001), tables.products(spark, sf001))))
     yield plans
     spark.conf.set(setting, before)
 
@@ -42,6 +42,14 @@ def test_feature_plans_scan_reviews_twice_and_join_reviewers_once(feature_plans)
     assert len(re.findall(r"SortMergeJoin \[reviewer_id", text)) == 1
 
 
+@pytest.mark.parametrize("feature_plans", [history.point_in_time_features], indirect=True)
+def test_history_shuffles_review_rows_once_per_key(feature_plans):
+    """One exchange for the rows, three for the daily totals of busy keys and, for products, one for their listings."""
+    text = "\n".join(feature_plans)
+    assert len(re.findall(r"Exchange hashpartitioning\(reviewer_id", text)) == 4
+    assert len(re.findall(r"Exchange hashpartitioning\(asin", text)) == 5
+
+
 def test_price_filter_is_pushed_to_the_scan(spark, sf001):
     plan = _plan(feat.priced_products(tables.products(spark, sf001)))
     assert "PushedFilters: [IsNotNull(price), Not(EqualTo(price,-1.0))]" in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starcast.operators import history, quality, tree
+from starcast.operators import history, quality, skew, tree
 from starcast.plans.features import feature_table
 from starcast.sources import product_feed, review_feed, sinks
 from starcast.streaming.ratings import monthly_item_totals
@@ -81,6 +81,34 @@ def test_times_that_no_timestamp_holds_do_not_fail_a_job(spark):
     assert [(r.year, r.n_train, r.n) for r in report.collect()] == [(2014, 1, 1)]
 
 
+@pytest.mark.parametrize("hot_share", [0.001, 0.3, 1.0])
+def test_earlier_features_are_the_same_however_many_keys_are_busy(spark, monkeypatch, hot_share):
+    """Missing keys and ratings, repeated rows and listings, and the earliest time there is, against plain sums."""
+    monkeypatch.setattr(skew, "HOT_SHARE", hot_share)
+    times = (-(2**63), -(2**63) + 1, -1, 0, 5, 86399, 86400, 2**63 - 1, None)
+    reviews = [((None, "", "U", "V")[i % 4], (None, "P", "P", "Q", "R")[i % 5], times[i * 7 % 9], (None, 0.0, 4.5, 5.0)[i * 5 % 11 % 4]) for i in range(60)] + [("U", "P", 5, 1.0)] * 3
+    listings = [("", 1.0), ("P", 2.0), ("P", 2.0), ("P", 3.0), ("Q", -1.0), ("R", None), ("Z", 4.0)]
+    rows = [(u or "", p or "", t, r or 0.0) for u, p, t, r in reviews if t is not None]
+    mean = lambda values: sum(values) / len(values) if values else None
+
+    def adjusted(user, time, rating):
+        own = mean([r for u, _, t, r in rows if u == user and t <= time])
+        return rating * mean([r for _, _, t, r in rows if t <= time]) / own if own else None
+
+    expected = []
+    for user, item, time, rating in rows:
+        past = [(u, t, r) for u, p, t, r in rows if p == item and t < time]
+        values = [float(len(past)), mean([r for *_, r in past]), mean([a for x in past if (a := adjusted(*x)) is not None])]
+        user_mean = mean([r for u, _, t, r in rows if u == user and t < time])
+        expected += [(user, item, time, *values, price, user_mean, rating) for p, price in listings if p == item and price not in (None, -1.0)]
+    found = history.point_in_time_features(
+        spark.createDataFrame(reviews, "reviewer_id string, asin string, unix_review_time long, overall double"),
+        spark.createDataFrame(listings, "asin string, price double"),
+    )
+    in_order = lambda some: sorted(([None if v is None else round(v, 9) if isinstance(v, float) else v for v in r] for r in some), key=str)
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_feature_files_keep_every_id(spark, tmp_path):
     ids = ["a\rb", "a\r\nb", "a\nb", 'a;"b"', "\\N", "", None, " x "]
     rows = spark.createDataFrame([(i, f"U{n}", *[float(n)] * 6) for n, i in enumerate(ids)], sinks.FEATURE_FILE_SCHEMA)
