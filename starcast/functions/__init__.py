@@ -4,6 +4,7 @@ from starcast.functions.columns import (
     calendar_seconds,
     feature_vector,
     linear_prediction,
+    row_digest,
     split_label,
     split_hash,
     star_error,
@@ -15,6 +16,7 @@ __all__ = [
     "calendar_seconds",
     "feature_vector",
     "linear_prediction",
+    "row_digest",
     "split_label",
     "split_hash",
     "star_error",

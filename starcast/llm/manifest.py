@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions import row_digest
 from starcast.llm.numbering import numbered
 from starcast.runtime import materialize
 
@@ -37,12 +38,6 @@ LEVELS = 4
 PROOF = "array<struct<left:string,right:string>>"
 
 
-def row_digest(*columns: Column) -> Column:
-    """SHA-256 of a row, as lowercase hex: of each value its bytes' count, a colon and the value; of NULL a hyphen."""
-    texts = [c.cast("string") for c in columns]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
-
-
 def fold(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf and its proof."""
     return F.aggregate(proof, leaf, lambda node, beside: F.sha2(F.concat(beside.left, node, beside.right), 256))

@@ -159,6 +159,26 @@ def test_append_adds_each_new_review_once(spark, sf001):
     assert again.count() == merged.count()
 
 
+def test_new_reviews_are_compared_in_all_columns(spark):
+    """Missing values equal each other but no text, and -0.0 equals 0.0; rows made up for the test."""
+    row = ("U", "P", None, [1, 2], "good: 5:x", 0.0, None, 5, "t")
+    changed = [(*row[:i], v, *row[i + 1 :]) for i, v in enumerate((None, "", "good: 5:x", [1, None], None, float("nan"), "", None, "T"))]
+    shifted = (None, "U", "P", [1, 2], "good: 5:x", 0.0, None, 5, "t")
+    table = spark.createDataFrame([row, row, changed[5], (None,) * 9], tables.REVIEWS_DDL)
+    feed = spark.createDataFrame([(*row[:5], -0.0, *row[6:]), (None,) * 9, *changed, *changed, shifted], tables.REVIEWS_DDL)
+    new = merge.new_reviews(table, feed)
+    assert sorted(map(str, new.collect())) == sorted(map(str, spark.createDataFrame([*changed[:5], *changed[6:], shifted], tables.REVIEWS_DDL).collect()))
+    assert merge.new_reviews(table.limit(0), feed.limit(0)).count() == 0
+
+
+def test_merging_reads_each_side_once_and_shuffles_no_text_of_the_table(spark, sf0001):
+    table = tables.reviews(spark, sf0001)
+    feed = table.where("overall = 5")
+    plan = merge.new_reviews(table, feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert plan.count("Exchange") == 2
+
+
 def test_late_lines_boundary(spark):
     day = 86400
     rows = [(1, 1_000_000 + 7 * day, '{"unixReviewTime": 1000000}'),
