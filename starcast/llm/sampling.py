op7_language_id: choose the documents to learn from without shuffling texts

Symptom: Learning from at most 2,000 documents a language sent the text of all labelled documents through a shuffle.
Evidence: On 0.51 GB, 378 of 390 MB of shuffle data came from the join that picks the chosen documents; only afterwards did Spark see that the list of their ids is small.
Fix: That list is broadcast from the start. It holds 2,000 ids a language at most, however many documents there are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 370 -> 372 s, shuffle 0.47 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2440 -> 2500 s, shuffle 4.63 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 52 -> 53 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 287 -> 285 s, shuffle 0.14 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,8 +18,12 @@ def bounded_sample(rows: DataFrame, id_col: str, label: Column, most: int) -> Da
 
 
 def sample_per_label(rows: DataFrame, id_col: str, label: Column, most: int) -> DataFrame:
-    """At most ``most`` rows of each label, so that rare labels are not crowded out; the same rows in every run."""
+    """At most ``most`` rows of each label, so that rare labels are not crowded out; the same rows in every run.
+
+    For labels that are few whatever the number of rows, such as the classes of a model: the list of
+    chosen ids, ``most`` for each label, is broadcast, so that the rows themselves are not shuffled.
+    """
     ids = rows.where(label.isNotNull()).select(F.col(id_col).alias("_chosen"), label.alias("_label")).where("_chosen is not null")
     place = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_chosen"), "_chosen"))
     chosen = ids.withColumn("_place", place).where(F.col("_place") <= most)
-    return rows.join(chosen, (F.col(id_col) == F.col("_chosen")) & (label == F.col("_label")), "left_semi")
+    return rows.join(F.broadcast(chosen), (F.col(id_col) == F.col("_chosen")) & (label == F.col("_label")), "left_semi")

@@ -15,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from starcast.llm import (
-    exact_dedup, language_id, mixing, nearest_neighbours, packing, simhash_dedup, substring_dedup, tokens, toxicity, url_filter,
+    exact_dedup, language_id, mixing, nearest_neighbours, packing, sampling, simhash_dedup, substring_dedup, tokens, toxicity, url_filter,
 )
 
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
@@ -320,3 +320,20 @@ def test_rare_languages_are_learned(spark):
     rows = [(i, "the and of with this", "en") for i in range(300)] + [(900, "это что как для они был", "ru")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language_id.fit_languages(docs, sample_docs=5).languages == ["en", "ru"]
+
+
+def test_sampling_by_label_shuffles_no_texts(spark):
+    """Repeated ids come along whole; rows without an id or a label are never chosen."""
+    rows = [(i, f"text {i}", "en") for i in range(40)] + [(7, "again", "en"), (7, "other", "ru"), (None, "no id", "ru"), (8, "no label", None), (9, None, "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        sample = sampling.sample_per_label(docs, "doc_id", sampling.F.col("lang"), 41)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, sample.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id is not None and r.lang)
+        assert sampling.sample_per_label(docs, "doc_id", sampling.F.col("lang"), 1).groupBy("lang").count().count() == 2
+    finally:
+        spark.conf.set(setting, before)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_label"]
